@@ -26,16 +26,24 @@ _DECODERS = {
 def decode_products(products: DataFrame) -> DataFrame:
     """Typed products: nested text decoded, plus ``bad_fields`` naming, in column order, the
     nested columns whose non-NULL text did not decode."""
-    decoded = {c: _DECODERS[c](F.col(c)) for c in NESTED_COLUMNS}
+    staged = products.select(
+        "asin",
+        "title",
+        "price",
+        "brand",
+        *[F.col(c).alias(f"_raw_{c}") for c in NESTED_COLUMNS],
+        *[_DECODERS[c](F.col(c)).alias(f"_dec_{c}") for c in NESTED_COLUMNS],
+    )
     flags = [
-        F.when(F.col(c).isNotNull() & decoded[c].isNull(), F.lit(c)) for c in NESTED_COLUMNS
+        F.when(F.col(f"_raw_{c}").isNotNull() & F.col(f"_dec_{c}").isNull(), F.lit(c))
+        for c in NESTED_COLUMNS
     ]
-    return products.select(
+    return staged.select(
         "asin",
         "title",
         "price",
         "brand",
-        *[decoded[c].alias(c) for c in NESTED_COLUMNS],
+        *[F.col(f"_dec_{c}").alias(c) for c in NESTED_COLUMNS],
         F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("bad_fields"),
     )
 

@@ -326,7 +326,8 @@ def review_price_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def dangling_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Review rows whose asin is NULL or names no catalogue product, all columns unchanged."""
-    return skew_join(reviews, distinct_keys(products, "asin"), "asin", "left_anti")
+    matched = skew_join(reviews, distinct_keys(products, "asin"), "asin", "left_anti")
+    return matched.select(*reviews.columns)
 
 
 def dangling_review_rows(spark: SparkSession, folder: str) -> DataFrame:
