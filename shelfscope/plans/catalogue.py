@@ -25,7 +25,7 @@ from shelfscope.operators.joins import distinct_keys, key_counts, skew_join
 from shelfscope.operators.quantiles import approx_quantiles
 from shelfscope.operators.summaries import moment_columns, moments_summary, rating_partials
 from shelfscope.sources import tables
-from shelfscope.sources.sinks import output_path, write_table
+from shelfscope.sources.sinks import output_path, save_task, write_table
 
 
 # ---------------------------------------------------------------- product ratings
@@ -55,7 +55,7 @@ def product_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
 def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-product mean and count of ratings, summarised over all products rows."""
     rows = product_rating_rows(tables.reviews(spark, folder), tables.products(spark, folder))
-    return moments_summary(rows, ["meanRating", "countRating"])
+    return save_task(spark, moments_summary(rows, ["meanRating", "countRating"]), folder, "task_1")
 
 
 # ---------------------------------------------------------------- categories and ranks
@@ -75,7 +75,7 @@ def product_category_rank(spark: SparkSession, folder: str) -> DataFrame:
 def category_rank_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summary of top categories and first sales-rank entries over all products rows."""
     t = category_rank_rows(tables.products(spark, folder))
-    return t.agg(
+    result = t.agg(
         F.count(F.lit(1)).alias("count_total"),
         F.avg("bestSalesRank").alias("mean_bestSalesRank"),
         F.var_samp("bestSalesRank").alias("variance_bestSalesRank"),
@@ -84,6 +84,7 @@ def category_rank_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("bestSalesCategory").isNull()).alias("numNulls_bestSalesCategory"),
         F.count_distinct("bestSalesCategory").alias("countDistinct_bestSalesCategory"),
     )
+    return save_task(spark, result, folder, "task_2")
 
 
 def sales_rank_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +125,8 @@ def also_viewed_prices(spark: SparkSession, folder: str) -> DataFrame:
 def also_viewed_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Also-viewed counts and mean prices summarised over all products rows."""
     rows = also_viewed_rows(tables.products(spark, folder))
-    return moments_summary(rows, ["meanPriceAlsoViewed", "countAlsoViewed"])
+    result = moments_summary(rows, ["meanPriceAlsoViewed", "countAlsoViewed"])
+    return save_task(spark, result, folder, "task_3")
 
 
 def related_relation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,11 +284,12 @@ def imputed_products(spark: SparkSession, folder: str) -> DataFrame:
 def imputation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean- and median-filled prices and filled titles, summarised over all products rows."""
     rows = imputed_rows(tables.products(spark, folder))
-    return rows.agg(
+    result = rows.agg(
         F.count(F.lit(1)).alias("count_total"),
         *moment_columns(["meanImputedPrice", "medianImputedPrice"]),
         F.count_if("titleImputed").alias("numUnknowns_unknownImputedTitle"),
     )
+    return save_task(spark, result, folder, "task_4")
 
 
 def price_median_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,10 +69,21 @@ def nested_summary(statistics: DataFrame, key: str, columns: list[str]) -> DataF
 
 
 def save_result(spark: SparkSession, result: DataFrame, folder: str, name: str) -> DataFrame:
-    """Save a one-row result under ``name`` as JSON, null fields kept, and return it."""
-    path = f"{folder}/{name}"
-    write_json(result, path)
-    return result
+    """Save a small result under ``name`` as JSON, null fields kept, and return it.
+
+    The result is a report of a few rows; it is computed once, kept as a local table and
+    written from there, so saving it does not run the job a second time.
+    """
+    rows = result.collect()
+    saved = spark.createDataFrame(rows, result.schema)
+    write_json(saved, f"{folder}/{name}")
+    return saved
+
+
+def save_task(spark: SparkSession, result: DataFrame, tables_folder: str, name: str) -> DataFrame:
+    """Save a catalogue task's result under its name (``task_1`` …) beside the other tasks run
+    over the same tables."""
+    return save_result(spark, result, output_path(spark, "catalog_task_reports", tables_folder), name)
 
 
 def one_row(values: Mapping[str, Column]) -> list[Column]:
