@@ -71,3 +71,29 @@ def reviewer_profiles(reviews: DataFrame) -> DataFrame:
         F.sum("helpful_votes").alias("helpful_votes"),
         F.sum("total_votes").alias("total_votes"),
     )
+
+
+def reviewer_partials(reviews: DataFrame) -> DataFrame:
+    """Mergeable per-reviewer parts of a profile for one slice of the reviews: rows with a
+    product key, rating sum and count, first year and vote sums. Profiles of the union of
+    slices are ``reviewer_profiles_from_partials`` of the union of their partials."""
+    r = with_review_measures(reviews.where(F.col("reviewerID").isNotNull()))
+    return r.groupBy("reviewerID").agg(
+        F.count("asin").alias("products"),
+        F.sum("overall").alias("rating_sum"),
+        F.count("overall").alias("rated"),
+        F.min("review_year").alias("reviewing_since"),
+        F.sum("helpful_votes").alias("helpful_votes"),
+        F.sum("total_votes").alias("total_votes"),
+    )
+
+
+def reviewer_profiles_from_partials(partials: DataFrame) -> DataFrame:
+    """Merge partial profiles into one profile per reviewer."""
+    return partials.groupBy("reviewerID").agg(
+        F.sum("products").cast("long").alias("number_products_rated"),
+        (F.sum("rating_sum") / F.sum("rated")).alias("avg_ratings"),
+        F.min("reviewing_since").cast("int").alias("reviewing_since"),
+        F.sum("helpful_votes").cast("long").alias("helpful_votes"),
+        F.sum("total_votes").cast("long").alias("total_votes"),
+    )
