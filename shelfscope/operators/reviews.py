@@ -97,3 +97,64 @@ def reviewer_profiles_from_partials(partials: DataFrame) -> DataFrame:
         F.sum("helpful_votes").cast("long").alias("helpful_votes"),
         F.sum("total_votes").cast("long").alias("total_votes"),
     )
+
+
+# Reference SQL (DuckDB) for the per-review measures above, used by tests as an independent
+# statement of what the jobs compute: the review rows with their parsed vote counts and year.
+REVIEW_MEASURES_SQL = """
+SELECT *,
+  CASE WHEN isnan(overall) THEN NULL ELSE overall END AS rating,
+  TRY_CAST(regexp_extract(helpful, '[0-9]+') AS BIGINT) AS helpful_n,
+  TRY_CAST(list_last(regexp_extract_all(helpful, '[0-9]+')) AS BIGINT) AS total_n,
+  TRY_CAST(regexp_extract(reviewTime, '[0-9]{4}') AS INTEGER) AS year_n
+FROM reviews
+"""
+
+REVIEWER_PROFILES_SQL = f"""
+WITH m AS ({REVIEW_MEASURES_SQL})
+SELECT reviewerID,
+  count(asin) AS number_products_rated,
+  avg(rating) AS avg_ratings,
+  min(year_n) AS reviewing_since,
+  CAST(sum(helpful_n) AS BIGINT) AS helpful_votes,
+  CAST(sum(total_n) AS BIGINT) AS total_votes
+FROM m WHERE reviewerID IS NOT NULL GROUP BY reviewerID
+"""
+
+
+def describe_sql(source_sql: str, measures: list[str]) -> str:
+    """DuckDB SQL for the eight-statistic table of ``measures`` over ``source_sql``, rounded
+    half to even to 2 decimals, with interpolated quartiles."""
+    unions = " UNION ALL ".join(
+        f"SELECT '{m}' AS measure, CAST({m} AS DOUBLE) AS v FROM src" for m in measures
+    )
+    names = ", ".join(f"('{m}')" for m in measures)
+    pivots = ",\n  ".join(
+        f"round_even(max(val) FILTER (WHERE measure = '{m}') * 100, 0) / 100 AS {m}" for m in measures
+    )
+    return f"""
+WITH src AS ({source_sql}),
+long AS ({unions}),
+measures(measure) AS (VALUES {names}),
+s AS (
+  SELECT measures.measure,
+    CAST(count(v) AS DOUBLE) AS c, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS mn,
+    quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS q2, quantile_cont(v, 0.75) AS q3,
+    max(v) AS mx
+  FROM measures LEFT JOIN long ON long.measure = measures.measure AND long.v IS NOT NULL
+    AND NOT isnan(long.v)
+  GROUP BY measures.measure),
+cells AS (
+  SELECT measure,
+    unnest(['count', 'mean', 'std', 'min', '25%', '50%', '75%', 'max']) AS statistic,
+    unnest([c, mean, std, mn, q1, q2, q3, mx]) AS val
+  FROM s)
+SELECT statistic,
+  {pivots}
+FROM cells GROUP BY statistic
+"""
+
+
+REVIEWER_SUMMARY_SQL = describe_sql(
+    REVIEWER_PROFILES_SQL, list(PROFILE_COLUMNS)
+)

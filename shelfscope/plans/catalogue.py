@@ -354,3 +354,38 @@ def dangling_review_count(reviews: DataFrame, products: DataFrame) -> DataFrame:
 def has_dangling_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Whether any review names a product missing from the catalogue, and how many rows do."""
     return dangling_review_count(tables.reviews(spark, folder), tables.products(spark, folder))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+DANGLING_REVIEW_ROWS_SQL = """
+SELECT r.* FROM reviews r
+WHERE r.asin IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.asin = r.asin)
+"""
+
+HAS_DANGLING_REVIEWS_SQL = f"""
+SELECT CAST(count(*) > 0 AS INTEGER) AS has_dangling, count(*) AS dangling_rows
+FROM ({DANGLING_REVIEW_ROWS_SQL})
+"""
+
+REVIEW_PRICE_PAIRS_SQL = """
+SELECT r.reviewerID, r.asin, r.overall, p.price FROM reviews r JOIN products p ON r.asin = p.asin
+"""
+
+_PER_PRODUCT_RATINGS_SQL = """
+SELECT p.asin, per.m AS meanRating, per.c AS countRating
+FROM products p LEFT JOIN (
+  SELECT asin, avg(CASE WHEN isnan(overall) THEN NULL ELSE overall END) AS m,
+    count(CASE WHEN isnan(overall) THEN NULL ELSE overall END) AS c
+  FROM reviews WHERE asin IS NOT NULL GROUP BY asin) per ON per.asin = p.asin
+"""
+
+PRODUCT_RATING_STATS_SQL = f"SELECT DISTINCT * FROM ({_PER_PRODUCT_RATINGS_SQL})"
+
+PRODUCT_RATING_SUMMARY_SQL = f"""
+SELECT count(*) AS count_total,
+  avg(meanRating) AS mean_meanRating, var_samp(meanRating) AS variance_meanRating,
+  count(*) FILTER (WHERE meanRating IS NULL) AS numNulls_meanRating,
+  avg(countRating) AS mean_countRating, var_samp(countRating) AS variance_countRating,
+  count(*) FILTER (WHERE countRating IS NULL) AS numNulls_countRating
+FROM ({_PER_PRODUCT_RATINGS_SQL})
+"""

@@ -168,3 +168,16 @@ def category_reviewer_reach_approx(spark: SparkSession, folder: str) -> DataFram
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reviewers_approx"),
         )
     )
+
+
+# Reference SQL (DuckDB) stating what the top-products job returns, used by the tests.
+TOP_PRODUCTS_BY_REVIEWS_SQL = """
+WITH per AS (
+  SELECT asin, count(*) AS reviews,
+    avg(CASE WHEN isnan(overall) THEN NULL ELSE overall END) AS mean_rating
+  FROM reviews WHERE asin IS NOT NULL GROUP BY asin),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY reviews DESC, asin) AS INTEGER) AS rank, * FROM per)
+SELECT rank, asin, reviews, mean_rating,
+  EXISTS (SELECT 1 FROM products p WHERE p.asin = ranked.asin) AS in_catalogue
+FROM ranked WHERE rank <= 100
+"""

@@ -223,3 +223,19 @@ def category_encoding_summary(spark: SparkSession, folder: str) -> DataFrame:
         vector_to_array(F.col("pc")).alias("meanVector_categoryPCA"),
     )
     return save_task(spark, result, folder, "task_6")
+
+
+# Reference SQL (DuckDB) stating what the token and index jobs return, used by the tests.
+TITLE_TOKENS_SQL = """
+SELECT asin, title, regexp_split_to_array(lower(title), '[ \\t\\n\\x0B\\f\\r]+') AS tokens
+FROM product_processed
+"""
+
+CATEGORY_INDEX_SQL = """
+WITH c AS (SELECT category, count(*) AS rows FROM product_processed
+           WHERE category IS NOT NULL GROUP BY category)
+SELECT category,
+  CAST(row_number() OVER (ORDER BY rows DESC, category) - 1 AS INTEGER) AS categoryIndex,
+  rows, rows / sum(rows) OVER () AS share
+FROM c
+"""

@@ -60,3 +60,24 @@ def product_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     keyed table."""
     out = output_path(spark, "product_latest_snapshot", folder)
     return write_table(one_per_key(tables.products(spark, folder), "asin"), f"{out}/table")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+DUPLICATE_REVIEW_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM reviews GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DISTINCT_REVIEWS_SQL = """
+SELECT DISTINCT * FROM reviews
+"""
+
+REVIEWS_LOAD_SQL = """
+SELECT reviewerID, asin,
+  CASE WHEN isnan(overall) THEN NULL ELSE overall END AS overall,
+  TRY_CAST(regexp_extract(helpful, '[0-9]+') AS BIGINT) AS helpful_votes,
+  TRY_CAST(list_last(regexp_extract_all(helpful, '[0-9]+')) AS BIGINT) AS total_votes,
+  TRY_CAST(regexp_extract(reviewTime, '[0-9]{4}') AS INTEGER) AS review_year,
+  to_timestamp(unixReviewTime) AS review_time,
+  ingested_at
+FROM reviews WHERE reviewerID IS NOT NULL AND asin IS NOT NULL
+"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.missing import is_missing
+from shelfscope.functions.missing import MISSING_TOKENS, is_missing
 from shelfscope.functions.text import clean_double, round_half_even
 from shelfscope.operators.catalogue import with_top_category
 from shelfscope.operators.quantiles import exact_quantiles
@@ -175,3 +175,48 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         f"{out}/json",
     )
     return written
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+def _null_percent_sql(table: str, schema) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    parts = []
+    for i, f in enumerate(schema.fields):
+        kind = f.dataType.simpleString()
+        test = f"{f.name} IS NULL"
+        if kind == "double":
+            test += f" OR isnan({f.name})"
+        elif kind == "string":
+            test += f" OR {f.name} IN ({tokens})"
+        parts.append(
+            f"SELECT {i} AS pos, '{f.name}' AS column_name, "
+            f"round_even(100.0 * avg(CASE WHEN {test} THEN 1.0 ELSE 0.0 END) * 100, 0) / 100 "
+            f"AS null_percent FROM {table}"
+        )
+    return "SELECT column_name, null_percent FROM (" + " UNION ALL ".join(parts) + ") ORDER BY pos"
+
+
+REVIEW_NULL_PERCENT_SQL = _null_percent_sql("reviews", tables.REVIEWS_SCHEMA)
+PRODUCT_NULL_PERCENT_SQL = _null_percent_sql("products", tables.PRODUCTS_SCHEMA)
+
+PRICE_STATS_SQL = """
+WITH p AS (SELECT price FROM products WHERE price IS NOT NULL AND NOT isnan(price))
+SELECT round_even(avg(price) * 100, 0) / 100 AS mean,
+  round_even(stddev_samp(price) * 100, 0) / 100 AS std,
+  round_even(quantile_cont(price, 0.5) * 100, 0) / 100 AS median,
+  round_even(min(price) * 100, 0) / 100 AS min,
+  round_even(max(price) * 100, 0) / 100 AS max
+FROM p
+"""
+
+PRICE_RATING_CORRELATION_SQL = """
+WITH pairs AS (
+  SELECT p.price AS x, r.overall AS y FROM reviews r JOIN products p ON r.asin = p.asin
+  WHERE r.overall IS NOT NULL AND NOT isnan(r.overall)
+    AND p.price IS NOT NULL AND NOT isnan(p.price)),
+c AS (SELECT count(*) AS n, corr(x, y) AS r, min(x) = max(x) OR min(y) = max(y) AS flat FROM pairs)
+SELECT CASE WHEN n >= 2 AND NOT flat AND NOT isnan(r) THEN round_even(r * 100, 0) / 100 END
+    AS correlation,
+  n AS n_pairs
+FROM c
+"""

@@ -127,3 +127,13 @@ def rating_tree_selection(spark: SparkSession, folder: str) -> DataFrame:
     ``task_8``."""
     result = select_depth(tables.rating_train(spark, folder), tables.rating_test(spark, folder))
     return save_task(spark, result, folder, "task_8")
+
+
+# Reference SQL (DuckDB) for the seeded split, used by the tests: the same keyed hash.
+RATING_HOLDOUT_SPLIT_SQL = f"""
+SELECT example_id,
+  CASE WHEN CAST(('0x' || substr(md5('{SPLIT_SEED}:' || CAST(example_id AS VARCHAR)), 1, 8))
+                 AS BIGINT) % {_HASH_BUCKETS} < {int(round(SPLIT_RATIO * _HASH_BUCKETS))}
+       THEN 'fit' ELSE 'validation' END AS side
+FROM rating_train
+"""

@@ -13,6 +13,8 @@ from shelfscope.functions.text import utc_date_of_micros
 from shelfscope.operators.describe import describe
 from shelfscope.operators.reviews import (
     PROFILE_COLUMNS,
+    REVIEW_MEASURES_SQL,
+    describe_sql,
     reviewer_profiles,
     with_review_measures,
 )
@@ -130,3 +132,58 @@ def late_review_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("lag") > 2592000).alias("very_late_rows"),
         F.max("lag").alias("max_lag_seconds"),
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+
+
+REVIEW_DESCRIBE_SQL = describe_sql(
+    "SELECT rating AS overall, helpful_n AS helpful_votes, total_n AS total_votes, "
+    f"year_n AS review_year, unixReviewTime FROM ({REVIEW_MEASURES_SQL})",
+    list(REVIEW_MEASURES),
+)
+
+REVIEWER_COHORTS_SQL = f"""
+WITH m AS ({REVIEW_MEASURES_SQL}),
+per AS (SELECT reviewerID, min(year_n) AS reviewing_since, avg(rating) AS avg_ratings,
+          count(*) AS n FROM m WHERE reviewerID IS NOT NULL GROUP BY reviewerID)
+SELECT reviewing_since, count(*) AS reviewers, avg(avg_ratings) AS mean_avg_ratings,
+  avg(n) AS mean_rows
+FROM per GROUP BY reviewing_since
+"""
+
+YEARLY_REVIEW_ACTIVITY_SQL = f"""
+WITH m AS ({REVIEW_MEASURES_SQL})
+SELECT year_n AS year, count(*) AS reviews, count(DISTINCT reviewerID) AS reviewers,
+  count(rating) AS rated, avg(rating) AS mean_rating
+FROM m GROUP BY year_n
+"""
+
+HELPFULNESS_BY_RATING_SQL = f"""
+WITH m AS ({REVIEW_MEASURES_SQL}),
+per AS (SELECT rating AS overall, count(*) AS reviews, CAST(sum(helpful_n) AS BIGINT) AS h,
+          CAST(sum(total_n) AS BIGINT) AS t FROM m GROUP BY rating)
+SELECT overall, reviews, h AS helpful_votes, t AS total_votes,
+  CASE WHEN t <> 0 THEN h / t END AS helpful_share
+FROM per
+"""
+
+TOP_REVIEWERS_BY_HELPFUL_SQL = f"""
+WITH m AS ({REVIEW_MEASURES_SQL}),
+per AS (SELECT reviewerID, CAST(sum(helpful_n) AS BIGINT) AS helpful_votes,
+          CAST(sum(total_n) AS BIGINT) AS total_votes, count(*) AS reviews
+        FROM m WHERE reviewerID IS NOT NULL GROUP BY reviewerID),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY helpful_votes DESC, reviewerID) AS INTEGER) AS rank, *
+           FROM per WHERE helpful_votes IS NOT NULL)
+SELECT rank, reviewerID, helpful_votes, total_votes, reviews FROM ranked WHERE rank <= 100
+"""
+
+LATE_REVIEW_REPORT_SQL = """
+WITH r AS (SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS day,
+             epoch_us(ingested_at) / 1e6 - CAST(unixReviewTime AS DOUBLE) AS lag FROM reviews)
+SELECT day, count(*) AS rows, count(lag) AS timed_rows,
+  count(*) FILTER (WHERE lag > 86400) AS late_rows,
+  count(*) FILTER (WHERE lag > 2592000) AS very_late_rows,
+  max(lag) AS max_lag_seconds
+FROM r GROUP BY day
+"""

@@ -58,3 +58,12 @@ def watermarked_hourly_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly review counts and mean rating, dropping rows older than a one-day watermark."""
     source, table, checkpoint = _places(spark, "watermarked_hourly_ratings", folder)
     return stream_hourly_ratings(spark, source, table, checkpoint, file_pattern=REVIEW_FILES)
+
+
+# Reference SQL (DuckDB) for the daily ratings the stream maintains, used by the tests.
+DAILY_PRODUCT_RATINGS_SQL = """
+SELECT asin, CAST(to_timestamp(unixReviewTime) AT TIME ZONE 'UTC' AS DATE) AS day,
+  count(*) AS reviews, count(overall) AS rated, avg(overall) AS mean_rating
+FROM reviews WHERE asin IS NOT NULL AND unixReviewTime IS NOT NULL
+GROUP BY ALL
+"""
