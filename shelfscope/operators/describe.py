@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import round_half_even
 from shelfscope.operators.quantiles import exact_quantiles
+from shelfscope.sources.sinks import ensure_checkpoint_dir
 
 STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 _QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
@@ -40,7 +41,10 @@ def describe(
     rounded half to even to ``digits`` decimals unless ``digits`` is None.
     """
     cols = list(columns)
-    long = to_long(df, cols)
+    # The long form feeds the moments and up to three quantile passes; it is written to the
+    # checkpoint folder once, so none of them recomputes the input (often an aggregate).
+    ensure_checkpoint_dir(df.sparkSession)
+    long = to_long(df, cols).checkpoint(eager=True)
     moments = long.groupBy("measure").agg(
         F.count("value").cast("double").alias("count"),
         F.avg("value").alias("mean"),

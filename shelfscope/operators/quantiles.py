@@ -2,16 +2,17 @@
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in one buffer and merges
 all of them in a single task, which does not survive a billion-row group. ``exact_quantiles``
-finds the exact order statistics in three distributed steps instead:
+finds the exact order statistics in three distributed passes instead:
 
-1. one pass computes each group's count and approximate bucket bounds with the mergeable
-   ``percentile_approx`` sketch;
-2. rows are binned by binary search over those bounds and reduced to ``(bucket, value, count)``
-   cells with a map-side combine, so a value repeated a billion times is one cell;
-3. cumulative bucket counts locate each wanted rank in one bucket, and only those buckets are
-   ordered, each by its own task.
+1. one pass computes each group's count and, with the mergeable ``percentile_approx`` sketch,
+   a narrow band of values around each wanted quantile (its rank error bounds the band);
+2. one pass counts, per group, the rows below each band (codegen'd comparisons, map-side
+   combined);
+3. only the rows inside a band are reduced to ``(value, count)`` cells and ordered, so each
+   task orders about ``8/accuracy`` of its group (a group of at most ``2·accuracy`` rows is
+   its own band), and a heavily repeated value is one cell.
 
-The result is exact whatever the sketch's error; the sketch only balances the buckets.
+The result is exact whatever the data; the sketch only decides how small the bands are.
 """
 
 from __future__ import annotations
@@ -24,34 +25,20 @@ from pyspark.sql import functions as F
 _ALL = "_all_rows"
 
 
-def _bucket_of(bounds: Column, value: Column, size: int) -> Column:
-    """Number of bounds strictly below ``value``, by binary search over sorted ``bounds``."""
-    steps = max(1, size.bit_length() + 1)
-    start = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
-
-    def step(acc: Column, _i: Column) -> Column:
-        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        below = F.element_at(bounds, mid + 1) < value
-        moved = F.when(
-            below, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))
-        ).otherwise(F.struct(acc["lo"].alias("lo"), mid.alias("hi")))
-        return F.when(acc["lo"] < acc["hi"], moved).otherwise(acc)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
-
-
 def exact_quantiles(
     values: DataFrame,
     groups: Sequence[str],
     value: str,
     probs: Sequence[float],
-    buckets: int = 512,
     accuracy: int = 10000,
 ) -> DataFrame:
     """Quantiles by linear interpolation at position ``p·(n−1)`` of each group's sorted values.
 
     NULL and NaN values are skipped. Returns ``(*groups, p, quantile)``; groups without values
     give no rows. Equals Spark's ``percentile`` and DuckDB's ``quantile_cont``.
+
+    The input is read twice after the sketch pass; callers whose input is expensive to
+    recompute should materialise it first.
     """
     g = list(groups)
     v = values.select(*[F.col(c) for c in g], F.col(value).cast("double").alias("_v"))
@@ -62,61 +49,91 @@ def exact_quantiles(
     for c in g:
         v = v.where(F.col(c).isNotNull())
 
-    grid = [i / buckets for i in range(1, buckets)]
+    n_probs = len(probs)
+    margin = 4.0 / accuracy
+    lows = [max(0.0, p - margin) for p in probs]
+    highs = [min(1.0, p + margin) for p in probs]
+    # Pass 1: count and band edges per group. The sketch's rank error is at most n/accuracy,
+    # so the value at p−margin lies below rank p·n and the value at p+margin above it.
     sketch = v.groupBy(*g).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", grid, accuracy).alias("_bounds"),
+        F.percentile_approx("_v", lows + highs, accuracy).alias("_q"),
     )
-    # One row per group: AQE broadcasts it when it is small and shuffles it otherwise.
-    binned = v.join(sketch.select(*g, "_bounds"), g).select(
-        *g, "_v", _bucket_of(F.col("_bounds"), F.col("_v"), buckets).alias("_b")
+    # One row per group: AQE broadcasts it when small and shuffles it otherwise. A group of at
+    # most 2·accuracy rows is its own band (the sketch's bound spans too few ranks there).
+    edged = v.join(sketch.select(*g, "_q", "_n"), g).withColumn(
+        "_whole", F.col("_n") <= F.lit(2 * accuracy)
     )
-    cells = binned.groupBy(*g, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
 
-    totals = cells.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
-    starts = totals.withColumn(
-        "_start", F.sum("_bc").over(Window.partitionBy(*g).orderBy("_b")) - F.col("_bc")
+    def lo(i: int) -> Column:
+        return F.col("_q")[i]
+
+    def hi(i: int) -> Column:
+        return F.col("_q")[n_probs + i]
+
+    # Pass 2: rows strictly below each band, with partial aggregation.
+    below = edged.groupBy(*g).agg(
+        F.array(
+            *[F.count_if(~F.col("_whole") & (F.col("_v") < lo(i))) for i in range(n_probs)]
+        ).alias("_below")
+    )
+    # Pass 3: only the rows inside a band, reduced to (value, count) cells so that a value
+    # repeated a billion times is one cell, then ordered within each (group, p) band.
+    in_band = F.array(
+        *[
+            F.when(F.col("_whole") | ((F.col("_v") >= lo(i)) & (F.col("_v") <= hi(i))), F.lit(i))
+            for i in range(n_probs)
+        ]
+    )
+    cells = (
+        edged.select(*g, "_v", F.explode(in_band).alias("_i"))
+        .where(F.col("_i").isNotNull())
+        .groupBy(*g, "_i", "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    ordered = cells.withColumn(
+        "_upto", F.sum("_c").over(Window.partitionBy(*g, "_i").orderBy("_v"))
     )
 
     h = F.col("p") * (F.col("_n") - 1)
     floor_h = F.floor(h)
+    below_i = F.element_at(F.col("_below"), F.col("_i") + 1)
     wanted = (
-        sketch.select(*g, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+        sketch.select(*g, "_n")
+        .join(below, g)
+        .select(
+            *g,
+            "_n",
+            "_below",
+            F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "p"),
+        )
         .select(
             *g,
+            "_i",
             "p",
             (h - floor_h).alias("_frac"),
-            (floor_h + 1).cast("long").alias("_r_lo"),
-            F.least(floor_h + 2, F.col("_n")).cast("long").alias("_r_hi"),
+            (floor_h + 1 - below_i).cast("long").alias("_r_lo"),
+            (F.least(floor_h + 2, F.col("_n")) - below_i).cast("long").alias("_r_hi"),
         )
     )
     ranks = wanted.select(
         *g,
-        "p",
+        "_i",
         F.explode(
             F.array(
-                F.struct(F.lit("lo").alias("side"), F.col("_r_lo").alias("rank")),
-                F.struct(F.lit("hi").alias("side"), F.col("_r_hi").alias("rank")),
+                F.struct(F.lit("lo").alias("side"), F.col("_r_lo").alias("_local")),
+                F.struct(F.lit("hi").alias("side"), F.col("_r_hi").alias("_local")),
             )
         ).alias("_t"),
-    ).select(*g, "p", "_t.side", "_t.rank")
-
-    located = ranks.join(starts, g).where(
-        (F.col("rank") > F.col("_start")) & (F.col("rank") <= F.col("_start") + F.col("_bc"))
-    ).select(*g, "p", "side", "_b", (F.col("rank") - F.col("_start")).alias("_local"))
-
-    chosen = cells.join(located.select(*g, "_b").distinct(), g + ["_b"], "left_semi")
-    ordered = chosen.withColumn(
-        "_upto", F.sum("_c").over(Window.partitionBy(*g, "_b").orderBy("_v"))
-    )
-    picked = located.join(ordered, g + ["_b"]).where(
+    ).select(*g, "_i", "_t.side", "_t._local")
+    picked = ranks.join(ordered, g + ["_i"]).where(
         (F.col("_local") > F.col("_upto") - F.col("_c")) & (F.col("_local") <= F.col("_upto"))
     )
-    ends = picked.groupBy(*g, "p").agg(
+    ends = picked.groupBy(*g, "_i").agg(
         F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("_hi"),
     )
-    out = ends.join(wanted.select(*g, "p", "_frac"), g + ["p"]).select(
+    out = ends.join(wanted.select(*g, "_i", "p", "_frac"), g + ["_i"]).select(
         *g,
         "p",
         (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("quantile"),

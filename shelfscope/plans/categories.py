@@ -140,7 +140,7 @@ def category_price_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.min("price").alias("min"),
         F.max("price").alias("max"),
     )
-    medians = exact_quantiles(rows, ["category"], "price", [0.5], buckets=64).select(
+    medians = exact_quantiles(rows, ["category"], "price", [0.5]).select(
         "category", F.col("quantile").alias("median")
     )
     return moments.join(medians, "category", "left").select(
