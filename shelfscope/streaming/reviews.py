@@ -248,8 +248,8 @@ def stream_hourly_ratings(
     file_pattern: str | None = None,
 ) -> DataFrame:
     """Hourly review counts and mean rating by review time. Rows whose review time is older
-    than the watermark (the latest review time seen, less ``watermark``) are dropped, and the
-    state of closed hours is released. Each batch writes the hours it changed; the latest
+    than the watermark (the latest review time seen by the end of the previous micro-batch,
+    less ``watermark``) are dropped, and the state of closed hours is released. Each batch writes the hours it changed; the latest
     version of each hour is the result."""
     stream = review_stream(spark, source, max_files_per_trigger, file_pattern)
     timed = stream.where(F.col("unixReviewTime").isNotNull()).select(
