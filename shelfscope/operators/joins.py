@@ -28,11 +28,10 @@ def hot_keys(
 ) -> DataFrame:
     """Keys with more than ``max(rows_per_task, total / max_hot)`` rows and how many salt
     buckets each needs. At most ``max_hot`` keys can pass the threshold."""
-    total = counts.agg(F.sum("rows").alias("_total"))
-    threshold = F.greatest(F.lit(rows_per_task), F.col("_total") / F.lit(max_hot))
+    total = counts.agg(F.sum("rows")).scalar()
+    threshold = F.greatest(F.lit(rows_per_task), total / F.lit(max_hot))
     return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("rows") > threshold)
+        counts.where(F.col("rows") > threshold)
         .select(key, F.ceil(F.col("rows") / threshold).cast("int").alias(_SALTS))
     )
 

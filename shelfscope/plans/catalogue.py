@@ -148,19 +148,16 @@ def related_relation_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.var_samp("meanPrice").alias("variance_meanPrice"),
         F.count("meanPrice").alias("_priced_rows"),
     )
-    return (
-        counts.join(prices, "relation", "full")
-        .crossJoin(F.broadcast(total))
-        .select(
-            "relation",
-            "count_total",
-            F.coalesce("rows_with_list", F.lit(0)).cast("long").alias("rows_with_list"),
-            "mean_count",
-            "variance_count",
-            "mean_meanPrice",
-            "variance_meanPrice",
-            (F.col("count_total") - F.coalesce("_priced_rows", F.lit(0))).alias("numNulls_meanPrice"),
-        )
+    count_total = total.scalar()
+    return counts.join(prices, "relation", "full").select(
+        "relation",
+        count_total.alias("count_total"),
+        F.coalesce("rows_with_list", F.lit(0)).cast("long").alias("rows_with_list"),
+        "mean_count",
+        "variance_count",
+        "mean_meanPrice",
+        "variance_meanPrice",
+        (count_total - F.coalesce("_priced_rows", F.lit(0))).alias("numNulls_meanPrice"),
     )
 
 
@@ -232,10 +229,10 @@ def has_dangling_related(spark: SparkSession, folder: str) -> DataFrame:
             F.col("related").isNotNull() & decode_related(F.col("related")).isNull()
         ).alias("undecodable_rows")
     )
-    return dangling.crossJoin(bad).select(
+    return dangling.select(
         (F.col("dangling_edges") > 0).cast("int").alias("has_dangling"),
         "dangling_edges",
-        "undecodable_rows",
+        bad.scalar().alias("undecodable_rows"),
     )
 
 
@@ -261,15 +258,19 @@ def imputed_rows(products: DataFrame) -> DataFrame:
     """Per products row: price filled with the mean and with the approximate median (rank
     error 1e-4, an actual price), title filled with 'unknown' when NULL or ''."""
     price = clean_double(F.col("price"))
-    fills = products.select(price.alias("p")).agg(
-        F.avg("p").alias("_mean"), F.percentile_approx("p", 0.5, 20000).alias("_median")
+    # One aggregate pass gives both fills; the scalar subquery runs once and every row reads
+    # its result.
+    fills = (
+        products.select(price.alias("p"))
+        .agg(F.struct(F.avg("p").alias("mean"), F.percentile_approx("p", 0.5, 20000).alias("median")))
+        .scalar()
     )
     missing_title = F.col("title").isNull() | (F.col("title") == "")
-    return products.crossJoin(F.broadcast(fills)).select(
+    return products.select(
         "asin",
         price.alias("price"),
-        F.coalesce(price, F.col("_mean")).alias("meanImputedPrice"),
-        F.coalesce(price, F.col("_median")).alias("medianImputedPrice"),
+        F.coalesce(price, fills["mean"]).alias("meanImputedPrice"),
+        F.coalesce(price, fills["median"]).alias("medianImputedPrice"),
         F.when(missing_title, F.lit("unknown")).otherwise(F.col("title")).alias("unknownImputedTitle"),
         missing_title.alias("titleImputed"),
     )
@@ -344,8 +345,8 @@ def dangling_review_count(reviews: DataFrame, products: DataFrame) -> DataFrame:
     unmatched = per_key.join(distinct_keys(products, "asin"), "asin", "left_anti").agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("_n")
     )
-    null_keys = reviews.agg(F.count_if(F.col("asin").isNull()).alias("_z"))
-    return unmatched.crossJoin(null_keys).select(
+    null_keys = reviews.agg(F.count_if(F.col("asin").isNull())).scalar()
+    return unmatched.withColumn("_z", null_keys).select(
         ((F.col("_n") + F.col("_z")) > 0).cast("int").alias("has_dangling"),
         (F.col("_n") + F.col("_z")).cast("long").alias("dangling_rows"),
     )

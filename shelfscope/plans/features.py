@@ -117,17 +117,15 @@ def synonyms_of(
             lambda s: F.struct(s["neighbor"].alias("word"), s["similarity"].alias("similarity")),
         ).alias("synonyms")
     )
-    totals = products.agg(F.count(F.lit(1)).alias("count_total")).crossJoin(
-        vocab.agg(F.count(F.lit(1)).alias("size_vocabulary"))
-    )
+    count_total = products.agg(F.count(F.lit(1))).scalar()
+    size_vocabulary = vocab.agg(F.count(F.lit(1))).scalar()
     empty = F.array().cast("array<struct<word:string,similarity:double>>")
     return (
         query_words.join(lists, query_words["query_word"] == lists["word"], "left")
-        .crossJoin(totals)
         .select(
             "query_word",
-            "count_total",
-            "size_vocabulary",
+            count_total.alias("count_total"),
+            size_vocabulary.alias("size_vocabulary"),
             F.coalesce(F.col("synonyms"), empty).alias("synonyms"),
         )
     )
@@ -217,8 +215,8 @@ def category_encoding_summary(spark: SparkSession, folder: str) -> DataFrame:
         Summarizer.mean(F.col("categoryOneHot")).alias("oh"),
         Summarizer.mean(F.col("categoryPCA")).alias("pc"),
     )
-    result = means.crossJoin(products.agg(F.count(F.lit(1)).alias("count_total"))).select(
-        "count_total",
+    result = means.select(
+        products.agg(F.count(F.lit(1))).scalar().alias("count_total"),
         vector_to_array(F.col("oh")).alias("meanVector_categoryOneHot"),
         vector_to_array(F.col("pc")).alias("meanVector_categoryPCA"),
     )

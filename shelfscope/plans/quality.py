@@ -102,7 +102,7 @@ def price_statistics(products: DataFrame, digits: int | None = 2) -> DataFrame:
         F.max("price").alias("max"),
     )
     median = exact_quantiles(price, [], "price", [0.5]).select(F.col("quantile").alias("median"))
-    row = moments.crossJoin(median.agg(F.max("median").alias("median")))
+    row = moments.withColumn("median", median.agg(F.max("median")).scalar())
     cols = ["mean", "std", "median", "min", "max"]
     if digits is None:
         return row.select(*cols)
@@ -132,7 +132,7 @@ def top_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-answer data-quality job as one row, also written as JSON with keys q1 to q7.
 
-    Each answer is a small aggregate; they are combined with cross joins of one-row frames.
+    Each answer is a small aggregate; the report row reads each as a scalar subquery.
     """
     reviews = tables.reviews(spark, folder)
     products = tables.products(spark, folder)
@@ -154,7 +154,8 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     q5 = as_map(top_category_counts_of(products), "category", "count", "top_category_counts")
     q6 = dangling_review_count(reviews, products).select(F.col("has_dangling").alias("has_dangling_reviews"))
     q7 = has_dangling_related(spark, folder).select(F.col("has_dangling").alias("has_dangling_related"))
-    report = q1.crossJoin(q2).crossJoin(q3).crossJoin(q4).crossJoin(q5).crossJoin(q6).crossJoin(q7)
+    answers = [q1, q2, q3, q4, q5, q6, q7]
+    report = spark.range(1).select(*[q.scalar().alias(q.columns[0]) for q in answers])
     flags_ok = F.col("has_dangling_reviews").isin(0, 1) & F.col("has_dangling_related").isin(0, 1)
     report = report.withColumn(
         "_checked", F.when(flags_ok, F.lit(True)).otherwise(F.raise_error(F.lit("flag outside 0/1")))

@@ -75,9 +75,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a few unsplittable row groups is read by a few tasks, and every per-row
+    expression before the first shuffle (decoding nested text, parsing votes) would run there.
+    Such scans are redistributed round-robin; a scan that already has enough splits, as any
+    large table does, is returned unchanged. Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one table with its declared schema; Catalyst prunes columns and pushes filters."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
 
 
 def reviews(spark: SparkSession, folder: str) -> DataFrame:
