@@ -154,3 +154,138 @@ def top_category(categories: Column) -> Column:
 def first_entry(mapping: Column) -> Column:
     """The first entry of a map in its stored order, as a ``struct<key, value>``; NULL if empty."""
     return F.get(F.map_entries(mapping), 0)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same decoding stated in DuckDB SQL, as an independent reference for the tests. RE2 has
+# no possessive quantifiers, and its \s lacks \v, so white space is spelled out.
+
+_SQL_WS = r"[\t\n\x0B\f\r ]"
+_SQL_ESC = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[^xuUN])"
+SQL_STRING = (
+    r"(?:'(?:[^'\\\n\r]|" + _SQL_ESC + r")*'" + r'|"(?:[^"\\\n\r]|' + _SQL_ESC + r')*")'
+)
+
+
+def _sql_seq(item: str, open_: str, close: str) -> str:
+    w = _SQL_WS
+    return f"{open_}{w}*(?:{item}(?:{w}*,{w}*{item})*{w}*,?{w}*)?{close}"
+
+
+SQL_STRING_LIST = _sql_seq(SQL_STRING, r"\[", r"\]")
+SQL_CATEGORIES_SHAPE = f"{_SQL_WS}*{_sql_seq(SQL_STRING_LIST, chr(92) + '[', chr(92) + ']')}{_SQL_WS}*"
+SQL_RANK_ENTRY = f"({SQL_STRING}){_SQL_WS}*:{_SQL_WS}*([+-]?[0-9]+)"
+SQL_SALES_RANK_SHAPE = (
+    f"{_SQL_WS}*{_sql_seq(f'{SQL_STRING}{_SQL_WS}*:{_SQL_WS}*[+-]?[0-9]+', chr(92) + '{', chr(92) + '}')}"
+    f"{_SQL_WS}*"
+)
+SQL_RELATION_ENTRY = f"({SQL_STRING}){_SQL_WS}*:{_SQL_WS}*({SQL_STRING_LIST})"
+SQL_RELATED_SHAPE = (
+    f"{_SQL_WS}*{_sql_seq(f'{SQL_STRING}{_SQL_WS}*:{_SQL_WS}*{SQL_STRING_LIST}', chr(92) + '{', chr(92) + '}')}"
+    f"{_SQL_WS}*"
+)
+_SQL_PIECES = r"\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\[0-7]{1,3}|\\[\s\S]|[^\\]+"
+
+
+def sql_text(value: str) -> str:
+    """A DuckDB string literal."""
+    return "'" + value.replace("'", "''") + "'"
+
+
+def sql_unquote(token: str) -> str:
+    """DuckDB expression for the text of one quoted Python string token ``token``."""
+    body = f"substr({token}, 2, length({token}) - 2)"
+    piece = (
+        "CASE WHEN NOT starts_with(p, '\\') THEN p "
+        "WHEN p[2] IN ('x', 'u', 'U') THEN chr(CAST(('0x' || substr(p, 3)) AS INTEGER)) "
+        "WHEN regexp_full_match(p, '\\\\[0-7]{1,3}') THEN "
+        "chr(CAST(list_reduce(list_transform(split(substr(p, 2), ''), lambda d: CAST(d AS INTEGER)), "
+        "lambda a, d: a * 8 + d) AS INTEGER)) "
+        "WHEN p = '\\\\' THEN '\\' WHEN p = '\\''' THEN '''' WHEN p = '\\\"' THEN '\"' "
+        "WHEN p = '\\a' THEN chr(7) WHEN p = '\\b' THEN chr(8) WHEN p = '\\f' THEN chr(12) "
+        "WHEN p = '\\n' THEN chr(10) WHEN p = '\\r' THEN chr(13) WHEN p = '\\t' THEN chr(9) "
+        "WHEN p = '\\v' THEN chr(11) WHEN p = '\\' || chr(10) THEN '' ELSE p END"
+    )
+    return (
+        f"array_to_string(list_transform(regexp_extract_all({body}, {sql_text(_SQL_PIECES)}), "
+        f"lambda p: {piece}), '')"
+    )
+
+
+def sql_strings_in(list_text: str) -> str:
+    """DuckDB expression: the decoded strings of a list literal's text."""
+    return (
+        f"list_transform(regexp_extract_all({list_text}, {sql_text(SQL_STRING)}), "
+        f"lambda t: {sql_unquote('t')})"
+    )
+
+
+# Per products row: the decoded top category, first sales-rank entry, and decode outcomes.
+DECODED_PRODUCTS_SQL = f"""
+SELECT *,
+  CASE WHEN cat_ok AND cat_first IS NOT NULL AND cat_first <> '' THEN cat_first END AS category,
+  CASE WHEN rank_ok AND len(rank_keys) > 0 THEN rank_keys[1] END AS bestSalesCategory,
+  CASE WHEN rank_ok AND len(rank_keys) > 0 THEN
+    CAST(rank_vals[len(rank_keys) - list_position(list_reverse(rank_keys), rank_keys[1]) + 1] AS BIGINT)
+  END AS bestSalesRank
+FROM (
+  SELECT *,
+    regexp_full_match(categories, {sql_text(SQL_CATEGORIES_SHAPE)}) AS cat_ok,
+    regexp_full_match(categories, {sql_text(SQL_CATEGORIES_SHAPE)})
+      AND regexp_full_match(categories, {sql_text(_SQL_WS + '*' + chr(92) + '[' + _SQL_WS + '*' + chr(92) + ']' + _SQL_WS + '*')}) AS cat_empty,
+    CASE WHEN regexp_matches(categories, {sql_text('^' + _SQL_WS + '*' + chr(92) + '[' + _SQL_WS + '*' + chr(92) + '[' + _SQL_WS + '*' + SQL_STRING)})
+      THEN {sql_unquote("regexp_extract(categories, " + sql_text('^' + _SQL_WS + '*' + chr(92) + '[' + _SQL_WS + '*' + chr(92) + '[' + _SQL_WS + '*(' + SQL_STRING + ')') + ", 1)")}
+    END AS cat_first,
+    regexp_full_match(salesRank, {sql_text(SQL_SALES_RANK_SHAPE)})
+      AND list_bool_and(list_transform(regexp_extract_all(salesRank, {sql_text(SQL_RANK_ENTRY)}, 2),
+                                       lambda r: TRY_CAST(r AS BIGINT) IS NOT NULL)) IS NOT FALSE AS rank_ok,
+    list_transform(regexp_extract_all(salesRank, {sql_text(SQL_RANK_ENTRY)}, 1), lambda t: {sql_unquote('t')}) AS rank_keys,
+    regexp_extract_all(salesRank, {sql_text(SQL_RANK_ENTRY)}, 2) AS rank_vals,
+    regexp_full_match(related, {sql_text(SQL_RELATED_SHAPE)}) AS rel_ok
+  FROM products
+)
+"""
+
+# One row per (products row, relation key): the key and its list's text, dictionaries built as
+# Python builds them (a repeated key keeps its first position and takes its last list).
+RELATED_ENTRIES_SQL = f"""
+SELECT src, ks[i] AS relation, ls[len(ks) - list_position(list_reverse(ks), ks[i]) + 1] AS list_text
+FROM (
+  SELECT *, unnest(generate_series(1, len(ks))) AS i
+  FROM (
+    SELECT asin AS src,
+      list_transform(regexp_extract_all(related, {sql_text(SQL_RELATION_ENTRY)}, 1),
+                     lambda t: {sql_unquote('t')}) AS ks,
+      regexp_extract_all(related, {sql_text(SQL_RELATION_ENTRY)}, 2) AS ls
+    FROM products WHERE regexp_full_match(related, {sql_text(SQL_RELATED_SHAPE)})))
+WHERE list_position(ks, ks[i]) = i
+"""
+
+# Per (products row, relation key): the list's length.
+RELATED_LISTS_SQL = f"""
+SELECT src, relation, len(regexp_extract_all(list_text, {sql_text(SQL_STRING)})) AS n
+FROM ({RELATED_ENTRIES_SQL})
+"""
+
+# One row per listing: (src, relation, position, dst).
+RELATED_EDGES_SQL = f"""
+WITH ids AS (SELECT src, relation, {sql_strings_in('list_text')} AS l FROM ({RELATED_ENTRIES_SQL}))
+SELECT src, relation, CAST(j - 1 AS INTEGER) AS position, l[j] AS dst
+FROM (SELECT *, unnest(generate_series(1, len(l))) AS j FROM ids)
+"""
+
+
+def sql_relation_length(related: str, relation: str) -> str:
+    """DuckDB expression: the length of the list under ``relation`` in the related text
+    ``related``; NULL when the text does not decode or lacks the key."""
+    keys = (
+        f"list_transform(regexp_extract_all({related}, {sql_text(SQL_RELATION_ENTRY)}, 1), "
+        f"lambda t: {sql_unquote('t')})"
+    )
+    lists = f"regexp_extract_all({related}, {sql_text(SQL_RELATION_ENTRY)}, 2)"
+    last = f"len({keys}) - list_position(list_reverse({keys}), {sql_text(relation)}) + 1"
+    return (
+        f"CASE WHEN regexp_full_match({related}, {sql_text(SQL_RELATED_SHAPE)}) "
+        f"AND list_contains({keys}, {sql_text(relation)}) "
+        f"THEN len(regexp_extract_all(({lists})[{last}], {sql_text(SQL_STRING)})) END"
+    )

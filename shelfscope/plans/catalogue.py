@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.literals import decode_related
+from shelfscope.functions.literals import (
+    DECODED_PRODUCTS_SQL,
+    RELATED_EDGES_SQL,
+    RELATED_LISTS_SQL,
+    decode_related,
+    sql_relation_length,
+)
 from shelfscope.functions.text import clean_double
 from shelfscope.operators.catalogue import (
     decode_outcomes,
@@ -390,3 +396,110 @@ SELECT count(*) AS count_total,
   count(*) FILTER (WHERE countRating IS NULL) AS numNulls_countRating
 FROM ({_PER_PRODUCT_RATINGS_SQL})
 """
+
+
+PRODUCT_CATEGORY_RANK_SQL = f"""
+SELECT asin, category, bestSalesCategory, bestSalesRank FROM ({DECODED_PRODUCTS_SQL})
+"""
+
+CATEGORY_RANK_SUMMARY_SQL = f"""
+SELECT count(*) AS count_total, avg(bestSalesRank) AS mean_bestSalesRank,
+  var_samp(bestSalesRank) AS variance_bestSalesRank,
+  count(*) FILTER (WHERE category IS NULL) AS numNulls_category,
+  count(DISTINCT category) AS countDistinct_category,
+  count(*) FILTER (WHERE bestSalesCategory IS NULL) AS numNulls_bestSalesCategory,
+  count(DISTINCT bestSalesCategory) AS countDistinct_bestSalesCategory
+FROM ({DECODED_PRODUCTS_SQL})
+"""
+
+SALES_RANK_BY_CATEGORY_SQL = f"""
+SELECT bestSalesCategory, count(*) AS rows, avg(bestSalesRank) AS mean_rank,
+  min(bestSalesRank) AS min_rank, max(bestSalesRank) AS max_rank
+FROM ({DECODED_PRODUCTS_SQL}) WHERE bestSalesCategory IS NOT NULL GROUP BY bestSalesCategory
+"""
+
+NESTED_DECODE_FAILURES_SQL = f"""
+WITH d AS ({DECODED_PRODUCTS_SQL})
+SELECT 'categories' AS column_name, count(*) FILTER (WHERE categories IS NULL) AS null_values,
+  count(*) FILTER (WHERE categories IS NOT NULL AND NOT cat_ok) AS undecodable_values,
+  count(*) FILTER (WHERE cat_empty) AS empty_values, count(*) FILTER (WHERE cat_ok) AS decoded_values
+FROM d
+UNION ALL
+SELECT 'salesRank', count(*) FILTER (WHERE salesRank IS NULL),
+  count(*) FILTER (WHERE salesRank IS NOT NULL AND NOT rank_ok),
+  count(*) FILTER (WHERE rank_ok AND len(rank_keys) = 0), count(*) FILTER (WHERE rank_ok)
+FROM d
+UNION ALL
+SELECT 'related', count(*) FILTER (WHERE related IS NULL),
+  count(*) FILTER (WHERE related IS NOT NULL AND NOT rel_ok),
+  count(*) FILTER (WHERE rel_ok AND NOT regexp_matches(related, '{{[\\t\\n\\x0B\\f\\r ]*[''"]')),
+  count(*) FILTER (WHERE rel_ok)
+FROM d
+"""
+
+RELATED_IN_DEGREE_SQL = f"""
+SELECT dst, relation, count(*) AS listings, count(DISTINCT src) AS distinct_sources,
+  dst IN (SELECT asin FROM products) AS in_catalogue
+FROM ({RELATED_EDGES_SQL}) GROUP BY dst, relation
+"""
+
+MUTUAL_RELATED_PAIRS_SQL = f"""
+WITH e AS (SELECT DISTINCT src, relation, dst FROM ({RELATED_EDGES_SQL}) WHERE src <> dst)
+SELECT a.relation, a.src AS asin_a, a.dst AS asin_b
+FROM e a JOIN e b ON a.relation = b.relation AND a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst
+"""
+
+DANGLING_RELATED_EDGES_SQL = f"""
+SELECT src, relation, dst, count(*) AS listings FROM ({RELATED_EDGES_SQL})
+WHERE dst NOT IN (SELECT asin FROM products) GROUP BY src, relation, dst
+"""
+
+HAS_DANGLING_RELATED_SQL = f"""
+SELECT CAST(count(*) > 0 AS INTEGER) AS has_dangling, count(*) AS dangling_edges,
+  (SELECT count(*) FROM ({DECODED_PRODUCTS_SQL}) WHERE related IS NOT NULL AND NOT rel_ok)
+    AS undecodable_rows
+FROM ({RELATED_EDGES_SQL}) WHERE dst NOT IN (SELECT asin FROM products)
+"""
+
+_NEIGHBOUR_PRICES_SQL = f"""
+SELECT e.src AS asin, e.relation, avg(p.price) AS meanPrice
+FROM ({RELATED_EDGES_SQL}) e JOIN products p ON p.asin = e.dst
+WHERE p.price IS NOT NULL AND NOT isnan(p.price)
+GROUP BY e.src, e.relation
+"""
+
+ALSO_VIEWED_PRICES_SQL = f"""
+WITH m AS ({_NEIGHBOUR_PRICES_SQL})
+SELECT p.asin, m.meanPrice AS meanPriceAlsoViewed,
+  CAST({sql_relation_length("p.related", "also_viewed")} AS INTEGER) AS countAlsoViewed
+FROM products p LEFT JOIN m ON m.asin = p.asin AND m.relation = 'also_viewed'
+"""
+
+ALSO_VIEWED_SUMMARY_SQL = f"""
+SELECT count(*) AS count_total,
+  avg(meanPriceAlsoViewed) AS mean_meanPriceAlsoViewed,
+  var_samp(meanPriceAlsoViewed) AS variance_meanPriceAlsoViewed,
+  count(*) FILTER (WHERE meanPriceAlsoViewed IS NULL) AS numNulls_meanPriceAlsoViewed,
+  avg(countAlsoViewed) AS mean_countAlsoViewed,
+  var_samp(countAlsoViewed) AS variance_countAlsoViewed,
+  count(*) FILTER (WHERE countAlsoViewed IS NULL) AS numNulls_countAlsoViewed
+FROM ({ALSO_VIEWED_PRICES_SQL})
+"""
+
+RELATED_RELATION_SUMMARY_SQL = f"""
+WITH lists AS ({RELATED_LISTS_SQL}),
+means AS ({_NEIGHBOUR_PRICES_SQL}),
+total AS (SELECT count(*) AS c FROM products),
+rels AS (SELECT DISTINCT relation FROM lists),
+counts AS (SELECT relation, count(*) AS rows_with_list, avg(n) AS mean_count,
+             var_samp(n) AS variance_count FROM lists GROUP BY relation),
+prices AS (SELECT m.relation, avg(m.meanPrice) AS mm, var_samp(m.meanPrice) AS vm,
+             count(m.meanPrice) AS k
+           FROM products p JOIN means m ON m.asin = p.asin GROUP BY m.relation)
+SELECT r.relation, total.c AS count_total, coalesce(counts.rows_with_list, 0) AS rows_with_list,
+  counts.mean_count, counts.variance_count, prices.mm AS mean_meanPrice,
+  prices.vm AS variance_meanPrice, total.c - coalesce(prices.k, 0) AS numNulls_meanPrice
+FROM rels r LEFT JOIN counts ON counts.relation = r.relation
+  LEFT JOIN prices ON prices.relation = r.relation, total
+"""

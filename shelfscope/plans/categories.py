@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.literals import DECODED_PRODUCTS_SQL
 from shelfscope.functions.text import clean_double, utc_date_of_seconds
 from shelfscope.operators.catalogue import product_categories, with_top_category
 from shelfscope.operators.joins import distinct_keys
 from shelfscope.operators.quantiles import exact_quantiles
-from shelfscope.operators.reviews import with_review_measures
+from shelfscope.operators.reviews import REVIEW_MEASURES_SQL, with_review_measures
 from shelfscope.operators.summaries import weighted_pearson
 from shelfscope.plans.quality import price_rating_pairs
 from shelfscope.sources import tables
@@ -181,3 +182,58 @@ SELECT rank, asin, reviews, mean_rating,
   EXISTS (SELECT 1 FROM products p WHERE p.asin = ranked.asin) AS in_catalogue
 FROM ranked WHERE rank <= 100
 """
+
+
+# A product's category: the least non-NULL top category among its catalogue rows.
+_PRODUCT_CATEGORY_SQL = f"""
+SELECT asin, min(category) AS category FROM ({DECODED_PRODUCTS_SQL}) GROUP BY asin
+"""
+
+PRODUCT_REVIEW_PROFILE_SQL = f"""
+WITH m AS ({REVIEW_MEASURES_SQL}),
+per AS (SELECT asin, count(*) AS reviews, count(rating) AS rated, avg(rating) AS mean_rating,
+          CAST(sum(helpful_n) AS BIGINT) AS helpful_votes, CAST(sum(total_n) AS BIGINT) AS total_votes,
+          min(year_n) AS first_year, max(year_n) AS last_year
+        FROM m WHERE asin IS NOT NULL GROUP BY asin)
+SELECT c.asin, c.category, coalesce(per.reviews, 0) AS reviews, coalesce(per.rated, 0) AS rated,
+  per.mean_rating, per.helpful_votes, per.total_votes, per.first_year, per.last_year
+FROM ({_PRODUCT_CATEGORY_SQL}) c LEFT JOIN per ON per.asin = c.asin
+"""
+
+CATEGORY_RATING_SUMMARY_SQL = f"""
+WITH c AS ({_PRODUCT_CATEGORY_SQL}),
+r AS (SELECT asin, CASE WHEN isnan(overall) THEN NULL ELSE overall END AS overall FROM reviews)
+SELECT c.category, count(DISTINCT c.asin) AS products, count(r.asin) AS reviews,
+  count(r.overall) AS rated, avg(r.overall) AS mean_rating
+FROM c LEFT JOIN r ON r.asin = c.asin GROUP BY c.category
+"""
+
+MONTHLY_CATEGORY_RATINGS_SQL = f"""
+WITH c AS ({_PRODUCT_CATEGORY_SQL})
+SELECT c.category, CAST(date_trunc('month', CAST(to_timestamp(r.unixReviewTime) AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+  count(*) AS reviews, count(r.overall) AS rated, avg(r.overall) AS mean_rating
+FROM reviews r JOIN c ON c.asin = r.asin
+WHERE c.category IS NOT NULL AND r.unixReviewTime IS NOT NULL
+GROUP BY ALL
+"""
+
+CATEGORY_PRICE_STATS_SQL = f"""
+WITH d AS (SELECT category, CASE WHEN isnan(price) THEN NULL ELSE price END AS price
+           FROM ({DECODED_PRODUCTS_SQL}) WHERE category IS NOT NULL)
+SELECT category, count(*) AS rows, count(price) AS priced, avg(price) AS mean,
+  stddev_samp(price) AS std, quantile_cont(price, 0.5) AS median, min(price) AS min, max(price) AS max
+FROM d GROUP BY category
+"""
+
+CATEGORY_PRICE_RATING_CORRELATION_SQL = f"""
+WITH pairs AS (
+  SELECT d.category, d.price AS x, r.overall AS y
+  FROM ({DECODED_PRODUCTS_SQL}) d JOIN reviews r ON r.asin = d.asin
+  WHERE d.category IS NOT NULL AND d.price IS NOT NULL AND NOT isnan(d.price)
+    AND r.overall IS NOT NULL AND NOT isnan(r.overall)),
+c AS (SELECT category, count(*) AS n, corr(x, y) AS r,
+        min(x) = max(x) OR min(y) = max(y) AS flat FROM pairs GROUP BY category)
+SELECT category, n AS n_pairs,
+  CASE WHEN n >= 2 AND NOT flat AND NOT isnan(r) THEN r END AS correlation
+FROM c
+"""

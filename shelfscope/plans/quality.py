@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.functions.literals import DECODED_PRODUCTS_SQL
 from shelfscope.functions.missing import MISSING_TOKENS, is_missing
 from shelfscope.functions.text import clean_double, round_half_even
 from shelfscope.operators.catalogue import with_top_category
@@ -221,3 +222,8 @@ SELECT CASE WHEN n >= 2 AND NOT flat AND NOT isnan(r) THEN round_even(r * 100, 0
   n AS n_pairs
 FROM c
 """
+
+TOP_CATEGORY_COUNTS_SQL = f"""
+SELECT category, count(*) AS count FROM ({DECODED_PRODUCTS_SQL})
+WHERE category IS NOT NULL GROUP BY category ORDER BY count DESC, category
+"""
