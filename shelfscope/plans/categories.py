@@ -237,3 +237,38 @@ SELECT category, n AS n_pairs,
   CASE WHEN n >= 2 AND NOT flat AND NOT isnan(r) THEN r END AS correlation
 FROM c
 """
+
+
+def product_brands(products: DataFrame) -> DataFrame:
+    """One row per distinct ``asin`` with the least non-NULL brand among its rows."""
+    return products.groupBy("asin").agg(F.min("brand").alias("brand"))
+
+
+def brand_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand (NULL included): distinct products, matched reviews, rated reviews and mean
+    rating. A product's brand is the least non-NULL brand among its catalogue rows; reviews are
+    reduced per product before they meet the catalogue, and dangling reviews are left out."""
+    reviews = tables.reviews(spark, folder).select(
+        "asin", clean_double(F.col("overall")).alias("overall")
+    )
+    per = reviews.where(F.col("asin").isNotNull()).groupBy("asin").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("overall").alias("rated"),
+        F.sum("overall").alias("rating_sum"),
+    )
+    brands = product_brands(tables.products(spark, folder).select("asin", "brand"))
+    return brands.join(per, "asin", "left").groupBy("brand").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.coalesce(F.sum("reviews"), F.lit(0)).cast("long").alias("reviews"),
+        F.coalesce(F.sum("rated"), F.lit(0)).cast("long").alias("rated"),
+        (F.sum("rating_sum") / F.sum("rated")).alias("mean_rating"),
+    )
+
+
+BRAND_RATING_SUMMARY_SQL = """
+WITH b AS (SELECT asin, min(brand) AS brand FROM products GROUP BY asin),
+r AS (SELECT asin, CASE WHEN isnan(overall) THEN NULL ELSE overall END AS overall FROM reviews)
+SELECT b.brand, count(DISTINCT b.asin) AS products, count(r.asin) AS reviews,
+  count(r.overall) AS rated, avg(r.overall) AS mean_rating
+FROM b LEFT JOIN r ON r.asin = b.asin GROUP BY b.brand
+"""

@@ -187,3 +187,34 @@ SELECT day, count(*) AS rows, count(lag) AS timed_rows,
   max(lag) AS max_lag_seconds
 FROM r GROUP BY day
 """
+
+
+def word_count(text):
+    """Words in a whole text: maximal runs of characters other than ASCII white space; NULL for
+    NULL text."""
+    return F.size(F.regexp_extract_all(text, F.lit(r"[^ \t\n\x0B\f\r]+"), F.lit(0)))
+
+
+def review_length_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Per star rating (NULL its own row): reviews, and the mean and largest word counts of the
+    whole review text and of the summary over rows where each is present."""
+    r = tables.reviews(spark, folder).select(
+        F.when(~F.isnan("overall"), F.col("overall")).alias("overall"),
+        F.when(F.col("reviewText").isNotNull(), word_count(F.col("reviewText"))).alias("_t"),
+        F.when(F.col("summary").isNotNull(), word_count(F.col("summary"))).alias("_s"),
+    )
+    return r.groupBy("overall").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("_t").alias("mean_text_words"),
+        F.max("_t").cast("long").alias("max_text_words"),
+        F.avg("_s").alias("mean_summary_words"),
+    )
+
+
+REVIEW_LENGTH_BY_RATING_SQL = """
+SELECT CASE WHEN isnan(overall) THEN NULL ELSE overall END AS overall, count(*) AS reviews,
+  avg(len(regexp_extract_all(reviewText, '[^ \\t\\n\\x0B\\f\\r]+'))) AS mean_text_words,
+  CAST(max(len(regexp_extract_all(reviewText, '[^ \\t\\n\\x0B\\f\\r]+'))) AS BIGINT) AS max_text_words,
+  avg(len(regexp_extract_all(summary, '[^ \\t\\n\\x0B\\f\\r]+'))) AS mean_summary_words
+FROM reviews GROUP BY 1
+"""
