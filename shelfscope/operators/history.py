@@ -63,47 +63,35 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
     return latest_per_key(reviews, REVIEW_KEY, REVIEW_ORDER)
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-    return sorted(found)
-
-
-def current_version(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest committed version of a versioned keyed table, or None if there is none."""
-    versions = _versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table}/v={versions[-1]:08d}")
+def current_rows(
+    spark: SparkSession,
+    table: str,
+    keys: Sequence[str] = REVIEW_KEY,
+    order: Sequence[str] = REVIEW_ORDER,
+) -> DataFrame:
+    """The current rows of a merge-on-read keyed table: the latest row per key over every
+    merged batch."""
+    stored = spark.read.parquet(table)
+    return latest_per_key(stored.drop("batch"), keys, order)
 
 
 def merge_latest(
     spark: SparkSession,
     table: str,
     updates: DataFrame,
+    batch: str,
     keys: Sequence[str] = REVIEW_KEY,
     order: Sequence[str] = REVIEW_ORDER,
 ) -> DataFrame:
     """Merge ``updates`` into the keyed table at ``table``: per key, the later row by ``order``
-    wins. Each merge writes a new committed version beside the old ones, so a failed merge
-    leaves the previous version intact and rerunning a merge changes nothing.
+    wins.
+
+    A merge writes only its own rows, under ``batch=<batch>``; the table's current rows are the
+    latest per key over all batches, picked when the table is read. So a merge costs the size
+    of its input, not of the table; merging the same batch again replaces it and changes
+    nothing; and because the latest row per key does not depend on grouping, the result is the
+    same however the rows were split into batches and in whatever order they were merged.
+    Returns the current rows.
     """
-    versions = _versions(spark, table)
-    current = spark.read.parquet(f"{table}/v={versions[-1]:08d}") if versions else None
-    combined = updates.select(*updates.columns)
-    if current is not None:
-        combined = current.select(*updates.columns).unionByName(combined)
-    merged = latest_per_key(combined, keys, order)
-    nxt = (versions[-1] + 1) if versions else 1
-    path = f"{table}/v={nxt:08d}"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    updates.write.mode("overwrite").parquet(f"{table}/batch={batch}")
+    return current_rows(spark, table, keys, order)

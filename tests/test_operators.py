@@ -150,3 +150,21 @@ def test_exact_copies_and_latest(spark):
     assert copies == {("r1", "a", 1, 10, "x"): 2, ("r3", "b", 1, 1, None): 2}
     latest = latest_per_key(df, ["reviewerID", "asin"], ["t", "i"]).collect()
     assert sorted(map(tuple, latest), key=repr) == [("r1", "a", 2, 5, "y"), ("r3", "b", 1, 1, None)]
+
+
+def test_merge_latest_is_split_and_order_free(spark, scratch):
+    from shelfscope.operators.history import merge_latest
+
+    rows = [
+        ("r1", "a", 1, 10, "x"), ("r1", "a", 2, 5, "y"), ("r1", "a", 2, 5, "y"),
+        ("r2", "b", None, 1, "n"), ("r2", "b", 3, 1, "m"), ("r3", "c", 1, 1, None),
+    ]
+    df = spark.createDataFrame(rows, "reviewerID string, asin string, t long, i long, txt string")
+    want = sorted(map(tuple, latest_per_key(df, ["reviewerID", "asin"], ["t", "i"]).collect()), key=repr)
+    first, second = df.where(F.col("i") >= 5), df.where(F.col("i") < 5)
+    for order, table in [((first, second), f"{scratch}/t1"), ((second, first), f"{scratch}/t2")]:
+        for n, part in enumerate(order):
+            got = merge_latest(spark, table, part, f"b{n}", ["reviewerID", "asin"], ["t", "i"])
+        assert sorted(map(tuple, got.collect()), key=repr) == want
+    again = merge_latest(spark, f"{scratch}/t1", second, "b1", ["reviewerID", "asin"], ["t", "i"])
+    assert sorted(map(tuple, again.collect()), key=repr) == want
