@@ -105,24 +105,27 @@ def decode_categories(text: Column) -> Column:
     return F.when(text.rlike(CATEGORIES_SHAPE), F.transform(inner, _strings_in))
 
 
-def _python_dict(keys: Column, values: Column) -> Column:
+def _python_dict(keys: Column, values: Column, value_type: str) -> Column:
     """Build a map the way a Python dict literal does: a repeated key keeps its first position
-    and takes its last value."""
-    entries = F.arrays_zip(keys.alias("k"), values.alias("v"))
-    deduped = F.filter(
-        F.transform(
-            entries,
-            lambda e: F.struct(
-                e["k"].alias("k"),
-                F.element_at(F.filter(entries, lambda x: x["k"] == e["k"]), -1)["v"].alias("v"),
-            ),
-        ),
-        lambda e, i: F.array_position(keys, e["k"]) == i + 1,
-    )
-    plain = F.transform(entries, lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v")))
-    return F.map_from_entries(
-        F.when(F.size(F.array_distinct(keys)) == F.size(keys), plain).otherwise(deduped)
-    )
+    and takes its last value.
+
+    One ``aggregate`` walks the (key, value) pairs, so ``keys`` and ``values`` are each
+    evaluated once per row; the accumulator only ever holds distinct keys.
+    """
+    entry_type = f"array<struct<k:string,v:{value_type}>>"
+    start = F.array().cast(entry_type)
+
+    def step(acc: Column, e: Column) -> Column:
+        replaced = F.transform(
+            acc,
+            lambda x: F.when(x["k"] == e["k"], F.struct(x["k"].alias("k"), e["v"].alias("v")))
+            .otherwise(x),
+        )
+        appended = F.concat(acc, F.array(F.struct(e["k"].alias("k"), e["v"].alias("v"))))
+        return F.when(F.exists(acc, lambda x: x["k"] == e["k"]), replaced).otherwise(appended)
+
+    pairs = F.arrays_zip(keys.alias("k"), values.alias("v"))
+    return F.map_from_entries(F.aggregate(pairs, start, step))
 
 
 def decode_sales_rank(text: Column) -> Column:
@@ -133,7 +136,7 @@ def decode_sales_rank(text: Column) -> Column:
         F.regexp_extract_all(text, F.lit(_RANK_CAPTURE), F.lit(2)), lambda r: r.try_cast("bigint")
     )
     fits = F.forall(ranks, lambda r: r.isNotNull())
-    return F.when(text.rlike(SALES_RANK_SHAPE) & fits, _python_dict(keys, ranks))
+    return F.when(text.rlike(SALES_RANK_SHAPE) & fits, _python_dict(keys, ranks, "bigint"))
 
 
 def decode_related(text: Column) -> Column:
@@ -143,7 +146,7 @@ def decode_related(text: Column) -> Column:
     lists = F.transform(
         F.regexp_extract_all(text, F.lit(_RELATION_CAPTURE), F.lit(2)), _strings_in
     )
-    return F.when(text.rlike(RELATED_SHAPE), _python_dict(keys, lists))
+    return F.when(text.rlike(RELATED_SHAPE), _python_dict(keys, lists, "array<string>"))
 
 
 def top_category(categories: Column) -> Column:

@@ -103,15 +103,22 @@ def related_edges(products: DataFrame, relation: str | None = None) -> DataFrame
 
     The map is exploded first and then each list, so one NULL list cannot blank out the rest.
     """
+    # The outer explodes keep NULL and empty values as one NULL row, dropped right after. An
+    # inner explode would make the optimiser infer a not-empty filter on the decoded value and
+    # push it below the projection, evaluating the decoder again for that filter.
     rel = products.select(
         F.col("asin").alias("src"), decode_related(F.col("related")).alias("_rel")
-    ).where(F.col("_rel").isNotNull())
-    entries = rel.select("src", F.explode("_rel").alias("relation", "_ids"))
+    )
+    entries = rel.select("src", F.explode_outer("_rel").alias("relation", "_ids")).where(
+        F.col("relation").isNotNull()
+    )
     if relation is not None:
         entries = entries.where(F.col("relation") == relation)
-    return entries.select(
-        "src", "relation", F.posexplode("_ids").alias("position", "dst")
-    ).select("src", "relation", F.col("position").cast("int"), "dst")
+    return (
+        entries.select("src", "relation", F.posexplode_outer("_ids").alias("position", "dst"))
+        .where(F.col("position").isNotNull())
+        .select("src", "relation", F.col("position").cast("int"), "dst")
+    )
 
 
 def priced_products(products: DataFrame) -> DataFrame:

@@ -140,8 +140,8 @@ def related_relation_summary(spark: SparkSession, folder: str) -> DataFrame:
     products = tables.products(spark, folder)
     total = products.agg(F.count(F.lit(1)).alias("count_total"))
     entries = products.select(
-        "asin", F.explode(decode_related(F.col("related"))).alias("relation", "ids")
-    )
+        "asin", F.explode_outer(decode_related(F.col("related"))).alias("relation", "ids")
+    ).where(F.col("relation").isNotNull())
     counts = entries.groupBy("relation").agg(
         F.count(F.lit(1)).alias("rows_with_list"),
         F.avg(F.size("ids")).alias("mean_count"),
