@@ -1,8 +1,9 @@
 """Eight descriptive statistics per numeric column, as one small table.
 
 The output has one row per statistic (count, mean, std, min, 25%, 50%, 75%, max) and one column
-per described column, like a pandas ``describe()``. All work happens in a few distributed
-aggregations over a long ``(measure, value)`` form of the input; nothing is collected.
+per described column, like a pandas ``describe()``. The work happens in a few distributed
+aggregations over a long ``(measure, value)`` form of the input; only their results (a few
+numbers per described column) reach the driver, where the 8-row table is laid out.
 """
 
 from __future__ import annotations
@@ -53,47 +54,30 @@ def describe(
         F.max("value").alias("max"),
     )
     if exact:
-        quartiles = (
-            exact_quantiles(long, ["measure"], "value", list(_QUARTILES.values()))
-            .groupBy("measure")
-            .pivot("p", list(_QUARTILES.values()))
-            .agg(F.first("quantile"))
-        )
-        quartiles = quartiles.select(
-            "measure", *[F.col(f"`{p}`").alias(k) for k, p in _QUARTILES.items()]
-        )
+        quartiles = exact_quantiles(long, ["measure"], "value", list(_QUARTILES.values()))
     else:
         accuracy = int(round(2.0 / rank_error))
         quartiles = long.groupBy("measure").agg(
             F.percentile_approx("value", list(_QUARTILES.values()), accuracy).alias("_q")
         ).select(
-            "measure", *[F.col("_q")[i].alias(k) for i, k in enumerate(_QUARTILES)]
-        )
-    wide = moments.join(quartiles, "measure", "left")
-    stats_long = wide.unpivot(["measure"], list(STATISTICS), "statistic", "v")
-    table = stats_long.groupBy("statistic").pivot("measure", cols).agg(F.first("v"))
-    # Every statistic appears even when a column has no values at all.
-    skeleton = df.sparkSession.createDataFrame(
-        [(s, i) for i, s in enumerate(STATISTICS)], "statistic string, _order int"
-    )
-    out = skeleton.join(table, "statistic", "left").orderBy("_order")
-    if digits is not None:
-        out = out.select(
-            "statistic", *[round_half_even(F.col(c), digits).alias(c) for c in cols]
-        )
-    else:
-        out = out.select("statistic", *[F.col(c).cast("double") for c in cols])
-    return _zero_counts(out, cols)
-
-
-def _zero_counts(out: DataFrame, cols: list[str]) -> DataFrame:
-    """A column with no values has count 0, not NULL."""
-    return out.select(
-        "statistic",
-        *[
-            F.when((F.col("statistic") == "count") & F.col(c).isNull(), F.lit(0.0))
-            .otherwise(F.col(c))
-            .alias(c)
-            for c in cols
-        ],
-    )
+            "measure",
+            F.posexplode(F.array(*[F.lit(p) for p in _QUARTILES.values()])).alias("_i", "p"),
+            "_q",
+        ).select("measure", "p", F.element_at("_q", F.col("_i") + 1).alias("quantile"))
+    # Both aggregates are tiny (one row per described column and statistic): the 8-row table is
+    # assembled from them locally instead of through further shuffles.
+    found = {r["measure"]: r.asDict() for r in moments.collect()}
+    for r in quartiles.collect():
+        found.setdefault(r["measure"], {})[r["p"]] = r["quantile"]
+    rows = []
+    for stat in STATISTICS:
+        key = _QUARTILES.get(stat, stat)
+        row = [found.get(c, {}).get(key) for c in cols]
+        if stat == "count":
+            row = [0.0 if v is None else float(v) for v in row]
+        rows.append((stat, *row))
+    schema = ", ".join(["statistic string"] + [f"`{c}` double" for c in cols])
+    out = df.sparkSession.createDataFrame(rows, schema)
+    if digits is None:
+        return out
+    return out.select("statistic", *[round_half_even(F.col(c), digits).alias(c) for c in cols])
