@@ -102,12 +102,25 @@ def select_depth(
     split = holdout(train, seed, ratio).persist(StorageLevel.MEMORY_AND_DISK)
     fitting = split.where(F.col("side") == "fit")
     validation = split.where(F.col("side") == "validation")
-    scores = {}
     models = {}
     try:
         for depth in depths:
             models[depth] = fit_tree(fitting, depth)
-            scores[depth] = rmse_of(predict(models[depth], validation)).first()["rmse"]
+        # Every tree scores the validation part in one pass: each adds its prediction column.
+        scored = with_vector(validation)
+        for depth in depths:
+            scored = (
+                models[depth]
+                .transform(scored)
+                .withColumnRenamed("prediction", f"_pred_{depth}")
+            )
+        errors = scored.agg(
+            *[
+                F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col(f"_pred_{d}"), 2))).alias(str(d))
+                for d in depths
+            ]
+        ).first()
+        scores = {d: errors[str(d)] for d in depths}
     finally:
         split.unpersist()
     chosen = None

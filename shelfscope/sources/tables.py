@@ -83,8 +83,13 @@ def spread(df: DataFrame) -> DataFrame:
     Such scans are redistributed round-robin; a scan that already has enough splits, as any
     large table does, is returned unchanged. Filters and column pruning still reach the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the Spark context (Spark Connect) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
