@@ -159,11 +159,16 @@ def title_synonyms(
 
 def category_index_of(products: DataFrame, col: str = "category") -> DataFrame:
     """``(category, categoryIndex, rows, share)``: index 0 is the most frequent category, ties by
-    name. The table has one row per distinct category, so ranking it in one task is cheap."""
-    counts = products.groupBy(F.col(col).alias("category")).agg(F.count(F.lit(1)).alias("rows"))
+    name. The ranking runs over one row per distinct category (the same label list a
+    ``StringIndexer`` keeps on the driver), so ordering it in one task is cheap."""
+    counts = (
+        products.where(F.col(col).isNotNull())
+        .groupBy(F.col(col).alias("category"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
     order = Window.orderBy(F.desc("rows"), F.asc("category"))
-    total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
-    return counts.where(F.col("category").isNotNull()).select(
+    total = counts.agg(F.sum("rows")).scalar()
+    return counts.select(
         "category",
         (F.row_number().over(order) - 1).cast("int").alias("categoryIndex"),
         "rows",

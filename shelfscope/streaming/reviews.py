@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,20 +94,31 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
 def _ingest_batch(table: str) -> BatchWriter:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates().withColumn(
-            "ingest_month",
-            F.trunc(utc_date_of_micros(F.unix_micros(F.col("ingested_at"))), "month"),
+        rows = (
+            batch.dropDuplicates()
+            .withColumn(
+                "ingest_month",
+                F.trunc(utc_date_of_micros(F.unix_micros(F.col("ingested_at"))), "month"),
+            )
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        if _table_exists(spark, table):
-            stored = spark.read.parquet(table)
-            r, s = rows.alias("r"), stored.alias("s")
-            # ingested_at is never NULL, so it and its month are ordinary equi-join keys; the
-            # month also prunes the stored table to the partitions this batch can repeat.
-            same = [F.col("r.ingest_month") == F.col("s.ingest_month")] + [
-                F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in REVIEW_COLUMNS
-            ]
-            rows = r.join(s, same, "left_anti").select("r.*")
-        rows.write.mode("append").partitionBy("ingest_month").parquet(table)
+        try:
+            if _table_exists(spark, table):
+                # A batch spans a few arrival months (a list bounded by the calendar), and only
+                # those partitions of the stored table can hold its repeats.
+                months = [r[0] for r in rows.select("ingest_month").distinct().collect()]
+                stored = spark.read.parquet(table).where(F.col("ingest_month").isin(months))
+                r, s = rows.alias("r"), stored.alias("s")
+                # ingested_at is never NULL, so it and its month are ordinary equi-join keys.
+                same = [F.col("r.ingest_month") == F.col("s.ingest_month")] + [
+                    F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in REVIEW_COLUMNS
+                ]
+                new_rows = r.join(s, same, "left_anti").select("r.*")
+            else:
+                new_rows = rows
+            new_rows.write.mode("append").partitionBy("ingest_month").parquet(table)
+        finally:
+            rows.unpersist()
 
     return write
 
