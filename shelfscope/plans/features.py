@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.text import tokenize
 from shelfscope.operators.vectors import nearest_neighbours
 from shelfscope.sources import tables
-from shelfscope.sources.sinks import save_task
+from shelfscope.sources.sinks import ensure_checkpoint_dir, save_task
 
 VECTOR_SIZE = 16
 MIN_COUNT = 100
@@ -89,6 +89,13 @@ def word_vectors(
     return counts.join(vectors, "word").select("word", "occurrences", "vector")
 
 
+def _materialised(vocab: DataFrame) -> DataFrame:
+    """The vocabulary written once to the checkpoint folder: the nearest-word search reads it
+    several times, and recomputing it would repeat the token count over every title."""
+    ensure_checkpoint_dir(vocab.sparkSession)
+    return vocab.checkpoint(eager=True)
+
+
 def title_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Each frequent title token with its occurrence count and learned vector."""
     return word_vectors(with_tokens(tables.product_processed(spark, folder)))
@@ -96,7 +103,7 @@ def title_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """For every vocabulary word, its ten nearest other vocabulary words by cosine."""
-    vocab = word_vectors(with_tokens(tables.product_processed(spark, folder))).persist()
+    vocab = _materialised(word_vectors(with_tokens(tables.product_processed(spark, folder))))
     return nearest_neighbours(vocab, vocab, NEIGHBOURS)
 
 
@@ -106,7 +113,7 @@ def synonyms_of(
     """``(query_word, count_total, size_vocabulary, synonyms)`` for each row of ``query_words``
     (a one-column table of words); an unknown word gets an empty list."""
     tokenized = with_tokens(products)
-    vocab = word_vectors(tokenized).persist()
+    vocab = _materialised(word_vectors(tokenized))
     queries = vocab.join(
         query_words.select(F.col("query_word").alias("word")).distinct(), "word", "left_semi"
     )
@@ -184,7 +191,7 @@ def category_index(spark: SparkSession, folder: str) -> DataFrame:
 def encode_categories(products: DataFrame, k: int = PCA_COMPONENTS) -> DataFrame:
     """Rows with ``categoryIndex``, a full-width ``categoryOneHot`` vector and its ``k``-component
     ``categoryPCA`` projection (not centred). Fewer than ``k`` categories is an error."""
-    rows = products.where(F.col("category").isNotNull()).persist()
+    rows = products.where(F.col("category").isNotNull())
     indexer = StringIndexer(
         inputCol="category", outputCol="categoryIndex", stringOrderType="frequencyDesc"
     ).fit(rows)
