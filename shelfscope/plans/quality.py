@@ -12,7 +12,12 @@ from shelfscope.functions.text import clean_double, round_half_even
 from shelfscope.operators.catalogue import with_top_category
 from shelfscope.operators.quantiles import exact_quantiles
 from shelfscope.operators.summaries import rating_partials, weighted_pearson
-from shelfscope.plans.catalogue import dangling_review_count, has_dangling_related
+from shelfscope.plans.catalogue import (
+    HAS_DANGLING_RELATED_SQL,
+    HAS_DANGLING_REVIEWS_SQL,
+    dangling_review_count,
+    has_dangling_related,
+)
 from shelfscope.sources import tables
 from shelfscope.sources.sinks import output_path, write_json
 
@@ -227,3 +232,18 @@ TOP_CATEGORY_COUNTS_SQL = f"""
 SELECT category, count(*) AS count FROM ({DECODED_PRODUCTS_SQL})
 WHERE category IS NOT NULL GROUP BY category ORDER BY count DESC, category
 """
+
+DATA_QUALITY_REPORT_SQL = f"""
+SELECT
+  (SELECT map_from_entries(list(struct_pack(k := column_name, v := null_percent)))
+   FROM ({REVIEW_NULL_PERCENT_SQL})) AS reviews_null_percent,
+  (SELECT map_from_entries(list(struct_pack(k := column_name, v := null_percent)))
+   FROM ({PRODUCT_NULL_PERCENT_SQL})) AS products_null_percent,
+  (SELECT correlation FROM ({PRICE_RATING_CORRELATION_SQL})) AS price_rating_correlation,
+  (SELECT MAP {{'mean': mean, 'std': std, 'median': median, 'min': min, 'max': max}}
+   FROM ({PRICE_STATS_SQL})) AS price_stats,
+  (SELECT map_from_entries(list(struct_pack(k := category, v := count)))
+   FROM ({TOP_CATEGORY_COUNTS_SQL})) AS top_category_counts,
+  (SELECT has_dangling FROM ({HAS_DANGLING_REVIEWS_SQL})) AS has_dangling_reviews,
+  (SELECT has_dangling FROM ({HAS_DANGLING_RELATED_SQL})) AS has_dangling_related
+"""
