@@ -22,7 +22,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ALL = "_all_rows"
+
+
+def _attach(rows: DataFrame, per_group: DataFrame, groups: list[str]) -> DataFrame:
+    """Join one-row-per-group figures to ``rows``; without groups the figures are a single row,
+    read as a scalar subquery instead of a join on nothing."""
+    if groups:
+        return rows.join(per_group, groups)
+    figures = per_group.select(F.struct(*per_group.columns)).scalar()
+    return rows.select("*", *[figures[c].alias(c) for c in per_group.columns])
 
 
 def exact_quantiles(
@@ -43,9 +51,6 @@ def exact_quantiles(
     g = list(groups)
     v = values.select(*[F.col(c) for c in g], F.col(value).cast("double").alias("_v"))
     v = v.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    if not g:
-        v = v.withColumn(_ALL, F.lit(0))
-        g = [_ALL]
     for c in g:
         v = v.where(F.col(c).isNotNull())
 
@@ -59,9 +64,10 @@ def exact_quantiles(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", lows + highs, accuracy).alias("_q"),
     )
-    # One row per group: AQE broadcasts it when small and shuffles it otherwise. A group of at
-    # most 2·accuracy rows is its own band (the sketch's bound spans too few ranks there).
-    edged = v.join(sketch.select(*g, "_q", "_n"), g).withColumn(
+    # One row per group: AQE broadcasts it when small and shuffles it otherwise; without
+    # groups it is read as a scalar. A group of at most 2·accuracy rows is its own band (the
+    # sketch's bound spans too few ranks there).
+    edged = _attach(v, sketch.select(*g, "_q", "_n"), g).withColumn(
         "_whole", F.col("_n") <= F.lit(2 * accuracy)
     )
 
@@ -99,8 +105,7 @@ def exact_quantiles(
     floor_h = F.floor(h)
     below_i = F.element_at(F.col("_below"), F.col("_i") + 1)
     wanted = (
-        sketch.select(*g, "_n")
-        .join(below, g)
+        _attach(sketch.select(*g, "_n"), below, g)
         .select(
             *g,
             "_n",
@@ -138,8 +143,6 @@ def exact_quantiles(
         "p",
         (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("quantile"),
     )
-    if g == [_ALL]:
-        out = out.drop(_ALL)
     return out
 
 

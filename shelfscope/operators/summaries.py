@@ -49,7 +49,8 @@ def weighted_pearson(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     Uses the two-pass, centred form: group means first, then deviations, which stays accurate
     where the raw sum-of-squares formula cancels. Returns ``(*groups, n_pairs, correlation)``;
-    the correlation is NULL below two pairs or when either side is constant.
+    the correlation is NULL below two pairs or when either side is constant. Without groups
+    the result is exactly one row (``n_pairs`` NULL when there are no pairs).
     """
     g = list(groups)
     firsts = pairs.groupBy(*g).agg(
@@ -61,7 +62,12 @@ def weighted_pearson(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
         F.min("y_min").alias("_ymin"),
         F.max("y_max").alias("_ymax"),
     )
-    joined = pairs.join(F.broadcast(firsts), g) if not g else pairs.join(firsts, g)
+    if g:
+        joined = pairs.join(firsts, g)
+    else:
+        # One group: its first-pass figures are one row, read by every pair as a scalar.
+        first_row = firsts.select(F.struct(*firsts.columns)).scalar()
+        joined = pairs.select("*", *[first_row[c].alias(c) for c in firsts.columns])
     dx = F.col("x") - F.col("_xbar")
     dy = F.col("y_mean") - F.col("_ybar")
     seconds = joined.groupBy(*g).agg(

@@ -81,10 +81,8 @@ def price_rating_pairs(reviews: DataFrame, products: DataFrame, extra: list[str]
 
 
 def price_rating_correlation_value(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    pairs = price_rating_pairs(reviews, products).withColumn("_all", F.lit(0))
-    r = weighted_pearson(pairs, ["_all"])
-    base = reviews.sparkSession.range(1).select(F.lit(0).alias("_all"))
-    return base.join(r, "_all", "left").select(
+    r = weighted_pearson(price_rating_pairs(reviews, products), [])
+    return r.select(
         round_half_even(F.col("correlation")).alias("correlation"),
         F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
     )

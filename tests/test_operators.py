@@ -97,8 +97,7 @@ def test_weighted_pearson_matches_numpy(spark):
         F.col("rating_min").alias("y_min"),
         F.col("rating_max").alias("y_max"),
     )
-    pairs = p.join(per, "asin").withColumn("_all", F.lit(0))
-    got = weighted_pearson(pairs, ["_all"]).first()
+    got = weighted_pearson(p.join(per, "asin"), []).first()
     xs = [x for a, x in products for b, y in reviews if a == b]
     ys = [y for a, x in products for b, y in reviews if a == b]
     assert got["n_pairs"] == len(xs)
