@@ -103,3 +103,38 @@ def test_imputation(spark, folder):
     summary = catalogue.imputation_summary(spark, folder).first()
     assert summary["numUnknowns_unknownImputedTitle"] == 2
     assert summary["mean_meanImputedPrice"] == pytest.approx(20.0)
+
+
+def _json_docs(path):
+    import json
+
+    docs = []
+    for name in sorted(os.listdir(path)):
+        if name.endswith(".json"):
+            with open(os.path.join(path, name)) as fh:
+                docs += [json.loads(line) for line in fh if line.strip()]
+    return docs
+
+
+def test_data_quality_report_json(spark, folder):
+    from shelfscope.sources.sinks import output_path
+
+    row = quality.data_quality_report(spark, folder).first()
+    assert (row["has_dangling_reviews"], row["has_dangling_related"]) == (1, 1)
+    assert row["price_stats"]["median"] == 15.0
+    (doc,) = _json_docs(output_path(spark, "data_quality_report", folder) + "/json")
+    assert sorted(doc) == [f"q{i}" for i in range(1, 8)]
+    assert doc["q3"] == -0.76 and doc["q6"] == 1 and doc["q7"] == 1
+    assert doc["q5"] == {"Office": 2, "Kid's": 1}
+    assert doc["q2"]["title"] == 40.0
+
+
+def test_reviewer_summary_json(spark, folder):
+    from shelfscope.sources.sinks import output_path
+
+    table = {r["statistic"]: r for r in reviewers.reviewer_summary(spark, folder).collect()}
+    assert table["count"]["number_products_rated"] == 3.0
+    assert table["50%"]["reviewing_since"] == 2012.0
+    (doc,) = _json_docs(output_path(spark, "reviewer_summary", folder) + "/json")
+    assert doc["total_votes"]["max"] == 15.0 and doc["avg_ratings"]["min"] == 2.0
+    assert set(doc["helpful_votes"]) == {"count", "mean", "std", "min", "25%", "50%", "75%", "max"}
