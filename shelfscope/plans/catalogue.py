@@ -223,9 +223,10 @@ def dangling_related_edges(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def has_dangling_related(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether any listed id under any relation names no catalogue product."""
-    products = tables.products(spark, folder)
+def dangling_related_count(products: DataFrame) -> DataFrame:
+    """``has_dangling``, ``dangling_edges`` and ``undecodable_rows`` for the related listings of
+    ``products``. Listings are counted per listed id first (map-side combined), so a popular
+    id is one row per task before the anti-join with the catalogue keys."""
     per_dst = related_edges(products).groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
     dangling = per_dst.join(distinct_keys(products, "asin", "dst"), "dst", "left_anti").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("dangling_edges")
@@ -242,6 +243,11 @@ def has_dangling_related(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def has_dangling_related(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether any listed id under any relation names no catalogue product."""
+    return dangling_related_count(tables.products(spark, folder))
+
+
 # ---------------------------------------------------------------- decoding
 
 

@@ -15,8 +15,8 @@ from shelfscope.operators.summaries import rating_partials, weighted_pearson
 from shelfscope.plans.catalogue import (
     HAS_DANGLING_RELATED_SQL,
     HAS_DANGLING_REVIEWS_SQL,
+    dangling_related_count,
     dangling_review_count,
-    has_dangling_related,
 )
 from shelfscope.sources import tables
 from shelfscope.sources.sinks import output_path, write_json
@@ -136,6 +136,9 @@ def top_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-answer data-quality job as one row, also written as JSON with keys q1 to q7.
 
+    Both tables are read once, with their declared schemas, and every answer derives from those
+    two reads; the report row is computed by one action.
+
     Each answer is a small aggregate; the report row reads each as a scalar subquery.
     """
     reviews = tables.reviews(spark, folder)
@@ -157,7 +160,9 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
     q5 = as_map(top_category_counts_of(products), "category", "count", "top_category_counts")
     q6 = dangling_review_count(reviews, products).select(F.col("has_dangling").alias("has_dangling_reviews"))
-    q7 = has_dangling_related(spark, folder).select(F.col("has_dangling").alias("has_dangling_related"))
+    q7 = dangling_related_count(products).select(
+        F.col("has_dangling").alias("has_dangling_related")
+    )
     answers = [q1, q2, q3, q4, q5, q6, q7]
     report = spark.range(1).select(*[q.scalar().alias(q.columns[0]) for q in answers])
     flags_ok = F.col("has_dangling_reviews").isin(0, 1) & F.col("has_dangling_related").isin(0, 1)
