@@ -31,7 +31,7 @@ from shelfscope.operators.joins import distinct_keys, key_counts, skew_join
 from shelfscope.operators.quantiles import approx_quantiles
 from shelfscope.operators.summaries import moment_columns, moments_summary, rating_partials
 from shelfscope.sources import tables
-from shelfscope.sources.sinks import output_path, save_task, write_table
+from shelfscope.sources.sinks import output_path, save_task, write_json, write_table
 
 
 # ---------------------------------------------------------------- product ratings
@@ -252,10 +252,17 @@ def has_dangling_related(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def products_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed products table with decoded nested columns and the list of undecodable fields."""
+    """Typed products table with decoded nested columns and the list of undecodable fields,
+    written with a report of undecodable values per nested column."""
     out = output_path(spark, "products_decode", folder)
     products = tables.products(spark, folder)
-    return write_table(decode_products(products), f"{out}/table")
+    typed = write_table(decode_products(products), f"{out}/table")
+    # Per nested column: how many rows could not be decoded, counted from the written table.
+    report = typed.select(F.explode("bad_fields").alias("column_name")).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("undecodable_values")
+    )
+    write_json(report, f"{out}/undecodable")
+    return typed
 
 
 def nested_decode_failures(spark: SparkSession, folder: str) -> DataFrame:
