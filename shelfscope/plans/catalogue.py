@@ -378,7 +378,9 @@ def has_dangling_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
 DANGLING_REVIEW_ROWS_SQL = """
-SELECT r.* FROM reviews r
+SELECT r.reviewerID, r.asin, r.reviewerName, r.helpful, r.reviewText, r.overall, r.summary,
+  r.unixReviewTime, r.reviewTime, timezone('UTC', r.ingested_at) AS ingested_at
+FROM reviews r
 WHERE r.asin IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.asin = r.asin)
 """
 

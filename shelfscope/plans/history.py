@@ -66,13 +66,19 @@ def product_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(one_per_key(tables.products(spark, folder), "asin"), f"{out}/table")
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
-DUPLICATE_REVIEW_ROWS_SQL = """
-SELECT *, count(*) AS copies FROM reviews GROUP BY ALL HAVING count(*) >= 2
+# Reference SQL (DuckDB) stating what the jobs above return, used by the tests. Timestamps are
+# given as UTC without a zone, as Spark returns them.
+REVIEW_COLUMNS_SQL = (
+    "reviewerID, asin, reviewerName, helpful, reviewText, overall, summary, unixReviewTime, "
+    "reviewTime, timezone('UTC', ingested_at) AS ingested_at"
+)
+
+DUPLICATE_REVIEW_ROWS_SQL = f"""
+SELECT {REVIEW_COLUMNS_SQL}, count(*) AS copies FROM reviews GROUP BY ALL HAVING count(*) >= 2
 """
 
-DISTINCT_REVIEWS_SQL = """
-SELECT DISTINCT * FROM reviews
+DISTINCT_REVIEWS_SQL = f"""
+SELECT DISTINCT {REVIEW_COLUMNS_SQL} FROM reviews
 """
 
 REVIEWS_LOAD_SQL = """
@@ -81,7 +87,7 @@ SELECT reviewerID, asin,
   TRY_CAST(regexp_extract(helpful, '[0-9]+') AS BIGINT) AS helpful_votes,
   TRY_CAST(list_last(regexp_extract_all(helpful, '[0-9]+')) AS BIGINT) AS total_votes,
   TRY_CAST(regexp_extract(reviewTime, '[0-9]{4}') AS INTEGER) AS review_year,
-  to_timestamp(unixReviewTime) AS review_time,
-  ingested_at
+  timezone('UTC', to_timestamp(unixReviewTime)) AS review_time,
+  timezone('UTC', ingested_at) AS ingested_at
 FROM reviews WHERE reviewerID IS NOT NULL AND asin IS NOT NULL
 """
