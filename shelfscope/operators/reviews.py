@@ -88,6 +88,18 @@ def reviewer_partials(reviews: DataFrame) -> DataFrame:
     )
 
 
+def merge_reviewer_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial profiles into one partial row per reviewer (same columns)."""
+    return partials.groupBy("reviewerID").agg(
+        F.sum("products").cast("long").alias("products"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.sum("rated").cast("long").alias("rated"),
+        F.min("reviewing_since").cast("int").alias("reviewing_since"),
+        F.sum("helpful_votes").cast("long").alias("helpful_votes"),
+        F.sum("total_votes").cast("long").alias("total_votes"),
+    )
+
+
 def reviewer_profiles_from_partials(partials: DataFrame) -> DataFrame:
     """Merge partial profiles into one profile per reviewer."""
     return partials.groupBy("reviewerID").agg(

@@ -10,7 +10,8 @@ gives exactly-once results whatever the batch sizes.
 Aggregating jobs store mergeable partial aggregates per batch (counts, sums, minima) rather than
 holding running totals in the streaming state store: the table is the state, it never has to
 fit in executor memory, and rows that arrive years late still land in their group. Reading a
-job's result merges the partials with one grouped aggregate.
+job's result merges the partials with one grouped aggregate; every so many batches the
+committed partials are folded into a snapshot, so a read covers a snapshot and a few batches.
 """
 
 from __future__ import annotations
@@ -23,12 +24,17 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import clean_double, utc_date_of_micros, utc_date_of_seconds
 from shelfscope.operators.joins import distinct_keys
-from shelfscope.operators.reviews import reviewer_profiles_from_partials, reviewer_partials
+from shelfscope.operators.reviews import (
+    merge_reviewer_partials,
+    reviewer_partials,
+    reviewer_profiles_from_partials,
+)
 from shelfscope.plans.catalogue import dangling_reviews
 from shelfscope.sources.tables import REVIEWS_SCHEMA
 
 REVIEW_COLUMNS = [f.name for f in REVIEWS_SCHEMA.fields]
 BatchWriter = Callable[[DataFrame, int], None]
+Combine = Callable[[DataFrame], DataFrame]
 
 
 # ---------------------------------------------------------------- running a stream
@@ -88,6 +94,82 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+# ---------------------------------------------------------------- compacted partials
+
+
+def _numbered_children(spark: SparkSession, path: str, prefix: str, committed_only: bool) -> list[int]:
+    """Numbers ``n`` of the children ``<prefix>n`` of ``path`` (only those whose write committed,
+    when asked)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith(prefix) or not name[len(prefix):].isdigit():
+            continue
+        if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def _partials(spark: SparkSession, table: str, schema: str, upto: int | None = None) -> DataFrame:
+    """The newest committed snapshot with the batch folders after it (up to batch ``upto``
+    when given). ``schema`` is the partial schema without ``batch_id``."""
+    snapshots = _numbered_children(spark, f"{table}_compact", "upto=", committed_only=True)
+    start = snapshots[-1] if snapshots else -1
+    parts = read_batches(spark, table, schema + ", batch_id int").where(
+        F.col("batch_id") > start
+    )
+    if upto is not None:
+        parts = parts.where(F.col("batch_id") <= upto)
+    parts = parts.drop("batch_id")
+    if start < 0:
+        return parts
+    return spark.read.parquet(f"{table}_compact/upto={start}").unionByName(parts)
+
+
+def read_partials(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Every partial aggregate of a stream: the newest committed compacted snapshot (covering
+    batches up to ``n``) together with the batch folders after ``n``."""
+    return _partials(spark, table, schema)
+
+
+def compact_partials(
+    spark: SparkSession,
+    table: str,
+    checkpoint: str,
+    schema: str,
+    combine: Combine,
+    every: int = 32,
+) -> None:
+    """Merge the partials of every committed batch into a snapshot once ``every`` batches have
+    accumulated since the last one, so reading costs a snapshot plus a few batches.
+
+    Spark never replays a committed batch, so folding committed batches into a snapshot keeps
+    results exactly-once. Batch folders are left in place; readers skip those the newest
+    snapshot covers. Writing the same snapshot again replaces it.
+    """
+    commits = _numbered_children(spark, f"{checkpoint}/commits", "", committed_only=False)
+    if not commits:
+        return
+    committed = commits[-1]
+    snapshots = _numbered_children(spark, f"{table}_compact", "upto=", committed_only=True)
+    start = snapshots[-1] if snapshots else -1
+    pending = [
+        b
+        for b in _numbered_children(spark, table, "batch_id=", committed_only=False)
+        if start < b <= committed
+    ]
+    if len(pending) < every:
+        return
+    merged = combine(_partials(spark, table, schema, upto=committed))
+    merged.write.mode("overwrite").parquet(f"{table}_compact/upto={committed}")
+
+
 # ---------------------------------------------------------------- ingest without repeats
 
 
@@ -148,7 +230,7 @@ def ingest_reviews(
 
 _PARTIAL_PROFILE_SCHEMA = (
     "reviewerID string, products bigint, rating_sum double, rated bigint, "
-    "reviewing_since int, helpful_votes bigint, total_votes bigint, batch_id int"
+    "reviewing_since int, helpful_votes bigint, total_votes bigint"
 )
 
 
@@ -159,6 +241,7 @@ def stream_reviewer_profiles(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
+    compact_every: int = 32,
 ) -> DataFrame:
     """Per-reviewer partial profiles for each batch, merged into the current profiles; equal to
     the batch profiles of every row read so far."""
@@ -167,13 +250,23 @@ def stream_reviewer_profiles(
         _write_batch_folder(table)(reviewer_partials(batch), batch_id)
 
     run_available(review_stream(spark, source, max_files_per_trigger, file_pattern), write, checkpoint)
-    return reviewer_profiles_from_partials(read_batches(spark, table, _PARTIAL_PROFILE_SCHEMA))
+    compact_partials(spark, table, checkpoint, _PARTIAL_PROFILE_SCHEMA, merge_reviewer_partials, compact_every)
+    return reviewer_profiles_from_partials(read_partials(spark, table, _PARTIAL_PROFILE_SCHEMA))
 
 
 # ---------------------------------------------------------------- daily product ratings
 
 
-_DAILY_SCHEMA = "asin string, day date, reviews bigint, rated bigint, rating_sum double, batch_id int"
+_DAILY_SCHEMA = "asin string, day date, reviews bigint, rated bigint, rating_sum double"
+
+
+def merge_daily_partials(parts: DataFrame) -> DataFrame:
+    """Combine daily partials into one partial row per (asin, day)."""
+    return parts.groupBy("asin", "day").agg(
+        F.sum("reviews").cast("long").alias("reviews"),
+        F.sum("rated").cast("long").alias("rated"),
+        F.sum("rating_sum").alias("rating_sum"),
+    )
 
 
 def daily_partials(reviews: DataFrame) -> DataFrame:
@@ -201,6 +294,7 @@ def stream_daily_product_ratings(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
+    compact_every: int = 32,
 ) -> DataFrame:
     """Per product and review day: reviews, rated reviews and mean rating, with late rows
     counted toward their own day however late they arrive."""
@@ -209,11 +303,10 @@ def stream_daily_product_ratings(
         _write_batch_folder(table)(daily_partials(batch), batch_id)
 
     run_available(review_stream(spark, source, max_files_per_trigger, file_pattern), write, checkpoint)
-    parts = read_batches(spark, table, _DAILY_SCHEMA)
-    return parts.groupBy("asin", "day").agg(
-        F.sum("reviews").cast("long").alias("reviews"),
-        F.sum("rated").cast("long").alias("rated"),
-        (F.sum("rating_sum") / F.sum("rated")).alias("mean_rating"),
+    compact_partials(spark, table, checkpoint, _DAILY_SCHEMA, merge_daily_partials, compact_every)
+    merged = merge_daily_partials(read_partials(spark, table, _DAILY_SCHEMA))
+    return merged.select(
+        "asin", "day", "reviews", "rated", (F.col("rating_sum") / F.col("rated")).alias("mean_rating")
     )
 
 

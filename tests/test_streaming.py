@@ -49,8 +49,13 @@ def test_streams_resume_and_equal_batch(spark, data_dir, scratch):
     for upto in (2, 4):  # a stop after two files, then a restart that finds two more
         _stage(spark, files, source, upto)
         ingested = ingest_reviews(spark, source, f"{scratch}/ingest", f"{scratch}/ck1", 1)
-        profiles = stream_reviewer_profiles(spark, source, f"{scratch}/prof", f"{scratch}/ck2", 1)
-        daily = stream_daily_product_ratings(spark, source, f"{scratch}/daily", f"{scratch}/ck3", 1)
+        # Compacting every two batches folds committed partials into snapshots in both runs.
+        profiles = stream_reviewer_profiles(
+            spark, source, f"{scratch}/prof", f"{scratch}/ck2", 1, compact_every=2
+        )
+        daily = stream_daily_product_ratings(
+            spark, source, f"{scratch}/daily", f"{scratch}/ck3", 1, compact_every=2
+        )
         flagged = stream_dangling_reviews(
             spark, source, tables.products(spark, os.path.join(data_dir, "sf0.001")),
             f"{scratch}/dangling", f"{scratch}/ck4", 1,
@@ -63,6 +68,12 @@ def test_streams_resume_and_equal_batch(spark, data_dir, scratch):
         assert daily.agg(F.sum("reviews")).first()[0] == delivered.where(
             F.col("asin").isNotNull() & F.col("unixReviewTime").isNotNull()
         ).count()
+    snapshots = sorted(os.listdir(f"{scratch}/prof_compact"))
+    assert snapshots[-1] == "upto=3"
+    same_daily = stream_daily_product_ratings(
+        spark, source, f"{scratch}/daily", f"{scratch}/ck3", 1, compact_every=2
+    )
+    _same(same_daily, daily)
     # Running again with nothing new changes nothing.
     again = ingest_reviews(spark, source, f"{scratch}/ingest", f"{scratch}/ck1", 1)
     _same(again, delivered.distinct())
