@@ -147,3 +147,22 @@ def test_category_index_and_encoding_means(spark, data_dir):
     summary = features.category_encoding_summary(spark, folder).first()
     assert summary["meanVector_categoryOneHot"] == pytest.approx([r["share"] for r in index])
     assert len(summary["meanVector_categoryPCA"]) == 15
+
+
+def test_synonym_laws(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    vocab = {r["word"] for r in features.title_vocabulary(spark, folder).collect()}
+    size = len(vocab)
+    query = sorted(vocab)[:2] + ["not-a-known-word"]
+    rows = {r["query_word"]: r for r in features.title_synonyms(spark, folder, query).collect()}
+    assert set(rows) == set(query)
+    for word, r in rows.items():
+        assert r["size_vocabulary"] == size
+        sims = [s["similarity"] for s in r["synonyms"]]
+        if word in vocab:
+            assert len(sims) == min(10, size - 1)
+            assert all(-1.0 - 1e-9 <= x <= 1.0 + 1e-9 for x in sims)
+            assert sims == sorted(sims, reverse=True)
+            assert {s["word"] for s in r["synonyms"]} <= vocab - {word}
+        else:
+            assert sims == []
