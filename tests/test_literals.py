@@ -94,3 +94,33 @@ def test_related_lists(spark):
 )
 def test_top_category(spark, text, expected):
     assert _one(spark, lambda c: top_category(decode_categories(c)), text) == expected
+
+
+def _random_text(rnd):
+    alphabet = ["a", "Z", " ", "'", '"', "\\", "é", "ß", "☕", "😀", "\t", ",", "[", "]", "{", ":"]
+    return "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 8)))
+
+
+def test_round_trip_of_python_literals(spark):
+    """Random values rendered the way Python prints them (``repr``, and ``ascii`` with
+    ``\\xNN``/``\\uNNNN``/``\\UNNNNNNNN`` escapes) decode back to the same values."""
+    import random
+
+    rnd = random.Random(11)
+    cats, rels = [], []
+    for _ in range(150):
+        c = [[_random_text(rnd) for _ in range(rnd.randint(0, 3))] for _ in range(rnd.randint(0, 3))]
+        r = {_random_text(rnd): [_random_text(rnd) for _ in range(rnd.randint(0, 3))]
+             for _ in range(rnd.randint(0, 3))}
+        cats += [(repr(c), c), (ascii(c), c)]
+        rels += [(repr(r), r), (ascii(r), r)]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cats)], "i int, t string")
+    got = {r["i"]: r["v"] for r in df.select("i", decode_categories(F.col("t")).alias("v")).collect()}
+    assert [got[i] for i in range(len(cats))] == [v for _, v in cats]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rels)], "i int, t string")
+    rows = df.select(
+        "i", decode_related(F.col("t")).alias("v"), F.map_keys(decode_related(F.col("t"))).alias("k")
+    ).collect()
+    got = {r["i"]: (r["v"], r["k"]) for r in rows}
+    for i, (_, want) in enumerate(rels):
+        assert got[i][0] == want and got[i][1] == list(want)
