@@ -166,3 +166,22 @@ def test_synonym_laws(spark, data_dir):
             assert {s["word"] for s in r["synonyms"]} <= vocab - {word}
         else:
             assert sims == []
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from shelfscope.operators.catalogue import neighbour_mean_prices
+    from shelfscope.operators.quantiles import exact_quantiles
+    from shelfscope.operators.reviews import reviewer_profiles
+
+    reviews = tables.reviews(spark, odd)
+    products = tables.products(spark, odd)
+
+    def same(a, b):
+        rows = lambda df: sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r)
+                                  for r in df.collect()), key=repr)
+        assert rows(a) == rows(b)
+
+    same(reviewer_profiles(reviews), reviewer_profiles(reviews.repartition(13)))
+    same(exact_quantiles(products, [], "price", [0.1, 0.5, 0.9]),
+         exact_quantiles(products.repartition(5, "asin"), [], "price", [0.1, 0.5, 0.9]))
+    same(neighbour_mean_prices(products), neighbour_mean_prices(products.repartition(7)))
