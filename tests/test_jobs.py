@@ -185,3 +185,24 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     same(exact_quantiles(products, [], "price", [0.1, 0.5, 0.9]),
          exact_quantiles(products.repartition(5, "asin"), [], "price", [0.1, 0.5, 0.9]))
     same(neighbour_mean_prices(products), neighbour_mean_prices(products.repartition(7)))
+
+
+def test_category_pca_matches_numpy(spark):
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+
+    # Made-up categories with distinct shares, so every principal component is unique up to sign.
+    counts = list(range(1, 19))
+    rows = [(f"p{c}-{i}", f"cat{c:02d}") for c in counts for i in range(c)]
+    df = spark.createDataFrame(rows, "asin string, category string")
+    encoded = features.encode_categories(df)
+    got = encoded.select(vector_to_array("categoryPCA").alias("v")).collect()
+    mean = np.mean([r["v"] for r in got], axis=0)
+
+    n = sum(counts)
+    order = sorted(range(len(counts)), key=lambda i: (-counts[i], f"cat{counts[i]:02d}"))
+    share = np.array([counts[i] / n for i in order])
+    onehot_cov = (np.diag(share) - np.outer(share, share)) * n / (n - 1)
+    values, vectors = np.linalg.eigh(onehot_cov)
+    top = vectors[:, np.argsort(values)[::-1][:15]]
+    assert np.allclose(np.abs(mean), np.abs(top.T @ share), atol=1e-9)
