@@ -88,10 +88,19 @@ def merge_latest(
 
     A merge writes only its own rows, under ``batch=<batch>``; the table's current rows are the
     latest per key over all batches, picked when the table is read. So a merge costs the size
-    of its input, not of the table; merging the same batch again replaces it and changes
-    nothing; and because the latest row per key does not depend on grouping, the result is the
-    same however the rows were split into batches and in whatever order they were merged.
-    Returns the current rows.
+    of its input, not of the table; a batch that is already committed is not written again, so
+    merging it again changes nothing and never disturbs readers of the table; and because the
+    latest row per key does not depend on grouping, the result is the same however the rows
+    were split into batches and in whatever order they were merged. Returns the current rows.
     """
-    updates.write.mode("overwrite").parquet(f"{table}/batch={batch}")
+    target = f"{table}/batch={batch}"
+    if not _committed(spark, target):
+        updates.write.mode("overwrite").parquet(target)
     return current_rows(spark, table, keys, order)
+
+
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

@@ -51,7 +51,7 @@ def latest_review_per_pair(spark: SparkSession, folder: str) -> DataFrame:
 def reviews_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the reviews into a table keyed by (reviewerID, asin), newer versions replacing
     older ones; rows lacking a key go to a quarantine table. The merge is named after the
-    input, so rerunning it changes nothing."""
+    input path, so rerunning it changes nothing (new data belongs under a new input path)."""
     out = output_path(spark, "reviews_upsert", folder)
     reviews = tables.reviews(spark, folder)
     write_table(unusable(reviews), f"{out}/quarantine")

@@ -206,3 +206,13 @@ def test_category_pca_matches_numpy(spark):
     values, vectors = np.linalg.eigh(onehot_cov)
     top = vectors[:, np.argsort(values)[::-1][:15]]
     assert np.allclose(np.abs(mean), np.abs(top.T @ share), atol=1e-9)
+
+
+def test_upsert_equals_latest_per_pair(spark, odd):
+    from shelfscope.plans import history
+
+    merged = history.reviews_upsert(spark, odd)
+    latest = history.latest_review_per_pair(spark, odd)
+    assert merged.exceptAll(latest).count() == 0 and latest.exceptAll(merged).count() == 0
+    again = history.reviews_upsert(spark, odd)
+    assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
