@@ -5,14 +5,19 @@ Each job takes ``(spark, folder)`` and reads whole tables ``<folder>/<name>.parq
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.exact_dedup import exact_duplicates
+from shelfscope.llm.language import predict_languages, train_language_model
+from shelfscope.llm.line_dedup import delete_repeated_passages
 from shelfscope.llm.mixing import mix_by_rank
+from shelfscope.llm.near_dedup import near_duplicates
 from shelfscope.llm.packing import pack
+from shelfscope.llm.quality import score_quality, train_quality_model
 from shelfscope.llm.shards import byte_shards
 from shelfscope.llm.url_filter import Rule, judge_urls
+from shelfscope.llm.vector_search import nearest, quantized
 from shelfscope.sources.tables import table_path
 
 URL_RULES = [
@@ -33,6 +38,43 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def passage_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages that an earlier document has."""
+    cut = delete_repeated_passages(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "text", "removed_words")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the class of near copies that it belongs to."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those with a known one."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", _in_fold(3, 1).alias("held_out"))
+    model = train_language_model(docs.where("not held_out"))
+    return predict_languages(docs, model).drop("text", "lang")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", _in_fold(4, 2).alias("held_out"))
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = train_quality_model(docs, labels.where(~_in_fold(4, 2)))
+    scored = score_quality(docs, model).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors nearest to each vector whose id is a multiple of 100."""
+    vectors = quantized(_table(spark, folder, "embeddings"))
+    return nearest(vectors.where("vec_id % 100 = 0"), vectors)
+
+
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in eight shards of near equal bytes."""
     placed = byte_shards(_table(spark, folder, "documents"), 8)
