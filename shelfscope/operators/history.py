@@ -63,44 +63,35 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
     return latest_per_key(reviews, REVIEW_KEY, REVIEW_ORDER)
 
 
-def current_rows(
-    spark: SparkSession,
-    table: str,
-    keys: Sequence[str] = REVIEW_KEY,
-    order: Sequence[str] = REVIEW_ORDER,
-) -> DataFrame:
-    """The current rows of a merge-on-read keyed table: the latest row per key over every
-    merged batch."""
-    stored = spark.read.parquet(table)
-    return latest_per_key(stored.drop("batch"), keys, order)
-
-
 def merge_latest(
     spark: SparkSession,
     table: str,
     updates: DataFrame,
-    batch: str,
     keys: Sequence[str] = REVIEW_KEY,
     order: Sequence[str] = REVIEW_ORDER,
 ) -> DataFrame:
     """Merge ``updates`` into the keyed table at ``table``: per key, the later row by ``order``
-    wins.
-
-    A merge writes only its own rows, under ``batch=<batch>``; the table's current rows are the
-    latest per key over all batches, picked when the table is read. So a merge costs the size
-    of its input, not of the table; a batch that is already committed is not written again, so
-    merging it again changes nothing and never disturbs readers of the table; and because the
-    latest row per key does not depend on grouping, the result is the same however the rows
-    were split into batches and in whatever order they were merged. Returns the current rows.
-    """
-    target = f"{table}/batch={batch}"
-    if not _committed(spark, target):
-        updates.write.mode("overwrite").parquet(target)
-    return current_rows(spark, table, keys, order)
+    wins. Returns the table, which has one row per key.
 
-
-def _committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    A merge that brings rows the table doesn't have writes them and the table's other rows as its
+    next version; readers of an older version are not disturbed. Other merges write nothing. The
+    latest row per key doesn't depend on grouping, so the table is the same however the rows
+    were split into merges and in whatever order those ran.
+    """
+    latest = latest_per_key(updates, keys, order)
+    number = _last_version(spark, table)
+    if number is not None:
+        stored = spark.read.schema(updates.schema).parquet(f"{table}/version={number}")
+        if latest.subtract(stored).isEmpty():
+            return stored
+        latest = latest_per_key(stored.unionByName(latest), keys, order)
+    target = f"{table}/version={0 if number is None else number + 1}"
+    latest.write.mode("overwrite").parquet(target)
+    return spark.read.schema(updates.schema).parquet(target)
+
+
+def _last_version(spark: SparkSession, table: str) -> int | None:
+    """The newest version of ``table`` whose write finished (its ``_SUCCESS`` marker exists)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found or []), default=None)

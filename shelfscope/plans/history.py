@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +48,12 @@ def latest_review_per_pair(spark: SparkSession, folder: str) -> DataFrame:
 
 def reviews_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the reviews into a table keyed by (reviewerID, asin), newer versions replacing
-    older ones; rows lacking a key go to a quarantine table. The merge is named after the
-    input path, so rerunning it changes nothing (new data belongs under a new input path)."""
+    older ones; rows lacking a key go to a quarantine table. A rerun adds what is new and changes
+    nothing else."""
     out = output_path(spark, "reviews_upsert", folder)
     reviews = tables.reviews(spark, folder)
     write_table(unusable(reviews), f"{out}/quarantine")
-    batch = hashlib.sha1(tables.table_path(folder, "reviews").encode()).hexdigest()[:16]
-    return merge_latest(spark, f"{out}/table", usable(reviews), f"b{batch}")
+    return merge_latest(spark, f"{out}/table", usable(reviews))
 
 
 def product_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,44 +20,46 @@ from shelfscope.streaming.reviews import (
     stream_reviewer_profiles,
 )
 
-REVIEW_FILES = "reviews.parquet"
+#: A stream's source must be a folder or a pattern; this one fits the table as one file and as a
+#: folder of files.
+REVIEW_FILES = "reviews.parque[t]"
 
 
 def _places(spark: SparkSession, job: str, folder: str) -> tuple[str, str, str]:
     out = output_path(spark, job, folder)
-    return folder, f"{out}/table", f"{out}/checkpoint"
+    return f"{folder.rstrip('/')}/{REVIEW_FILES}", f"{out}/table", f"{out}/checkpoint"
 
 
 def review_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream reviews into a review table holding each distinct row once."""
     source, table, checkpoint = _places(spark, "review_stream_ingest", folder)
-    return ingest_reviews(spark, source, table, checkpoint, file_pattern=REVIEW_FILES)
+    return ingest_reviews(spark, source, table, checkpoint)
 
 
 def streaming_reviewer_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Reviewer profiles kept current as reviews stream in."""
     source, table, checkpoint = _places(spark, "streaming_reviewer_profiles", folder)
-    return stream_reviewer_profiles(spark, source, table, checkpoint, file_pattern=REVIEW_FILES)
+    return stream_reviewer_profiles(spark, source, table, checkpoint)
 
 
 def streaming_daily_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Per product and review day, reviews and mean rating over the review stream."""
     source, table, checkpoint = _places(spark, "streaming_daily_product_ratings", folder)
-    return stream_daily_product_ratings(spark, source, table, checkpoint, file_pattern=REVIEW_FILES)
+    return stream_daily_product_ratings(spark, source, table, checkpoint)
 
 
 def streaming_dangling_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine streamed reviews whose product is missing from the catalogue."""
     source, table, checkpoint = _places(spark, "streaming_dangling_reviews", folder)
     return stream_dangling_reviews(
-        spark, source, tables.products(spark, folder), table, checkpoint, file_pattern=REVIEW_FILES
+        spark, source, tables.products(spark, folder), table, checkpoint
     )
 
 
 def watermarked_hourly_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly review counts and mean rating, dropping rows older than a one-day watermark."""
     source, table, checkpoint = _places(spark, "watermarked_hourly_ratings", folder)
-    return stream_hourly_ratings(spark, source, table, checkpoint, file_pattern=REVIEW_FILES)
+    return stream_hourly_ratings(spark, source, table, checkpoint)
 
 
 # Reference SQL (DuckDB) for the daily ratings the stream maintains, used by the tests.

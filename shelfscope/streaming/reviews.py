@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfscope.functions.text import clean_double, utc_date_of_micros, utc_date_of_seconds
 from shelfscope.operators.joins import distinct_keys
@@ -33,6 +34,7 @@ from shelfscope.plans.catalogue import dangling_reviews
 from shelfscope.sources.tables import REVIEWS_SCHEMA
 
 REVIEW_COLUMNS = [f.name for f in REVIEWS_SCHEMA.fields]
+_INGESTED_SCHEMA = StructType([*REVIEWS_SCHEMA.fields, StructField("ingest_month", DateType())])
 BatchWriter = Callable[[DataFrame, int], None]
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -44,13 +46,10 @@ def review_stream(
     spark: SparkSession,
     source: str,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> DataFrame:
-    """A stream of review rows from the Parquet files in the folder ``source`` (only those whose
-    name matches ``file_pattern`` when given), with the declared review schema."""
+    """A stream of review rows from the Parquet files in the folder ``source``, or in what fits it
+    as a pattern, with the declared review schema."""
     reader = spark.readStream.schema(REVIEWS_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -173,6 +172,13 @@ def compact_partials(
 # ---------------------------------------------------------------- ingest without repeats
 
 
+def _ingested(spark: SparkSession, table: str) -> DataFrame:
+    """The review table as far as it is written; a first write that was stopped left no rows."""
+    if not _table_exists(spark, table):
+        return spark.createDataFrame([], _INGESTED_SCHEMA)
+    return spark.read.schema(_INGESTED_SCHEMA).parquet(table)
+
+
 def _ingest_batch(table: str) -> BatchWriter:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -189,7 +195,7 @@ def _ingest_batch(table: str) -> BatchWriter:
                 # A batch spans a few arrival months (a list bounded by the calendar), and only
                 # those partitions of the stored table can hold its repeats.
                 months = [r[0] for r in rows.select("ingest_month").distinct().collect()]
-                stored = spark.read.parquet(table).where(F.col("ingest_month").isin(months))
+                stored = _ingested(spark, table).where(F.col("ingest_month").isin(months))
                 r, s = rows.alias("r"), stored.alias("s")
                 # ingested_at is never NULL, so it and its month are ordinary equi-join keys.
                 same = [F.col("r.ingest_month") == F.col("s.ingest_month")] + [
@@ -211,7 +217,6 @@ def ingest_reviews(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> DataFrame:
     """Append each distinct review row under ``source`` to ``table`` once.
 
@@ -219,10 +224,8 @@ def ingest_reviews(
     repeat arriving in a later batch, or a replayed batch, adds nothing. Edits and late rows are
     different rows and are kept. Returns the table.
     """
-    run_available(review_stream(spark, source, max_files_per_trigger, file_pattern), _ingest_batch(table), checkpoint)
-    if not _table_exists(spark, table):
-        return spark.createDataFrame([], REVIEWS_SCHEMA)
-    return spark.read.parquet(table).select(*REVIEW_COLUMNS)
+    run_available(review_stream(spark, source, max_files_per_trigger), _ingest_batch(table), checkpoint)
+    return _ingested(spark, table).select(*REVIEW_COLUMNS)
 
 
 # ---------------------------------------------------------------- reviewer profiles
@@ -240,7 +243,6 @@ def stream_reviewer_profiles(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
     compact_every: int = 32,
 ) -> DataFrame:
     """Per-reviewer partial profiles for each batch, merged into the current profiles; equal to
@@ -249,7 +251,7 @@ def stream_reviewer_profiles(
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch_folder(table)(reviewer_partials(batch), batch_id)
 
-    run_available(review_stream(spark, source, max_files_per_trigger, file_pattern), write, checkpoint)
+    run_available(review_stream(spark, source, max_files_per_trigger), write, checkpoint)
     compact_partials(spark, table, checkpoint, _PARTIAL_PROFILE_SCHEMA, merge_reviewer_partials, compact_every)
     return reviewer_profiles_from_partials(read_partials(spark, table, _PARTIAL_PROFILE_SCHEMA))
 
@@ -293,7 +295,6 @@ def stream_daily_product_ratings(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
     compact_every: int = 32,
 ) -> DataFrame:
     """Per product and review day: reviews, rated reviews and mean rating, with late rows
@@ -302,7 +303,7 @@ def stream_daily_product_ratings(
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch_folder(table)(daily_partials(batch), batch_id)
 
-    run_available(review_stream(spark, source, max_files_per_trigger, file_pattern), write, checkpoint)
+    run_available(review_stream(spark, source, max_files_per_trigger), write, checkpoint)
     compact_partials(spark, table, checkpoint, _DAILY_SCHEMA, merge_daily_partials, compact_every)
     merged = merge_daily_partials(read_partials(spark, table, _DAILY_SCHEMA))
     return merged.select(
@@ -320,7 +321,6 @@ def stream_dangling_reviews(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> DataFrame:
     """Quarantine, batch by batch, every review row whose asin is NULL or names no product in
     the fixed catalogue ``products``. Returns the quarantine table."""
@@ -329,7 +329,7 @@ def stream_dangling_reviews(
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch_folder(table)(dangling_reviews(batch, keys), batch_id)
 
-    run_available(review_stream(spark, source, max_files_per_trigger, file_pattern), write, checkpoint)
+    run_available(review_stream(spark, source, max_files_per_trigger), write, checkpoint)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REVIEWS_SCHEMA.fields)
     return read_batches(spark, table, schema + ", batch_id int").select(*REVIEW_COLUMNS)
 
@@ -350,13 +350,12 @@ def stream_hourly_ratings(
     checkpoint: str,
     watermark: str = "1 day",
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> DataFrame:
     """Hourly review counts and mean rating by review time. Rows whose review time is older
     than the watermark (the latest review time seen by the end of the previous micro-batch,
     less ``watermark``) are dropped, and the state of closed hours is released. Each batch writes the hours it changed; the latest
     version of each hour is the result."""
-    stream = review_stream(spark, source, max_files_per_trigger, file_pattern)
+    stream = review_stream(spark, source, max_files_per_trigger)
     timed = stream.where(F.col("unixReviewTime").isNotNull()).select(
         F.timestamp_seconds(F.col("unixReviewTime")).alias("event_time"),
         clean_double(F.col("overall")).alias("overall"),
