@@ -37,9 +37,10 @@ def unix_seconds_to_timestamp(seconds: Column) -> Column:
 def tokenize(text: Column) -> Column:
     """Lower-case and split at every run of ASCII white space.
 
-    A leading or trailing space yields an empty token, which is kept, as a plain split does.
+    Each character is mapped to one character, whatever stands around it; two capitals need that
+    said. A leading or trailing space yields an empty token, which is kept, as a plain split does.
     """
-    return F.split(F.lower(text), r"[ \t\n\x0B\f\r]+")
+    return F.split(F.lower(F.translate(text, "Σİ", "σi")), r"[ \t\n\x0B\f\r]+")
 
 
 def round_half_even(value: Column, digits: int = 2) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 _SALT = "_salt"
 _SALTS = "_salts"
+_NULL_SALTS = 10_000
 
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
@@ -53,7 +54,13 @@ def skew_join(
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     salted_large = (
         large.join(hot, key, "left")
-        .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_SALTS))))
+        .withColumn(
+            _SALT,
+            # Rows without a key match nothing wherever they are, so they are spread out.
+            F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(_NULL_SALTS)))
+            .when(F.col(_SALTS).isNull(), F.lit(0))
+            .otherwise(F.pmod(row_hash, F.col(_SALTS))),
+        )
         .drop(_SALTS)
     )
     copied_small = (

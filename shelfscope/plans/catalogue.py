@@ -258,9 +258,9 @@ def products_decode(spark: SparkSession, folder: str) -> DataFrame:
     products = tables.products(spark, folder)
     typed = write_table(decode_products(products), f"{out}/table")
     # Per nested column: how many rows could not be decoded, counted from the written table.
-    report = typed.select(F.explode("bad_fields").alias("column_name")).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("undecodable_values")
-    )
+    nested = ["categories", "salesRank", "related"]
+    counts = typed.agg(*[F.count_if(F.array_contains("bad_fields", c)).alias(c) for c in nested])
+    report = counts.unpivot([], nested, "column_name", "undecodable_values")
     write_json(report, f"{out}/undecodable")
     return typed
 

@@ -3,7 +3,7 @@ price-rating correlation, top categories and dangling references, and the combin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.literals import DECODED_PRODUCTS_SQL
@@ -133,13 +133,17 @@ def top_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     return top_category_counts_of(tables.products(spark, folder))
 
 
+def checked_flag(name: str) -> Column:
+    """The flag ``name``, or an error if it is neither 0 nor 1."""
+    wrong = F.raise_error(F.concat(F.lit(f"{name} is neither 0 nor 1: "), F.col(name).cast("string"))).cast("int")
+    return F.when(F.col(name).isin(0, 1), F.col(name)).otherwise(wrong)
+
+
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-answer data-quality job as one row, also written as JSON with keys q1 to q7.
 
-    Both tables are read once, with their declared schemas, and every answer derives from those
-    two reads; the report row is computed by one action.
-
-    Each answer is a small aggregate; the report row reads each as a scalar subquery.
+    Each answer is a small aggregate over the columns it needs; the report row reads each as a
+    scalar subquery and is computed by one action. A flag other than 0 and 1 fails the job.
     """
     reviews = tables.reviews(spark, folder)
     products = tables.products(spark, folder)
@@ -165,10 +169,7 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
     answers = [q1, q2, q3, q4, q5, q6, q7]
     report = spark.range(1).select(*[q.scalar().alias(q.columns[0]) for q in answers])
-    flags_ok = F.col("has_dangling_reviews").isin(0, 1) & F.col("has_dangling_related").isin(0, 1)
-    report = report.withColumn(
-        "_checked", F.when(flags_ok, F.lit(True)).otherwise(F.raise_error(F.lit("flag outside 0/1")))
-    ).drop("_checked")
+    report = report.withColumns({c: checked_flag(c) for c in ("has_dangling_reviews", "has_dangling_related")})
     out = output_path(spark, "data_quality_report", folder)
     report.write.mode("overwrite").parquet(f"{out}/table")
     written = spark.read.parquet(f"{out}/table")

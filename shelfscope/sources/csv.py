@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from shelfscope.functions.missing import MISSING_TOKENS
 
@@ -23,7 +23,8 @@ def read_csv(
 ) -> DataFrame:
     """Partitioned CSV scan with a header row.
 
-    With ``schema``, columns are read as text in header order, pandas' missing words become NULL
+    With ``schema``, its columns are found by their names in the header, whatever their order and
+    whatever else there is; one that the header lacks is NULL. pandas' missing words become NULL
     and each column is converted to its declared type (unconvertible cells become NULL). Without
     it, types are inferred. ``multi_line`` allows line breaks in quoted cells but stops Spark
     from splitting a file across tasks, so it is off by default.
@@ -33,8 +34,8 @@ def read_csv(
     )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    raw = reader.schema(text_schema).csv(path)
+    raw = reader.csv(path)
+    raw = raw.withColumns({f.name: F.lit(None).cast("string") for f in schema.fields if f.name not in raw.columns})
     columns = []
     for f in schema.fields:
         cell = F.when(~F.col(f.name).isin(*MISSING_TOKENS), F.col(f.name))

@@ -163,7 +163,7 @@ def test_merge_latest_is_split_and_order_free(spark, scratch):
     first, second = df.where(F.col("i") >= 5), df.where(F.col("i") < 5)
     for order, table in [((first, second), f"{scratch}/t1"), ((second, first), f"{scratch}/t2")]:
         for n, part in enumerate(order):
-            got = merge_latest(spark, table, part, f"b{n}", ["reviewerID", "asin"], ["t", "i"])
+            got = merge_latest(spark, table, part, ["reviewerID", "asin"], ["t", "i"])
         assert sorted(map(tuple, got.collect()), key=repr) == want
-    again = merge_latest(spark, f"{scratch}/t1", second, "b1", ["reviewerID", "asin"], ["t", "i"])
+    again = merge_latest(spark, f"{scratch}/t1", second, ["reviewerID", "asin"], ["t", "i"])
     assert sorted(map(tuple, again.collect()), key=repr) == want
