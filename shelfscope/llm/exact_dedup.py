@@ -29,6 +29,10 @@ STATE_SETTINGS = {
 }
 
 
+#: Rows with digests and places that may be sent to every executor.
+PLACED_ROWS = 200_000
+
+
 def normal_text(text: Column) -> Column:
     """The text with every run of ASCII white space as one space; NULL counts as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
@@ -110,9 +114,9 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
     # Most documents have no copy and meet no other row: their class is the row itself.
     hits = stored(
-        seen.join(small(repeated), "digest").select("file", "row", "digest", "doc_id"), f"{folder}/hits"
+        seen.join(small(repeated, PLACED_ROWS), "digest").select("file", "row", "digest", "doc_id"), f"{folder}/hits"
     )
-    texts = content.select("file", "row", "text").join(small(hits), ["file", "row"])
+    texts = content.select("file", "row", "text").join(small(hits, PLACED_ROWS), ["file", "row"])
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file", "row"))
     variants = texts.groupBy("digest", "text").agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
     unlike = stored(
@@ -120,9 +124,9 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
         f"{folder}/unlike",
     ).select("digest")
     if unlike.isEmpty():
-        known = seen.join(small(repeated), "digest", "left")
+        known = seen.join(small(repeated, PLACED_ROWS), "digest", "left")
     else:
-        alike = seen.join(small(unlike), "digest", "left_anti").join(small(repeated), "digest", "left")
+        alike = seen.join(small(unlike), "digest", "left_anti").join(small(repeated, PLACED_ROWS), "digest", "left")
         apart = texts.join(small(unlike), "digest", "left_semi").join(variants, ["digest", "text"])
         known = alike.unionByName(apart.select(*alike.columns))
     own = F.col("first").isNull()
