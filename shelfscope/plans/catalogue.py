@@ -167,6 +167,28 @@ def related_relation_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def related_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """For every relation name: the products rows that can be compared with their listed
+    neighbours, and the mean of their price less the neighbours' mean price."""
+    return price_gaps(tables.products(spark, folder))
+
+
+def price_gaps(products: DataFrame) -> DataFrame:
+    """Per relation name in ``related``: ``compared`` products rows and their ``mean_gap``."""
+    relations = products.select(
+        F.explode_outer(F.map_keys(decode_related(F.col("related")))).alias("relation")
+    ).where(F.col("relation").isNotNull()).distinct()
+    means = neighbour_mean_prices(products).withColumnRenamed("src", "asin")
+    priced = products.select("asin", clean_double(F.col("price")).alias("price"))
+    gaps = priced.join(means, "asin").groupBy("relation").agg(
+        F.count(F.col("price") - F.col("meanPrice")).alias("compared"),
+        F.avg(F.col("price") - F.col("meanPrice")).alias("mean_gap"),
+    )
+    return relations.join(gaps, "relation", "left").select(
+        "relation", F.coalesce("compared", F.lit(0)).cast("long").alias("compared"), "mean_gap"
+    )
+
+
 # ---------------------------------------------------------------- related edges
 
 

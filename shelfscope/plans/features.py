@@ -108,12 +108,15 @@ def vocabulary_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def synonyms_of(
-    products: DataFrame, query_words: DataFrame, k: int = NEIGHBOURS
+    products: DataFrame, query_words: DataFrame | None = None, k: int = NEIGHBOURS
 ) -> DataFrame:
     """``(query_word, count_total, size_vocabulary, synonyms)`` for each row of ``query_words``
-    (a one-column table of words); an unknown word gets an empty list."""
+    (a one-column table of words, the three most frequent ones if left out); an unknown word
+    gets an empty list."""
     tokenized = with_tokens(products)
     vocab = _materialised(word_vectors(tokenized))
+    if query_words is None:
+        query_words = frequent_words(vocab)
     queries = vocab.join(
         query_words.select(F.col("query_word").alias("word")).distinct(), "word", "left_semi"
     )
@@ -138,11 +141,10 @@ def synonyms_of(
     )
 
 
-def frequent_words(products: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` most frequent vocabulary tokens (ties by word), as ``query_word`` rows."""
-    counts = token_counts(with_tokens(products))
+def frequent_words(vocabulary: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` most frequent words of ``vocabulary`` (ties by word), as ``query_word`` rows."""
     return (
-        counts.orderBy(F.desc("occurrences"), F.asc("word"))
+        vocabulary.orderBy(F.desc("occurrences"), F.asc("word"))
         .limit(n)
         .select(F.col("word").alias("query_word"))
     )
@@ -154,9 +156,8 @@ def title_synonyms(
     """Word vectors from titles and the ten nearest words of three query words, saved as
     ``task_5``. Without ``words``, the three most frequent vocabulary words are asked."""
     products = tables.product_processed(spark, folder)
-    if words is None:
-        query = frequent_words(products)
-    else:
+    query = None
+    if words is not None:
         query = spark.createDataFrame([(w,) for w in words], "query_word string")
     return save_task(spark, synonyms_of(products, query), folder, "task_5")
 
