@@ -233,7 +233,7 @@ def identify(model: LanguageModel, texts: list[str | None]) -> pd.DataFrame:
     # Characters depend on each other; counting one in five as evidence keeps scores honest.
     chances = np.exp(-(nats - nats[rows, best][:, None]) * np.clip(letters, 1, 1000)[:, None] / 5)
     strange = (nats[rows, best] - model.usual[best]) / model.spread[best] * np.minimum(1, np.sqrt(letters / 1000))
-    none = letters == 0
+    none = np.array([not any(map(str.isalpha, text or "")) for text in texts])
     return pd.DataFrame(
         {
             "lang_pred": np.where(none, UNKNOWN, np.array(model.languages, object)[best]),

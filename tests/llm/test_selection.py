@@ -24,7 +24,7 @@ def test_languages(spark, odd_documents):
     draw = random.Random(1)
     a, b = _texts("aaaeioubcd", 80, draw), _texts("aeioufghkk", 80, draw)
     model = fit_language_model(a[:60] + b[:60], ["a"] * 60 + ["b"] * 60)
-    docs = spark.createDataFrame([(t,) for t in [*a[60:], *b[60:], None, "", "12 !", "жжж шшш " * 50]], "text string")
+    docs = spark.createDataFrame([(t,) for t in [*a[60:], *b[60:], None, "", "12 😀!", "жжж шшш " * 50]], "text string")
     found = [(r["lang_pred"], r["rejected"]) for r in predict_languages(docs.coalesce(1), model).collect()]
     assert found[:43] == [("a", False)] * 20 + [("b", False)] * 20 + [("und", True)] * 3
     assert found[43][1]
