@@ -1,6 +1,7 @@
 """Passages that a document shares with an earlier one, found line by line and deleted.
 
-A repeated line leads from each document that has it to the first one. If the lines that lead to
+Text often has a whole paragraph on a line, and one changed word would hide the rest of it. So a
+line ends at a line break or after a sentence. A repeated line leads from each document that has it to the first one. If the lines that lead to
 the same document hold enough words together, the two documents are aligned with a patience
 diff: lines that are unique in both are matched in order, then what lies between them. Runs of
 matched lines are deleted from the later document.
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from shelfscope.llm.mixing import word_count
 from shelfscope.llm.storage import new_folder, small, stored
 
+#: Where a line begins: at a line break, at the space after a sentence, or after a full-width stop.
+#: Lines keep the white space before them, so that all lines together are the text.
+LINE_STARTS = r"(?=\n)|(?<=[.!?])(?=\s)|(?<=[。！？])(?=\S)"
 
 def _longest_ascent(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest part of ``pairs``, ascending by the first number, that ascends by the second."""
@@ -85,18 +89,19 @@ def repeated_lines(lines: list[int], words: list[int], earlier: list[list[int]],
 def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
     """Adds removed_words to ``docs`` (doc_id, text) and cuts repeated passages from its texts.
 
-    A passage is a run of whole lines with at least ``least`` words that also lies in a document
-    with a smaller doc_id, line by line and in order. Of copies the first stays whole and the
+    A passage is a run of whole lines or sentences with at least ``least`` words that also lies in a
+    document with a smaller doc_id, one by one and in order. White space around them doesn't
+    count; what is before a deleted one goes with it. Of copies the first stays whole and the
     others become empty. NULL and empty texts stay as they are, and so do rows without doc_id and
     rows that share their doc_id with others. A column removed_words is replaced.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "line-dedup")
-    split = F.split("text", "\n")
+    split = F.split("text", LINE_STARTS)
     lined = stored(
         docs.where("doc_id is not null and text is not null").select(
             "doc_id",
-            F.transform(split, lambda line: F.xxhash64(line)).alias("lines"),
+            F.transform(split, lambda line: F.xxhash64(F.trim(line, F.lit(" \t\r\n")))).alias("lines"),
             F.transform(split, lambda line: word_count(line).cast("int")).alias("words"),
         ),
         f"{folder}/lines",
@@ -143,7 +148,9 @@ def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
     )
     cuts = cuts.groupBy("doc_id").agg(F.first("gone").alias("gone"), F.first("removed").alias("removed"), F.count(F.lit(1)).alias("n"))
     cut = cuts.where("n = 1").select("doc_id", F.struct("gone", "removed").alias("_cut"))
-    kept = F.array_join(F.filter(split, lambda line, i: ~F.get(F.col("_cut.gone"), i)), "\n")
+    gone = F.col("_cut.gone")
+    left = F.array_join(F.filter(split, lambda line, i: ~F.get(gone, i)), "")
+    kept = F.when(F.get(gone, F.lit(0)), F.regexp_replace(left, r"^\s+", "")).otherwise(left)
     rest = [c for c in docs.columns if c not in ("text", "removed_words")]
     return docs.join(small(stored(cut, f"{folder}/cut")), "doc_id", "left").select(
         *rest,

@@ -102,5 +102,13 @@ def test_passages_are_cut_from_the_later_document(spark, odd_documents):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: (r["text"], r["removed_words"]) for r in delete_repeated_passages(docs).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("start b\nend b", 30), 3: ("", 30), 4: ("start a\nother", 0), 5: (None, 0)}
+    # Made-up paragraphs on one line each: one changed word saves its own sentence alone.
+    first = " ".join(f"a{k}" for k in range(15)) + "."
+    second = " ".join(f"b{k}" for k in range(15)) + "."
+    rows = [(1, f"Start. {first} {second} Old end."), (2, f"New start!  {first} {second} New\nend."), (3, f"{first} {second}\nEnd."),
+            (4, f"{first} {second.replace('b7', 'x')}")]
+    found = delete_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {r["doc_id"]: (r["text"], r["removed_words"]) for r in found}
+    assert texts == {1: (rows[0][1], 0), 2: ("New start! New\nend.", 30), 3: ("End.", 30), 4: (rows[3][1], 0)}
     assert delete_repeated_passages(odd_documents).count() == odd_documents.count()
     assert delete_repeated_passages(odd_documents.limit(0)).isEmpty()
