@@ -9,20 +9,22 @@ matched lines are deleted from the later document.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.mixing import word_count
 from shelfscope.llm.storage import new_folder, small, stored
 
-#: Where a line begins: at a line break, at the space after a sentence, or after a full-width stop.
-#: Lines keep the white space before them, so that all lines together are the text.
-LINE_STARTS = r"(?=\n)|(?<=[.!?])(?=\s)|(?<=[。！？])(?=\S)"
+#: A line ends before a line break, after a sentence, and after a full-width stop.
+LINE_END = re.compile(r"[\n.!?。！？](?:(?=\s)|(?<![.!?]))")
+
 
 def _longest_ascent(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest part of ``pairs``, ascending by the first number, that ascends by the second."""
@@ -86,6 +88,25 @@ def repeated_lines(lines: list[int], words: list[int], earlier: list[list[int]],
     return gone
 
 
+def split_lines(text: str) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The ends of the lines of ``text``, a hash of each without the white space around it, and its
+    words. A line begins with the white space before it, so all lines together are the text."""
+    found = (m.start() if m[0] == "\n" else m.end() for m in LINE_END.finditer(text))
+    ends = np.unique([0, *found, len(text)])
+    lines = [text[a:b].encode("utf-8", "surrogatepass").strip() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+    hashes = np.frombuffer(b"".join(blake2b(line, digest_size=8).digest() for line in lines), np.int64)
+    return ends[1:], hashes, [len(line.split()) for line in lines]
+
+
+def _spans(ends: np.ndarray, gone: list[bool]) -> tuple[list[int], list[int]]:
+    """Where the parts of a text begin that stay, and how long they are."""
+    begins = np.concatenate([[0], ends[:-1]])
+    left = ~np.array(gone, bool)
+    first = np.flatnonzero(left & ~np.concatenate([[False], left[:-1]]))
+    last = np.flatnonzero(left & ~np.concatenate([left[1:], [False]]))
+    return begins[first].tolist(), (ends[last] - begins[first]).tolist()
+
+
 def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
     """Adds removed_words to ``docs`` (doc_id, text) and cuts repeated passages from its texts.
 
@@ -97,14 +118,16 @@ def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "line-dedup")
-    split = F.split("text", LINE_STARTS)
+
+    def split(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            found = [split_lines(text) for text in part["text"]]
+            rows = zip(part["doc_id"], *zip(*found)) if found else []
+            yield pd.DataFrame(rows, columns=["doc_id", "ends", "lines", "words"])
+
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     lined = stored(
-        docs.where("doc_id is not null and text is not null").select(
-            "doc_id",
-            F.transform(split, lambda line: F.xxhash64(F.trim(line, F.lit(" \t\r\n")))).alias("lines"),
-            F.transform(split, lambda line: word_count(line).cast("int")).alias("words"),
-        ),
-        f"{folder}/lines",
+        texts.mapInPandas(split, "doc_id long, ends array<int>, lines array<long>, words array<int>"), f"{folder}/lines"
     )
     each = lined.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("line")).select(
         "doc_id", F.col("line.lines").alias("line"), F.col("line.words").alias("words")
@@ -136,21 +159,26 @@ def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            rows = zip(part["lines"], part["words"], part["others"])
-            gone = [repeated_lines(a.tolist(), n.tolist(), [b.tolist() for b in others], least) for a, n, others in rows]
-            removed = [sum(n for n, cut in zip(words, cuts) if cut) for words, cuts in zip(part["words"], gone)]
-            yield pd.DataFrame({"doc_id": part["doc_id"], "gone": gone, "removed": removed})
+            rows = []
+            for row in part.itertuples():
+                words = row.words.tolist()
+                gone = repeated_lines(row.lines.tolist(), words, [x.tolist() for x in row.others], least)
+                rows.append((row.doc_id, *_spans(row.ends, gone), sum(n for n, cut in zip(words, gone) if cut)))
+            yield pd.DataFrame(rows, columns=["doc_id", "begins", "sizes", "removed"])
 
     once = lined.join(small(pairs.select("doc_id").distinct()), "doc_id", "left_semi")
     cuts = stored(
-        once.join(earlier, "doc_id").mapInPandas(compare, "doc_id long, gone array<boolean>, removed long").where("removed > 0"),
+        once.join(earlier, "doc_id")
+        .mapInPandas(compare, "doc_id long, begins array<int>, sizes array<int>, removed long")
+        .where("removed > 0"),
         f"{folder}/cuts",
     )
-    cuts = cuts.groupBy("doc_id").agg(F.first("gone").alias("gone"), F.first("removed").alias("removed"), F.count(F.lit(1)).alias("n"))
-    cut = cuts.where("n = 1").select("doc_id", F.struct("gone", "removed").alias("_cut"))
-    gone = F.col("_cut.gone")
-    left = F.array_join(F.filter(split, lambda line, i: ~F.get(gone, i)), "")
-    kept = F.when(F.get(gone, F.lit(0)), F.regexp_replace(left, r"^\s+", "")).otherwise(left)
+    found = F.first(F.struct("begins", "sizes", "removed")).alias("_cut")
+    cut = cuts.groupBy("doc_id").agg(found, F.count(F.lit(1)).alias("n")).where("n = 1").drop("n")
+    begins, sizes = F.col("_cut.begins"), F.col("_cut.sizes")
+    parts = F.transform(begins, lambda begin, i: F.substring("text", begin + 1, F.get(sizes, i)))
+    left = F.array_join(parts, "")
+    kept = F.when(F.get(begins, F.lit(0)) > 0, F.regexp_replace(left, r"^\s+", "")).otherwise(left)
     rest = [c for c in docs.columns if c not in ("text", "removed_words")]
     return docs.join(small(stored(cut, f"{folder}/cut")), "doc_id", "left").select(
         *rest,
