@@ -13,9 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.sources.sinks import ensure_checkpoint_dir
+
+#: Row hashes that may be sent to every executor.
+BROADCAST_HASHES = 1_000_000
+
 
 def exact_copies(df: DataFrame) -> DataFrame:
-    """Distinct rows that occur at least twice, with ``copies``; NULL equals NULL."""
+    """Distinct rows that occur at least twice, with ``copies``; NULL equals NULL.
+
+    A count of 64-bit row hashes comes first. While the repeated ones are few enough for a
+    broadcast, only rows that have one are shuffled whole.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    digest = F.xxhash64(*df.columns)
+    repeated = df.groupBy(digest.alias("_digest")).count().where("count > 1").select("_digest").checkpoint()
+    if repeated.limit(BROADCAST_HASHES + 1).count() <= BROADCAST_HASHES:
+        df = df.join(F.broadcast(repeated), digest == repeated["_digest"], "left_semi")
     return (
         df.groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias("copies"))

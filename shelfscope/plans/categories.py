@@ -19,6 +19,7 @@ from shelfscope.operators.reviews import REVIEW_MEASURES_SQL, with_review_measur
 from shelfscope.operators.summaries import weighted_pearson
 from shelfscope.plans.quality import price_rating_pairs
 from shelfscope.sources import tables
+from shelfscope.sources.sinks import ensure_checkpoint_dir
 
 
 def product_review_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,10 +129,12 @@ def category_price_rating_correlation(spark: SparkSession, folder: str) -> DataF
 
 def category_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per top category: rows, priced rows, and mean, std, exact median, min and max price."""
+    ensure_checkpoint_dir(spark)
     rows = (
         with_top_category(tables.products(spark, folder).select("categories", "price"))
         .where(F.col("category").isNotNull())
         .select("category", clean_double(F.col("price")).alias("price"))
+        .checkpoint()  # categories are decoded once, not in every pass over the prices
     )
     moments = rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("rows"),
