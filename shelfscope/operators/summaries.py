@@ -25,21 +25,26 @@ def moments_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("count_total"), *moment_columns(cols))
 
 
+def rating_figures(y: Column) -> list[Column]:
+    """The aggregates of the rating ``y`` that ``rating_partials`` holds."""
+    return [
+        F.count(y).alias("rated"),
+        F.sum(y).alias("rating_sum"),
+        F.avg(y).alias("rating_mean"),
+        (F.var_pop(y) * F.count(y)).alias("rating_m2"),
+        F.min(y).alias("rating_min"),
+        F.max(y).alias("rating_max"),
+    ]
+
+
 def rating_partials(reviews: DataFrame, key: str = "asin") -> DataFrame:
     """Per key: review rows, rated rows, rating sum, mean, centred sum of squares, min and max.
 
     These partials are what every per-product rating statistic needs; they combine map-side,
     so a product holding a third of all reviews is still one partial row per task.
     """
-    y = F.col("overall")
     return reviews.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count(y).alias("rated"),
-        F.sum(y).alias("rating_sum"),
-        F.avg(y).alias("rating_mean"),
-        (F.var_pop(y) * F.count(y)).alias("rating_m2"),
-        F.min(y).alias("rating_min"),
-        F.max(y).alias("rating_max"),
+        F.count(F.lit(1)).alias("reviews"), *rating_figures(F.col("overall"))
     )
 
 

@@ -10,16 +10,16 @@ from shelfscope.functions.literals import DECODED_PRODUCTS_SQL
 from shelfscope.functions.missing import MISSING_TOKENS, is_missing
 from shelfscope.functions.text import clean_double, round_half_even
 from shelfscope.operators.catalogue import with_top_category
+from shelfscope.operators.joins import distinct_keys
 from shelfscope.operators.quantiles import exact_quantiles
-from shelfscope.operators.summaries import rating_partials, weighted_pearson
+from shelfscope.operators.summaries import rating_figures, rating_partials, weighted_pearson
 from shelfscope.plans.catalogue import (
     HAS_DANGLING_RELATED_SQL,
     HAS_DANGLING_REVIEWS_SQL,
     dangling_related_count,
-    dangling_review_count,
 )
 from shelfscope.sources import tables
-from shelfscope.sources.sinks import output_path, write_json
+from shelfscope.sources.sinks import ensure_checkpoint_dir, output_path, write_json
 
 
 def null_percent(df: DataFrame) -> DataFrame:
@@ -34,16 +34,21 @@ def null_percent(df: DataFrame) -> DataFrame:
             for i, f in enumerate(fields)
         ]
     )
+    return _percent_rows(shares, [f.name for f in fields])
+
+
+def _percent_rows(shares: DataFrame, names: list[str]) -> DataFrame:
+    """One row per column of a table from the one row ``shares`` with their percentages c0, c1, ..."""
     return shares.select(
         F.inline(
             F.array(
                 *[
                     F.struct(
-                        F.lit(f.name).alias("column_name"),
+                        F.lit(name).alias("column_name"),
                         round_half_even(F.col(f"c{i}")).alias("null_percent"),
                         F.lit(i).alias("position"),
                     )
-                    for i, f in enumerate(fields)
+                    for i, name in enumerate(names)
                 ]
             )
         )
@@ -64,9 +69,12 @@ def price_rating_pairs(reviews: DataFrame, products: DataFrame, extra: list[str]
     """Pair groups for the price-rating correlation: one row per products row with a price and
     at least one rated review, carrying that product's rating partials (``n``, mean, centred
     sum of squares, min, max). Reviews are aggregated per key before the join."""
-    extra = extra or []
     per = rating_partials(reviews.select("asin", clean_double(F.col("overall")).alias("overall")))
-    per = per.where(F.col("rated") > 0).select(
+    return _pairs(per, products, extra or [])
+
+
+def _pairs(partials: DataFrame, products: DataFrame, extra: list[str]) -> DataFrame:
+    per = partials.where(F.col("rated") > 0).select(
         "asin",
         F.col("rated").alias("n"),
         F.col("rating_mean").alias("y_mean"),
@@ -81,7 +89,11 @@ def price_rating_pairs(reviews: DataFrame, products: DataFrame, extra: list[str]
 
 
 def price_rating_correlation_value(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    r = weighted_pearson(price_rating_pairs(reviews, products), [])
+    return _correlation(price_rating_pairs(reviews, products))
+
+
+def _correlation(pairs: DataFrame) -> DataFrame:
+    r = weighted_pearson(pairs, [])
     return r.select(
         round_half_even(F.col("correlation")).alias("correlation"),
         F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
@@ -119,8 +131,12 @@ def price_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_category_counts_of(products: DataFrame) -> DataFrame:
+    return _category_counts(with_top_category(products.select("categories")))
+
+
+def _category_counts(categories: DataFrame) -> DataFrame:
     return (
-        with_top_category(products.select("categories"))
+        categories
         .where(F.col("category").isNotNull())
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -139,32 +155,53 @@ def checked_flag(name: str) -> Column:
     return F.when(F.col(name).isin(0, 1), F.col(name)).otherwise(wrong)
 
 
+def _missing_counts(df: DataFrame) -> list[Column]:
+    return [F.count_if(is_missing(f)).alias(f"missing{i}") for i, f in enumerate(df.schema.fields)]
+
+
+def _null_percent_of_counts(counts: DataFrame, names: list[str]) -> DataFrame:
+    """``null_percent`` of a table from partial counts of its ``rows`` and missing cells."""
+    shares = [(F.sum(f"missing{i}") / F.sum("rows") * F.lit(100.0)).alias(f"c{i}") for i in range(len(names))]
+    return _percent_rows(counts.agg(*shares), names)
+
+
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-answer data-quality job as one row, also written as JSON with keys q1 to q7.
 
-    Each answer is a small aggregate over the columns it needs; the report row reads each as a
-    scalar subquery and is computed by one action. A flag other than 0 and 1 fails the job.
+    Each table is read once: reviews into one row per product id (NULL being one) with all counts
+    and rating figures, products into the decoded columns that the answers need. The report row
+    reads each answer as a scalar subquery. A flag other than 0 and 1 fails the job.
     """
+    ensure_checkpoint_dir(spark)
     reviews = tables.reviews(spark, folder)
     products = tables.products(spark, folder)
 
     def as_map(df: DataFrame, k: str, v: str, name: str) -> DataFrame:
         return df.agg(F.map_from_entries(F.collect_list(F.struct(F.col(k), F.col(v)))).alias(name))
 
-    q1 = as_map(null_percent(reviews), "column_name", "null_percent", "reviews_null_percent")
-    q2 = as_map(null_percent(products), "column_name", "null_percent", "products_null_percent")
-    q3 = price_rating_correlation_value(reviews, products).select(
-        F.col("correlation").alias("price_rating_correlation")
-    )
-    stats = price_statistics(products)
+    rating = clean_double(F.col("overall"))
+    per_product = reviews.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("rows"), *_missing_counts(reviews), *rating_figures(rating)
+    ).checkpoint()
+    flags = [is_missing(f).cast("int").alias(f"missing{i}") for i, f in enumerate(products.schema.fields)]
+    listed = with_top_category(products.withColumns({"rows": F.lit(1)})).select(
+        "asin", "price", "related", "category", "rows", *flags
+    ).checkpoint()
+
+    q1 = as_map(_null_percent_of_counts(per_product, reviews.columns), "column_name", "null_percent", "reviews_null_percent")
+    q2 = as_map(_null_percent_of_counts(listed, products.columns), "column_name", "null_percent", "products_null_percent")
+    q3 = _correlation(_pairs(per_product, listed, [])).select(F.col("correlation").alias("price_rating_correlation"))
+    stats = price_statistics(listed)
     q4 = stats.select(
         F.create_map(
             *[x for c in ["mean", "std", "median", "min", "max"] for x in (F.lit(c), F.col(c))]
         ).alias("price_stats")
     )
-    q5 = as_map(top_category_counts_of(products), "category", "count", "top_category_counts")
-    q6 = dangling_review_count(reviews, products).select(F.col("has_dangling").alias("has_dangling_reviews"))
-    q7 = dangling_related_count(products).select(
+    q5 = as_map(_category_counts(listed), "category", "count", "top_category_counts")
+    # An anti-join keeps the NULL id: reviews without a product dangle too.
+    unmatched = per_product.join(distinct_keys(listed, "asin"), "asin", "left_anti")
+    q6 = unmatched.agg((F.count(F.lit(1)) > 0).cast("int").alias("has_dangling_reviews"))
+    q7 = dangling_related_count(listed).select(
         F.col("has_dangling").alias("has_dangling_related")
     )
     answers = [q1, q2, q3, q4, q5, q6, q7]
