@@ -2,8 +2,8 @@
 
 The output has one row per statistic (count, mean, std, min, 25%, 50%, 75%, max) and one column
 per described column, like a pandas ``describe()``. The work happens in a few distributed
-aggregations over a long ``(measure, value)`` form of the input; only their results (a few
-numbers per described column) reach the driver, where the 8-row table is laid out.
+aggregations over all columns side by side; only their results (a few numbers per described
+column) reach the driver, where the 8-row table is laid out.
 """
 
 from __future__ import annotations
@@ -14,18 +14,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import round_half_even
-from shelfscope.operators.quantiles import exact_quantiles
-from shelfscope.sources.sinks import ensure_checkpoint_dir
+from shelfscope.operators.quantiles import column_quantiles
 
 STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 _QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
 
 
-def to_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(measure, value)`` rows for the non-NULL, non-NaN cells of ``columns``, as doubles."""
-    casted = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    long = casted.unpivot([], list(columns), "measure", "value")
-    return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+def _figures(numbers: DataFrame, columns: list[str], accuracy: int | None) -> dict[str, dict]:
+    """For each column its statistics by name; quartiles by a sketch of ``accuracy`` if given."""
+    probs = list(_QUARTILES.values())
+    aggregates = {
+        "count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max,
+    }
+    if accuracy:
+        aggregates["quartiles"] = lambda c: F.percentile_approx(c, probs, accuracy)
+    row = numbers.agg(
+        *[F.struct(*[f(F.col(c)).alias(name) for name, f in aggregates.items()]).alias(c) for c in columns]
+    ).head()
+    exact = {} if accuracy else column_quantiles(numbers, columns, probs)
+    found = {}
+    for c in columns:
+        figures = row[c].asDict()
+        quartiles = figures.pop("quartiles", None) or exact.get(c) or [None] * len(probs)
+        found[c] = figures | dict(zip(_QUARTILES, quartiles))
+    return found
 
 
 def describe(
@@ -42,40 +54,17 @@ def describe(
     rounded half to even to ``digits`` decimals unless ``digits`` is None.
     """
     cols = list(columns)
-    # The long form feeds the moments and up to three quantile passes; it is written to the
-    # checkpoint folder once, so none of them recomputes the input (often an aggregate).
-    ensure_checkpoint_dir(df.sparkSession)
-    long = to_long(df, cols).checkpoint(eager=True)
-    moments = long.groupBy("measure").agg(
-        F.count("value").cast("double").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    if exact:
-        quartiles = exact_quantiles(long, ["measure"], "value", list(_QUARTILES.values()))
-    else:
-        accuracy = int(round(2.0 / rank_error))
-        quartiles = long.groupBy("measure").agg(
-            F.percentile_approx("value", list(_QUARTILES.values()), accuracy).alias("_q")
-        ).select(
-            "measure",
-            F.posexplode(F.array(*[F.lit(p) for p in _QUARTILES.values()])).alias("_i", "p"),
-            "_q",
-        ).select("measure", "p", F.element_at("_q", F.col("_i") + 1).alias("quantile"))
-    # Both aggregates are tiny (one row per described column and statistic): the 8-row table is
-    # assembled from them locally instead of through further shuffles.
-    found = {r["measure"]: r.asDict() for r in moments.collect()}
-    for r in quartiles.collect():
-        found.setdefault(r["measure"], {})[r["p"]] = r["quantile"]
+    numbers = df.select(*[F.nullif(F.col(c).cast("double"), F.lit(float("nan"))).alias(c) for c in cols])
+    # The input is often an aggregate; it is kept while its few passes run.
+    numbers = numbers.persist()
+    try:
+        found = _figures(numbers, cols, None if exact else round(2.0 / rank_error))
+    finally:
+        numbers.unpersist()
     rows = []
     for stat in STATISTICS:
-        key = _QUARTILES.get(stat, stat)
-        row = [found.get(c, {}).get(key) for c in cols]
-        if stat == "count":
-            row = [0.0 if v is None else float(v) for v in row]
-        rows.append((stat, *row))
+        values = [found[c][stat] for c in cols]
+        rows.append((stat, *[None if v is None else float(v) for v in values]))
     schema = ", ".join(["statistic string"] + [f"`{c}` double" for c in cols])
     out = df.sparkSession.createDataFrame(rows, schema)
     if digits is None:

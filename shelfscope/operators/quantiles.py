@@ -17,20 +17,77 @@ The result is exact whatever the data; the sketch only decides how small the ban
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _number(value: Column) -> Column:
+    """``value`` as a double, NaN being NULL."""
+    return F.nullif(value.cast("double"), F.lit(float("nan")))
 
-def _attach(rows: DataFrame, per_group: DataFrame, groups: list[str]) -> DataFrame:
-    """Join one-row-per-group figures to ``rows``; without groups the figures are a single row,
-    read as a scalar subquery instead of a join on nothing."""
-    if groups:
-        return rows.join(per_group, groups)
-    figures = per_group.select(F.struct(*per_group.columns)).scalar()
-    return rows.select("*", *[figures[c].alias(c) for c in per_group.columns])
+
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = 10000
+) -> dict[str, list[float]]:
+    """Exact quantiles of several columns of ``df``, as ``exact_quantiles`` defines them.
+
+    The columns stay side by side: one pass sketches all of them, and the band edges, a few numbers
+    a column, go into the next pass as constants. Only rows inside a band become rows of their
+    own. ``df`` is read three times. Columns without values are left out of the answer.
+    """
+    numbers = df.select(*[_number(F.col(c)).alias(f"v{k}") for k, c in enumerate(columns)])
+    margin = 4.0 / accuracy
+    edges = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    sketches = numbers.agg(
+        *[F.struct(F.count(v), F.percentile_approx(v, edges, accuracy)) for v in numbers.columns]
+    ).head()
+    bands = []  # column number, quantile, rows of the column, and the lowest and highest value
+    for k, (n, found) in enumerate(sketches):
+        for i, p in enumerate(probs if n else ()):
+            few = n <= 2 * accuracy
+            low, high = (-math.inf, math.inf) if few else (found[i], found[len(probs) + i])
+            bands.append((k, p, n, low, high))
+    if not bands:
+        return {}
+
+    inside = [F.col(f"v{k}").between(low, high) for k, _, _, low, high in bands]
+    below = numbers.agg(*[F.count_if(F.col(f"v{k}") < low) for k, _, _, low, _ in bands]).head()
+    entries = [
+        F.when(fits, F.struct(F.lit(i).alias("band"), F.col(f"v{band[0]}").alias("value")))
+        for i, (fits, band) in enumerate(zip(inside, bands))
+    ]
+    cells = (
+        numbers.where(reduce(or_, inside))
+        .select(F.explode(F.array(*entries)).alias("entry"))
+        .where(F.col("entry").isNotNull())
+        .groupBy("entry.band", "entry.value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    upto = F.sum("rows").over(Window.partitionBy("band").orderBy("value"))
+    places = [p * (n - 1) for _, p, n, _, _ in bands]
+    ranks = [(math.floor(h) + 1 - under, math.ceil(h) + 1 - under) for h, under in zip(places, below)]
+    holds = [
+        F.get(F.array(*[F.lit(pair[side]) for pair in ranks]), F.col("band")).between(
+            F.col("upto") - F.col("rows") + 1, F.col("upto")
+        )
+        for side in (0, 1)
+    ]
+    ends: dict[tuple[int, int], float] = {}
+    for row in cells.withColumn("upto", upto).where(holds[0] | holds[1]).select("band", "value", *holds).collect():
+        for side in (0, 1):
+            if row[2 + side]:
+                ends[row["band"], side] = row["value"]
+    answer: dict[str, list[float]] = {}
+    for i, h in enumerate(places):
+        low, high = ends[i, 0], ends[i, 1]
+        between = low if low == high else low + (h - math.floor(h)) * (high - low)
+        answer.setdefault(columns[bands[i][0]], []).append(between)
+    return answer
 
 
 def exact_quantiles(
@@ -49,8 +106,12 @@ def exact_quantiles(
     recompute should materialise it first.
     """
     g = list(groups)
-    v = values.select(*[F.col(c) for c in g], F.col(value).cast("double").alias("_v"))
-    v = v.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    if not g:
+        found = column_quantiles(values, [value], probs, accuracy).get(value, [])
+        return values.sparkSession.createDataFrame(
+            [(float(p), q) for p, q in zip(probs, found)], "p double, quantile double"
+        )
+    v = values.select(*[F.col(c) for c in g], _number(F.col(value)).alias("_v")).where("_v is not null")
     for c in g:
         v = v.where(F.col(c).isNotNull())
 
@@ -64,10 +125,9 @@ def exact_quantiles(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", lows + highs, accuracy).alias("_q"),
     )
-    # One row per group: AQE broadcasts it when small and shuffles it otherwise; without
-    # groups it is read as a scalar. A group of at most 2·accuracy rows is its own band (the
-    # sketch's bound spans too few ranks there).
-    edged = _attach(v, sketch.select(*g, "_q", "_n"), g).withColumn(
+    # One row per group: AQE broadcasts it when small and shuffles it otherwise. A group of at
+    # most 2·accuracy rows is its own band (the sketch's bound spans too few ranks there).
+    edged = v.join(sketch.select(*g, "_q", "_n"), g).withColumn(
         "_whole", F.col("_n") <= F.lit(2 * accuracy)
     )
 
@@ -105,7 +165,7 @@ def exact_quantiles(
     floor_h = F.floor(h)
     below_i = F.element_at(F.col("_below"), F.col("_i") + 1)
     wanted = (
-        _attach(sketch.select(*g, "_n"), below, g)
+        sketch.select(*g, "_n").join(below, g)
         .select(
             *g,
             "_n",

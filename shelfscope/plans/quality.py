@@ -11,7 +11,7 @@ from shelfscope.functions.missing import MISSING_TOKENS, is_missing
 from shelfscope.functions.text import clean_double, round_half_even
 from shelfscope.operators.catalogue import with_top_category
 from shelfscope.operators.joins import distinct_keys
-from shelfscope.operators.quantiles import exact_quantiles
+from shelfscope.operators.quantiles import column_quantiles
 from shelfscope.operators.summaries import rating_figures, rating_partials, weighted_pearson
 from shelfscope.plans.catalogue import (
     HAS_DANGLING_RELATED_SQL,
@@ -117,8 +117,8 @@ def price_statistics(products: DataFrame, digits: int | None = 2) -> DataFrame:
         F.min("price").alias("min"),
         F.max("price").alias("max"),
     )
-    median = exact_quantiles(price, [], "price", [0.5]).select(F.col("quantile").alias("median"))
-    row = moments.withColumn("median", median.agg(F.max("median")).scalar())
+    median = column_quantiles(price, ["price"], [0.5]).get("price", [None])[0]
+    row = moments.withColumn("median", F.lit(median).cast("double"))
     cols = ["mean", "std", "median", "min", "max"]
     if digits is None:
         return row.select(*cols)

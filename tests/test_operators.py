@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.history import exact_copies, latest_per_key
 from shelfscope.operators.joins import skew_join
-from shelfscope.operators.quantiles import approx_quantiles, exact_quantiles
+from shelfscope.operators.quantiles import approx_quantiles, column_quantiles, exact_quantiles
 from shelfscope.operators.summaries import rating_partials, weighted_pearson
 from shelfscope.operators.vectors import nearest_neighbours
 
@@ -42,6 +42,24 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
             assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
 
 
+@pytest.mark.parametrize("accuracy", [50, 10000])
+def test_column_quantiles_match_numpy(spark, accuracy):
+    # Made-up columns: many repeats, a long tail with missing values, a few values, none.
+    draw = random.Random(9)
+    nan = float("nan")
+    rows = [
+        (float(draw.choice([1, 1, 2, 7])), draw.choice([None, nan, draw.random() * 1e6, -draw.random()]), i if i < 3 else None, None)
+        for i in range(6000)
+    ]
+    df = spark.createDataFrame(rows, "a double, b double, c int, d double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = column_quantiles(df, ["a", "b", "c", "d"], probs, accuracy)
+    for k, name in enumerate("abc"):
+        values = [r[k] for r in rows if r[k] is not None and not math.isnan(r[k])]
+        assert got.pop(name) == pytest.approx(np.quantile(values, probs).tolist(), rel=1e-12)
+    assert got == {}
+
+
 def test_exact_quantiles_without_groups(spark):
     df = spark.createDataFrame([(float(x),) for x in [5, 1, 4, 2, 3, 3]], "v double")
     got = {r["p"]: r["quantile"] for r in exact_quantiles(df, [], "v", [0.25, 0.5]).collect()}
