@@ -14,6 +14,7 @@ from shelfscope.functions.literals import (
 )
 from shelfscope.functions.text import clean_double
 from shelfscope.operators.joins import skew_join
+from shelfscope.sources.sinks import ensure_checkpoint_dir
 
 NESTED_COLUMNS = ("categories", "salesRank", "related")
 _DECODERS = {
@@ -132,24 +133,36 @@ def priced_products(products: DataFrame) -> DataFrame:
     )
 
 
-def neighbour_mean_prices(products: DataFrame, relation: str | None = None) -> DataFrame:
-    """Per (source asin, relation): mean price over every (listed id, products row) pair whose
-    asin equals the id, pooled over all rows of the source asin. Repeated ids and repeated rows
-    count each time; NULL prices are skipped.
+def related_lists(products: DataFrame) -> DataFrame:
+    """Per products row and relation that it has: ``asin``, ``relation`` and the listed ``ids``.
+
+    The table is checkpointed, so that jobs with several passes over it decode the text once.
+    """
+    ensure_checkpoint_dir(products.sparkSession)
+    lists = products.select(
+        "asin", F.explode_outer(decode_related(F.col("related"))).alias("relation", "ids")
+    )
+    return lists.where(F.col("relation").isNotNull()).checkpoint()
+
+
+def neighbour_mean_prices(lists: DataFrame, products: DataFrame) -> DataFrame:
+    """Per (asin, relation) of ``lists``: mean price over every (listed id, products row) pair whose
+    asin equals the id, pooled over all rows of the listing asin. Repeated ids and repeated rows
+    count each time; NULL prices are skipped. ``lists`` (asin, relation, ids) is read twice.
 
     Prices are summed per asin first, so each listing joins one row; a popular listed id is a
-    hot key on the edge side, which ``skew_join`` spreads over several tasks.
+    hot key on the listings' side, which ``skew_join`` spreads over several tasks.
     """
-    edges = related_edges(products, relation).select("src", "relation", "dst")
-    priced = priced_products(products).withColumnRenamed("asin", "dst")
-    pairs = skew_join(edges, priced, "dst", "inner")
-    return pairs.groupBy("src", "relation").agg(
-        (F.sum("price_sum") / F.sum("priced")).alias("meanPrice")
+    listed = lists.select("asin", "relation", F.explode_outer("ids").alias("_id")).where("_id is not null")
+    priced = priced_products(products).withColumnRenamed("asin", "_id")
+    return (
+        skew_join(listed, priced, "_id", "inner")
+        .groupBy("asin", "relation")
+        .agg((F.sum("price_sum") / F.sum("priced")).alias("meanPrice"))
     )
 
 
 def relation_list(products: DataFrame, relation: str) -> DataFrame:
-    """Per products row: its asin and the list under ``relation`` (NULL when absent)."""
-    return products.select(
-        "asin", F.try_element_at(decode_related(F.col("related")), F.lit(relation)).alias("ids")
-    )
+    """Per products row: its asin, the name ``relation`` and the list under it (NULL when absent)."""
+    ids = F.try_element_at(decode_related(F.col("related")), F.lit(relation))
+    return products.select("asin", F.lit(relation).alias("relation"), ids.alias("ids"))

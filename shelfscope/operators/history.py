@@ -93,7 +93,7 @@ def merge_latest(
     were split into merges and in whatever order those ran.
     """
     latest = latest_per_key(updates, keys, order)
-    number = _last_version(spark, table)
+    number = last_version(spark, table)
     if number is not None:
         stored = spark.read.schema(updates.schema).parquet(f"{table}/version={number}")
         if latest.subtract(stored).isEmpty():
@@ -104,7 +104,7 @@ def merge_latest(
     return spark.read.schema(updates.schema).parquet(target)
 
 
-def _last_version(spark: SparkSession, table: str) -> int | None:
+def last_version(spark: SparkSession, table: str) -> int | None:
     """The newest version of ``table`` whose write finished (its ``_SUCCESS`` marker exists)."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version=*/_SUCCESS")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)

@@ -39,7 +39,8 @@ def _local_top_k(k: int):
         qw = q["word"].to_numpy()
         cw = c["word"].to_numpy()
         # A word is never its own neighbour.
-        sims[qw[:, None] == cw[None, :]] = -np.inf
+        numbers = pd.factorize(np.concatenate([qw, cw]))[0]
+        sims[numbers[: len(qw), None] == numbers[None, len(qw) :]] = -np.inf
         take = min(k, len(cw))
         idx = np.argpartition(-sims, take - 1, axis=1)[:, :take]
         rows_q = np.repeat(np.arange(len(qw)), take)
@@ -57,7 +58,7 @@ def nearest_neighbours(
     queries: DataFrame,
     candidates: DataFrame,
     k: int = 10,
-    block_rows: int = 8192,
+    block_rows: int = 2048,
 ) -> DataFrame:
     """For each ``(word, vector)`` row of ``queries``, the ``k`` rows of ``candidates`` with the
     highest cosine similarity, excluding the same word. Returns ``(word, rank, neighbor,

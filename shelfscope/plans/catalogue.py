@@ -23,6 +23,7 @@ from shelfscope.operators.catalogue import (
     decode_products,
     neighbour_mean_prices,
     related_edges,
+    related_lists,
     relation_list,
     with_best_sales_rank,
     with_top_category,
@@ -31,7 +32,7 @@ from shelfscope.operators.joins import distinct_keys, key_counts, skew_join
 from shelfscope.operators.quantiles import approx_quantiles
 from shelfscope.operators.summaries import moment_columns, moments_summary, rating_partials
 from shelfscope.sources import tables
-from shelfscope.sources.sinks import output_path, save_task, write_json, write_table
+from shelfscope.sources.sinks import ensure_checkpoint_dir, output_path, save_task, write_json, write_table
 
 
 # ---------------------------------------------------------------- product ratings
@@ -112,13 +113,13 @@ def sales_rank_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def also_viewed_rows(products: DataFrame) -> DataFrame:
     """Per products row: ``countAlsoViewed`` (list length, NULL without a list) and
     ``meanPriceAlsoViewed`` (pooled over the rows sharing the asin)."""
-    means = neighbour_mean_prices(products, "also_viewed").select(
-        F.col("src").alias("asin"), F.col("meanPrice").alias("meanPriceAlsoViewed")
+    ensure_checkpoint_dir(products.sparkSession)
+    lists = relation_list(products, "also_viewed").checkpoint()  # decoded once
+    means = neighbour_mean_prices(lists, products).select(
+        "asin", F.col("meanPrice").alias("meanPriceAlsoViewed")
     )
-    lists = relation_list(products, "also_viewed").select(
-        "asin", F.size("ids").cast("int").alias("countAlsoViewed"), F.col("ids").isNull().alias("_none")
-    ).select("asin", F.when(~F.col("_none"), F.col("countAlsoViewed")).alias("countAlsoViewed"))
-    return lists.join(means, "asin", "left").select(
+    count = F.when(F.col("ids").isNotNull(), F.size("ids")).cast("int")
+    return lists.select("asin", count.alias("countAlsoViewed")).join(means, "asin", "left").select(
         "asin", "meanPriceAlsoViewed", "countAlsoViewed"
     )
 
@@ -139,16 +140,13 @@ def related_relation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """For every relation name: list lengths and neighbour mean prices over all products rows."""
     products = tables.products(spark, folder)
     total = products.agg(F.count(F.lit(1)).alias("count_total"))
-    entries = products.select(
-        "asin", F.explode_outer(decode_related(F.col("related"))).alias("relation", "ids")
-    ).where(F.col("relation").isNotNull())
-    counts = entries.groupBy("relation").agg(
+    lists = related_lists(products)
+    counts = lists.groupBy("relation").agg(
         F.count(F.lit(1)).alias("rows_with_list"),
         F.avg(F.size("ids")).alias("mean_count"),
         F.var_samp(F.size("ids")).alias("variance_count"),
     )
-    means = neighbour_mean_prices(products).withColumnRenamed("src", "asin")
-    per_row = products.select("asin").join(means, "asin")
+    per_row = products.select("asin").join(neighbour_mean_prices(lists, products), "asin")
     prices = per_row.groupBy("relation").agg(
         F.avg("meanPrice").alias("mean_meanPrice"),
         F.var_samp("meanPrice").alias("variance_meanPrice"),
@@ -175,10 +173,9 @@ def related_price_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_gaps(products: DataFrame) -> DataFrame:
     """Per relation name in ``related``: ``compared`` products rows and their ``mean_gap``."""
-    relations = products.select(
-        F.explode_outer(F.map_keys(decode_related(F.col("related")))).alias("relation")
-    ).where(F.col("relation").isNotNull()).distinct()
-    means = neighbour_mean_prices(products).withColumnRenamed("src", "asin")
+    lists = related_lists(products)
+    relations = lists.select("relation").distinct()
+    means = neighbour_mean_prices(lists, products)
     priced = products.select("asin", clean_double(F.col("price")).alias("price"))
     gaps = priced.join(means, "asin").groupBy("relation").agg(
         F.count(F.col("price") - F.col("meanPrice")).alias("compared"),

@@ -222,18 +222,26 @@ def category_pca_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_encoding_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, mean one-hot vector and mean 15-component projection, saved as ``task_6``."""
-    products = tables.product_processed(spark, folder)
+    # Fitting and summarising take several passes over this one column.
+    products = tables.product_processed(spark, folder).select("category").persist()
+    try:
+        return save_task(spark, encoding_summary(products), folder, "task_6")
+    finally:
+        products.unpersist()
+
+
+def encoding_summary(products: DataFrame) -> DataFrame:
+    """``count_total`` and the mean encodings of the rows of ``products`` with a category."""
     encoded = encode_categories(products)
     means = encoded.select(
         Summarizer.mean(F.col("categoryOneHot")).alias("oh"),
         Summarizer.mean(F.col("categoryPCA")).alias("pc"),
     )
-    result = means.select(
+    return means.select(
         products.agg(F.count(F.lit(1))).scalar().alias("count_total"),
         vector_to_array(F.col("oh")).alias("meanVector_categoryOneHot"),
         vector_to_array(F.col("pc")).alias("meanVector_categoryPCA"),
     )
-    return save_task(spark, result, folder, "task_6")
 
 
 # Reference SQL (DuckDB) stating what the token and index jobs return, used by the tests.

@@ -1,8 +1,8 @@
 """Streaming jobs over the review table in a folder of tables.
 
-Each job streams the review files (``reviews.parquet``) of the folder, keeps its table and checkpoint under the shared
-folder (``spark.checkpoint.dir``) in a place fixed by the job and the input, and returns its
-result table. Running a job again resumes from its checkpoint: files already read are not read
+Each job streams the review files (``reviews.parquet``) of the folder, keeps its table and
+checkpoint under the shared folder (``spark.checkpoint.dir``) in a place fixed by the job and the
+input, and returns its result table. Running a job again resumes from its checkpoint: files already read are not read
 again, so the result stays the same until new review files arrive.
 """
 
@@ -14,6 +14,7 @@ from shelfscope.sources import tables
 from shelfscope.sources.sinks import output_path
 from shelfscope.streaming.reviews import (
     ingest_reviews,
+    stream_current_ratings,
     stream_daily_product_ratings,
     stream_dangling_reviews,
     stream_hourly_ratings,
@@ -48,6 +49,13 @@ def streaming_daily_product_ratings(spark: SparkSession, folder: str) -> DataFra
     return stream_daily_product_ratings(spark, source, table, checkpoint)
 
 
+def current_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ratings that count the latest version of each reviewer's review, kept current as
+    reviews stream in."""
+    source, table, checkpoint = _places(spark, "current_product_ratings", folder)
+    return stream_current_ratings(spark, source, table, checkpoint)
+
+
 def streaming_dangling_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine streamed reviews whose product is missing from the catalogue."""
     source, table, checkpoint = _places(spark, "streaming_dangling_reviews", folder)

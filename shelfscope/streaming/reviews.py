@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfscope.functions.text import clean_double, utc_date_of_micros, utc_date_of_seconds
+from shelfscope.operators.history import last_version, merge_latest
 from shelfscope.operators.joins import distinct_keys
 from shelfscope.operators.reviews import (
     merge_reviewer_partials,
     reviewer_partials,
     reviewer_profiles_from_partials,
+    usable,
 )
 from shelfscope.plans.catalogue import dangling_reviews
 from shelfscope.sources.tables import REVIEWS_SCHEMA
@@ -96,9 +98,8 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
 # ---------------------------------------------------------------- compacted partials
 
 
-def _numbered_children(spark: SparkSession, path: str, prefix: str, committed_only: bool) -> list[int]:
-    """Numbers ``n`` of the children ``<prefix>n`` of ``path`` (only those whose write committed,
-    when asked)."""
+def _numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the children ``<prefix>n`` of ``path`` whose write committed."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -109,7 +110,7 @@ def _numbered_children(spark: SparkSession, path: str, prefix: str, committed_on
         name = status.getPath().getName()
         if not name.startswith(prefix) or not name[len(prefix):].isdigit():
             continue
-        if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             continue
         found.append(int(name[len(prefix):]))
     return sorted(found)
@@ -118,7 +119,7 @@ def _numbered_children(spark: SparkSession, path: str, prefix: str, committed_on
 def _partials(spark: SparkSession, table: str, schema: str, upto: int | None = None) -> DataFrame:
     """The newest committed snapshot with the batch folders after it (up to batch ``upto``
     when given). ``schema`` is the partial schema without ``batch_id``."""
-    snapshots = _numbered_children(spark, f"{table}_compact", "upto=", committed_only=True)
+    snapshots = _numbered_children(spark, f"{table}_compact", "upto=")
     start = snapshots[-1] if snapshots else -1
     parts = read_batches(spark, table, schema + ", batch_id int").where(
         F.col("batch_id") > start
@@ -137,36 +138,20 @@ def read_partials(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return _partials(spark, table, schema)
 
 
-def compact_partials(
-    spark: SparkSession,
-    table: str,
-    checkpoint: str,
-    schema: str,
-    combine: Combine,
-    every: int = 32,
-) -> None:
-    """Merge the partials of every committed batch into a snapshot once ``every`` batches have
-    accumulated since the last one, so reading costs a snapshot plus a few batches.
-
-    Spark never replays a committed batch, so folding committed batches into a snapshot keeps
-    results exactly-once. Batch folders are left in place; readers skip those the newest
-    snapshot covers. Writing the same snapshot again replaces it.
+def compact_partials(spark: SparkSession, table: str, schema: str, combine: Combine, every: int) -> None:
+    """Merge the partials of all batches into a snapshot once ``every`` batches have come since the
+    last one, so reading costs a snapshot plus a few batches.
+
+    Call it when the stream has stopped without an error: all batches are committed then, and
+    Spark never replays those, so results stay exactly-once. Batch folders are left in place;
+    readers skip those that the newest snapshot covers.
     """
-    commits = _numbered_children(spark, f"{checkpoint}/commits", "", committed_only=False)
-    if not commits:
-        return
-    committed = commits[-1]
-    snapshots = _numbered_children(spark, f"{table}_compact", "upto=", committed_only=True)
+    batches = _numbered_children(spark, table, "batch_id=")
+    snapshots = _numbered_children(spark, f"{table}_compact", "upto=")
     start = snapshots[-1] if snapshots else -1
-    pending = [
-        b
-        for b in _numbered_children(spark, table, "batch_id=", committed_only=False)
-        if start < b <= committed
-    ]
-    if len(pending) < every:
-        return
-    merged = combine(_partials(spark, table, schema, upto=committed))
-    merged.write.mode("overwrite").parquet(f"{table}_compact/upto={committed}")
+    if sum(batch > start for batch in batches) >= every:
+        merged = combine(_partials(spark, table, schema, upto=batches[-1]))
+        merged.write.mode("overwrite").parquet(f"{table}_compact/upto={batches[-1]}")
 
 
 # ---------------------------------------------------------------- ingest without repeats
@@ -252,7 +237,7 @@ def stream_reviewer_profiles(
         _write_batch_folder(table)(reviewer_partials(batch), batch_id)
 
     run_available(review_stream(spark, source, max_files_per_trigger), write, checkpoint)
-    compact_partials(spark, table, checkpoint, _PARTIAL_PROFILE_SCHEMA, merge_reviewer_partials, compact_every)
+    compact_partials(spark, table, _PARTIAL_PROFILE_SCHEMA, merge_reviewer_partials, compact_every)
     return reviewer_profiles_from_partials(read_partials(spark, table, _PARTIAL_PROFILE_SCHEMA))
 
 
@@ -304,13 +289,56 @@ def stream_daily_product_ratings(
         _write_batch_folder(table)(daily_partials(batch), batch_id)
 
     run_available(review_stream(spark, source, max_files_per_trigger), write, checkpoint)
-    compact_partials(spark, table, checkpoint, _DAILY_SCHEMA, merge_daily_partials, compact_every)
+    compact_partials(spark, table, _DAILY_SCHEMA, merge_daily_partials, compact_every)
     merged = merge_daily_partials(read_partials(spark, table, _DAILY_SCHEMA))
     return merged.select(
         "asin", "day", "reviews", "rated", (F.col("rating_sum") / F.col("rated")).alias("mean_rating")
     )
 
 
+# ---------------------------------------------------------------- current product ratings
+
+
+_CURRENT_SCHEMA = "asin string, reviewers bigint, rated bigint, mean_rating double"
+
+
+def read_current_ratings(spark: SparkSession, table: str) -> DataFrame:
+    """The ratings that ``stream_current_ratings`` last stored at ``table``."""
+    version = last_version(spark, f"{table}/ratings")
+    if version is None:
+        return spark.createDataFrame([], _CURRENT_SCHEMA)
+    return spark.read.schema(_CURRENT_SCHEMA).parquet(f"{table}/ratings/version={version}")
+
+
+def stream_current_ratings(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Per product: its reviewers, those whose latest review has a rating, and the mean of these.
+
+    ``table`` holds the latest review of each reviewer and product, and the ratings that follow
+    from them after each batch. Repeats and older versions change neither, whatever the order in
+    which they arrive, so a batch that is replayed is harmless.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        versions = usable(batch).select(
+            "reviewerID", "asin", "unixReviewTime", "ingested_at", clean_double(F.col("overall")).alias("overall")
+        )
+        order = ("unixReviewTime", "ingested_at", "overall")
+        latest = merge_latest(batch.sparkSession, f"{table}/latest", versions, order=order)
+        ratings = latest.groupBy("asin").agg(
+            F.count(F.lit(1)).alias("reviewers"), F.count("overall").alias("rated"), F.avg("overall").alias("mean_rating")
+        )
+        ratings.write.mode("overwrite").parquet(f"{table}/ratings/version={batch_id}")
+
+    run_available(review_stream(spark, source, max_files_per_trigger), write, checkpoint)
+    return read_current_ratings(spark, table)
+
+
 # ---------------------------------------------------------------- dangling reviews
 
 

@@ -169,7 +169,7 @@ def test_synonym_laws(spark, data_dir):
 
 
 def test_results_do_not_depend_on_partitioning(spark, odd):
-    from shelfscope.operators.catalogue import neighbour_mean_prices
+    from shelfscope.operators.catalogue import neighbour_mean_prices, related_lists
     from shelfscope.operators.quantiles import exact_quantiles
     from shelfscope.operators.reviews import reviewer_profiles
 
@@ -184,7 +184,8 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     same(reviewer_profiles(reviews), reviewer_profiles(reviews.repartition(13)))
     same(exact_quantiles(products, [], "price", [0.1, 0.5, 0.9]),
          exact_quantiles(products.repartition(5, "asin"), [], "price", [0.1, 0.5, 0.9]))
-    same(neighbour_mean_prices(products), neighbour_mean_prices(products.repartition(7)))
+    apart = products.repartition(7)
+    same(neighbour_mean_prices(related_lists(products), products), neighbour_mean_prices(related_lists(apart), apart))
 
 
 def test_category_pca_matches_numpy(spark):
