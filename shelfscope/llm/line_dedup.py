@@ -1,10 +1,10 @@
 """Passages that a document shares with an earlier one, found line by line and deleted.
 
 Text often has a whole paragraph on a line, and one changed word would hide the rest of it. So a
-line ends at a line break or after a sentence. A repeated line leads from each document that has it to the first one. If the lines that lead to
-the same document hold enough words together, the two documents are aligned with a patience
-diff: lines that are unique in both are matched in order, then what lies between them. Runs of
-matched lines are deleted from the later document.
+line ends at a line break or after a sentence. A repeated line leads from each document that has
+it to the first one. If the lines that lead to the same document hold enough words together, the
+two documents are aligned with a patience diff: lines that are unique in both are matched in
+order, then what lies between them. Runs of matched lines are deleted from the later document.
 """
 
 from __future__ import annotations
