@@ -37,10 +37,11 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target weights."""
     copies = stored(
-        mix_by_rank(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")), new_folder(spark, "mix-copies")
+        mix_by_rank(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")),
+        new_folder(spark, "mix-copies"),
     )
-    read = docs.join(small(copies), "doc_id")
-    return read.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    read = docs.join(small(copies), F.col("doc_id").eqNullSafe(F.col("_id")))
+    return read.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def padded_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
