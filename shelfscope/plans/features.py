@@ -11,6 +11,7 @@ and projected onto their 15 leading principal components with ``StringIndexer``,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import PCA, OneHotEncoder, StringIndexer, Word2Vec
@@ -29,6 +30,8 @@ MIN_COUNT = 100
 WINDOW = 5
 SEED = 102
 TRAINING_PARTITIONS = 4
+#: Word occurrences that one partition trains on; larger inputs get more partitions.
+WORDS_PER_PARTITION = 50_000_000
 NEIGHBOURS = 10
 PCA_COMPONENTS = 15
 
@@ -71,12 +74,13 @@ def word_vectors(
     spark = tokenized.sparkSession
     sentences = tokenized.where(F.col("tokens").isNotNull()).select("tokens")
     counts = token_counts(sentences, min_count)
-    if counts.isEmpty():
+    words = counts.agg(F.sum("occurrences")).head()[0]
+    if words is None:
         return spark.createDataFrame([], _VOCAB_SCHEMA)
     model = Word2Vec(
         vectorSize=vector_size,
         minCount=min_count,
-        numPartitions=partitions,
+        numPartitions=max(partitions, math.ceil(words / WORDS_PER_PARTITION)),
         maxIter=1,
         windowSize=WINDOW,
         seed=seed,
