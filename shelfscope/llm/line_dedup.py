@@ -1,110 +1,70 @@
-"""Passages that a document shares with an earlier one, found line by line and deleted.
+"""Passages that a document shares with an earlier one, found by hash and deleted.
 
 Text often has a whole paragraph on a line, and one changed word would hide the rest of it. So a
-line ends at a line break or after a sentence. A repeated line leads from each document that has
-it to the first one. If the lines that lead to the same document hold enough words together, the
-two documents are aligned with a patience diff: lines that are unique in both are matched in
-order, then what lies between them. Runs of matched lines are deleted from the later document.
+line ends at a line break or after a sentence. From each line on, and up to each line, a document
+has a shortest run of lines with enough words. Every longer run is made up of such runs, and
+whichever document shares it has the same ones. So it is enough to know for each of them the first
+document that has it: wherever they lie, in whatever order and however often, those that an earlier
+document has are deleted.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
+from itertools import accumulate
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.storage import new_folder, small, stored
+from shelfscope.llm.storage import new_folder, small, stored, without
 
 #: A line ends before a line break, after a sentence, and after a full-width stop.
 LINE_END = re.compile(r"[\n.!?。！？](?:(?=\s)|(?<![.!?]))")
+TO_THE_END = (1 << 31) - 1
 
 
-def _longest_ascent(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest part of ``pairs``, ascending by the first number, that ascends by the second."""
-    tops: list[int] = []
-    ends: list[int] = []
-    before: list[int] = []
-    for n, (_, j) in enumerate(pairs):
-        pile = bisect_left(tops, j)
-        before.append(ends[pile - 1] if pile else -1)
-        if pile == len(tops):
-            tops.append(j)
-            ends.append(n)
-        else:
-            tops[pile], ends[pile] = j, n
-    found, n = [], ends[-1] if ends else -1
-    while n >= 0:
-        found.append(pairs[n])
-        n = before[n]
-    return found[::-1]
-
-
-def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """The places of lines of ``a`` and ``b`` that a patience diff matches, in order."""
-    matched, parts = [], [(0, len(a), 0, len(b))]
-    while parts:
-        i, i_end, j, j_end = parts.pop()
-        while i < i_end and j < j_end and a[i] == b[j]:
-            matched.append((i, j))
-            i, j = i + 1, j + 1
-        while i < i_end and j < j_end and a[i_end - 1] == b[j_end - 1]:
-            i_end, j_end = i_end - 1, j_end - 1
-            matched.append((i_end, j_end))
-        if i == i_end or j == j_end:
-            continue
-        once = Counter(a[i:i_end])
-        there = Counter(b[j:j_end])
-        places = {line: n for n, line in enumerate(b[j:j_end], j) if there[line] == 1}
-        anchors = _longest_ascent([(n, places[a[n]]) for n in range(i, i_end) if once[a[n]] == 1 and a[n] in places])
-        if not anchors:
-            continue
-        matched += anchors
-        for (x, y), (x_end, y_end) in zip([(i - 1, j - 1), *anchors], [*anchors, (i_end, j_end)]):
-            parts.append((x + 1, x_end, y + 1, y_end))
-    return sorted(matched)
-
-
-def repeated_lines(lines: list[int], words: list[int], earlier: list[list[int]], least: int) -> list[bool]:
-    """Which of ``lines`` lie in a run of at least ``least`` words that an earlier document has."""
-    gone = [False] * len(lines)
-    for other in earlier:
-        run: list[int] = []
-        last = (-2, -2)
-        for pair in [*align(lines, other), (-2, -2)]:
-            if pair != (last[0] + 1, last[1] + 1):
-                if sum(words[i] for i in run) >= least:
-                    for i in run:
-                        gone[i] = True
-                run = []
-            run.append(pair[0])
-            last = pair
-    return gone
-
-
-def split_lines(text: str) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """The ends of the lines of ``text``, a hash of each without the white space around it, and its
-    words. A line begins with the white space before it, so all lines together are the text."""
+def split_lines(text: str) -> tuple[list[int], list[bytes]]:
+    """The ends of the lines of ``text``, and each line without the white space around it. A line
+    begins with the white space before it, so all lines together are the text."""
     found = (m.start() if m[0] == "\n" else m.end() for m in LINE_END.finditer(text))
-    ends = np.unique([0, *found, len(text)])
-    lines = [text[a:b].encode("utf-8", "surrogatepass").strip() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-    hashes = np.frombuffer(b"".join(blake2b(line, digest_size=8).digest() for line in lines), np.int64)
-    return ends[1:], hashes, [len(line.split()) for line in lines]
+    ends = sorted({*found, len(text)} - {0})
+    return ends, [text[a:b].strip().encode("utf-8", "surrogatepass") for a, b in zip([0, *ends], ends)]
 
 
-def _spans(ends: np.ndarray, gone: list[bool]) -> tuple[list[int], list[int]]:
-    """Where the parts of a text begin that stay, and how long they are."""
-    begins = np.concatenate([[0], ends[:-1]])
-    left = ~np.array(gone, bool)
-    first = np.flatnonzero(left & ~np.concatenate([[False], left[:-1]]))
-    last = np.flatnonzero(left & ~np.concatenate([left[1:], [False]]))
-    return begins[first].tolist(), (ends[last] - begins[first]).tolist()
+def shortest_runs(text: str, least: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """The shortest runs of at least ``least`` words that begin or end with a line of ``text``.
+
+    Gives a hash of each run's lines, where it begins and ends, and how many words of the text lie
+    before its begin and before its end.
+    """
+    ends, lines = split_lines(text)
+    begins = [0, *ends]
+    words = [0, *accumulate(len(line.split()) for line in lines)]
+    digests = [blake2b(line, digest_size=16).digest() for line in lines]
+    enough = 0  # so many lines begin a run that has enough words by now
+    for end in range(1, len(words)):
+        before = enough
+        while words[end] - words[enough] >= least:
+            enough += 1
+        for begin in range(max(0, min(before, enough - 1)), enough):
+            run = blake2b(b"".join(digests[begin:end]), digest_size=8).digest()
+            yield int.from_bytes(run, "little", signed=True), begins[begin], begins[end], words[begin], words[end]
+
+
+def what_stays(runs: Iterable[tuple[int, int, int, int]]) -> tuple[list[int], list[int], int]:
+    """Where the parts of a text begin that lie outside ``runs``, how long they are, and the words
+    inside. The runs are sorted, may overlap, and have their ends in characters, then in words."""
+    starts, sizes, removed, at, counted = [], [], 0, 0, 0
+    for begin, end, word, last_word in runs:
+        if begin > at:
+            starts.append(at)
+            sizes.append(begin - at)
+        removed += max(0, last_word - max(word, counted))
+        at, counted = max(at, end), max(counted, last_word)
+    return [*starts, at], [*sizes, TO_THE_END], removed
 
 
 def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
@@ -119,62 +79,45 @@ def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
     spark = docs.sparkSession
     folder = new_folder(spark, "line-dedup")
 
-    def split(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = [split_lines(text) for text in part["text"]]
-            rows = zip(part["doc_id"], *zip(*found)) if found else []
-            yield pd.DataFrame(rows, columns=["doc_id", "ends", "lines", "words"])
+            found = [(i, *run) for i, text in zip(part["doc_id"], part["text"]) for run in shortest_runs(text, least)]
+            yield pd.DataFrame(found, columns=["doc_id", "run", "begin", "end", "word", "last_word"])
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    lined = stored(
-        texts.mapInPandas(split, "doc_id long, ends array<int>, lines array<long>, words array<int>"), f"{folder}/lines"
-    )
-    each = lined.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("line")).select(
-        "doc_id", F.col("line.lines").alias("line"), F.col("line.words").alias("words")
+    runs = stored(
+        texts.mapInPandas(find, "doc_id long, run long, begin int, end int, word int, last_word int"), f"{folder}/runs"
     )
-    each = each.where("words > 0")
     firsts = stored(
-        each.groupBy("line")
+        runs.groupBy("run")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last")
-        .select("line", "first"),
+        .select("run", "first"),
         f"{folder}/firsts",
     )
-    pairs = stored(
-        each.join(small(firsts), "line")
+    # A document has at most two runs for each of its lines.
+    repeated = (
+        runs.join(small(firsts), "run")
         .where("first < doc_id")
-        .groupBy("doc_id", "first")
-        .agg(F.sum("words").alias("words"))
-        .where(F.col("words") >= least)
-        .select("doc_id", "first"),
-        f"{folder}/pairs",
-    )
-    # A document leads to no more others than it has lines.
-    earlier = (
-        lined.select(F.col("doc_id").alias("first"), F.col("lines").alias("other"))
-        .join(small(pairs), "first")
         .groupBy("doc_id")
-        .agg(F.collect_list("other").alias("others"))
+        .agg(F.sort_array(F.collect_list(F.struct("begin", "end", "word", "last_word"))).alias("runs"))
+        .select("doc_id", "runs.begin", "runs.end", "runs.word", "runs.last_word")
     )
 
-    def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            rows = []
-            for row in part.itertuples():
-                words = row.words.tolist()
-                gone = repeated_lines(row.lines.tolist(), words, [x.tolist() for x in row.others], least)
-                rows.append((row.doc_id, *_spans(row.ends, gone), sum(n for n, cut in zip(words, gone) if cut)))
+            columns = [[ends.tolist() for ends in part[c]] for c in ("begin", "end", "word", "last_word")]
+            rows = [(i, *what_stays(zip(*ends))) for i, *ends in zip(part["doc_id"], *columns)]
             yield pd.DataFrame(rows, columns=["doc_id", "begins", "sizes", "removed"])
 
-    once = lined.join(small(pairs.select("doc_id").distinct()), "doc_id", "left_semi")
     cuts = stored(
-        once.join(earlier, "doc_id")
-        .mapInPandas(compare, "doc_id long, begins array<int>, sizes array<int>, removed long")
-        .where("removed > 0"),
-        f"{folder}/cuts",
+        repeated.mapInPandas(join_up, "doc_id long, begins array<int>, sizes array<int>, removed long"), f"{folder}/cuts"
+    )
+    shared = stored(
+        docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"),
+        f"{folder}/shared-ids",
     )
-    found = F.first(F.struct("begins", "sizes", "removed")).alias("_cut")
-    cut = cuts.groupBy("doc_id").agg(found, F.count(F.lit(1)).alias("n")).where("n = 1").drop("n")
+    cut = without(cuts, shared).select("doc_id", F.struct("begins", "sizes", "removed").alias("_cut"))
     begins, sizes = F.col("_cut.begins"), F.col("_cut.sizes")
     parts = F.transform(begins, lambda begin, i: F.substring("text", begin + 1, F.get(sizes, i)))
     left = F.array_join(parts, "")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.components import components
 from shelfscope.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from shelfscope.llm.line_dedup import align, delete_repeated_passages
+from shelfscope.llm.line_dedup import delete_repeated_passages
 from shelfscope.llm.near_dedup import drop_near_duplicates, near_duplicates, signatures
 from shelfscope.llm.shingles import shingles, word_hashes
 
@@ -91,9 +91,38 @@ def test_components_of_a_chain(spark):
     assert found == {i: 0 for i in range(41)} | {90: 90, 95: 90, 100: 90}
 
 
-def test_alignment_keeps_order():
-    assert align([1, 2, 3, 4, 5], [9, 2, 3, 8, 5, 1]) == [(1, 1), (2, 2), (4, 4)]
-    assert align([7, 7, 1, 7], [7, 7, 1, 7]) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+def _without_repeats(lines, earlier, least=20):
+    """The lines that lie in no run of ``least`` words that one of the ``earlier`` documents has."""
+    gone = set()
+    for other in earlier:
+        for i in range(len(lines)):
+            for j in range(len(other)):
+                size = 0
+                while i + size < len(lines) and j + size < len(other) and lines[i + size] == other[j + size]:
+                    size += 1
+                if sum(len(line.split()) for line in lines[i : i + size]) >= least:
+                    gone.update(range(i, i + size))
+    return [line for i, line in enumerate(lines) if i not in gone]
+
+
+def test_passages_equal_brute_force(spark):
+    # Made-up documents of few different lines: passages repeat, swap places and overlap.
+    draw = random.Random(8)
+    lines = [" ".join(f"w{i}" for _ in range(draw.choice([1, 4, 9, 15, 25]))) for i in range(12)]
+    texts = [[draw.choice(lines) for _ in range(draw.randrange(1, 12))] for _ in range(80)]
+    docs = spark.createDataFrame([(i, "\n".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["removed_words"]) for r in delete_repeated_passages(docs).collect()}
+    for i, text in enumerate(texts):
+        left = "\n".join(_without_repeats(text, texts[:i]))
+        assert found[i] == (left, len(" ".join(text).split()) - len(left.split()))
+
+
+def test_passages_that_repeat_or_swap_places_are_cut(spark):
+    one, two = ("\n".join(" ".join(f"{name}{i}{k}" for k in range(10)) for i in range(3)) for name in "pq")
+    rows = [(1, f"{one}\nbetween\n{one}\n{two}"), (2, f"start\n{two}\nmiddle\n{one}\nend\n{one}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["removed_words"]) for r in delete_repeated_passages(docs).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("start\nmiddle\nend", 90)}
 
 
 def test_passages_are_cut_from_the_later_document(spark, odd_documents):
