@@ -125,6 +125,15 @@ def test_passages_that_repeat_or_swap_places_are_cut(spark):
     assert found == {1: (rows[0][1], 0), 2: ("start\nmiddle\nend", 90)}
 
 
+def test_passages_of_lines_from_many_documents_are_cut(spark):
+    # Each line was first used in another document; document 5 is the first that has them together.
+    lines = [" ".join(f"s{i}{k}" for k in range(12)) for i in range(5)]
+    rows = [*enumerate(lines), (5, "\n".join(lines)), (6, "\n".join(["new", *lines, "end"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["removed_words"]) for r in delete_repeated_passages(docs).collect()}
+    assert found == {i: (text, 0) for i, text in rows[:6]} | {6: ("new\nend", 60)}
+
+
 def test_passages_are_cut_from_the_later_document(spark, odd_documents):
     passage = "\n".join(" ".join(f"p{i}{k}" for k in range(10)) for i in range(3))
     rows = [(1, f"start a\n{passage}\nend a"), (2, f"start b\n{passage}\nend b"), (3, passage), (4, "start a\nother"), (5, None)]
