@@ -27,11 +27,13 @@ TO_THE_END = (1 << 31) - 1
 
 
 def split_lines(text: str) -> tuple[list[int], list[bytes]]:
-    """The ends of the lines of ``text``, and each line without the white space around it. A line
-    begins with the white space before it, so all lines together are the text."""
+    """The ends of the lines of ``text``, and each line without the white space around it. Blank
+    lines belong to the line after them, or to the last one, so all lines together are the text."""
     found = (m.start() if m[0] == "\n" else m.end() for m in LINE_END.finditer(text))
     ends = sorted({*found, len(text)} - {0})
-    return ends, [text[a:b].strip().encode("utf-8", "surrogatepass") for a, b in zip([0, *ends], ends)]
+    lines = [(b, text[a:b].strip()) for a, b in zip([0, *ends], ends)]
+    lines = [(end, line.encode("utf-8", "surrogatepass")) for end, line in lines if line]
+    return [*[end for end, _ in lines[:-1]], len(text)], [line for _, line in lines]
 
 
 def shortest_runs(text: str, least: int) -> Iterator[tuple[int, int, int, int, int]]:

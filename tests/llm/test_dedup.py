@@ -134,6 +134,14 @@ def test_passages_of_lines_from_many_documents_are_cut(spark):
     assert found == {i: (text, 0) for i, text in rows[:6]} | {6: ("new\nend", 60)}
 
 
+def test_blank_lines_do_not_hide_passages(spark):
+    lines = [" ".join(f"v{i}{k}" for k in range(6)) for i in range(5)]
+    rows = [(1, "\n".join(lines)), (2, "start\n\n" + "\n\n \u00a0\n".join(lines) + "\n\nend"), (3, "\n" + "\n\n".join(lines) + "\n\n"), (4, " \n\n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["removed_words"]) for r in delete_repeated_passages(docs).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("start\n\nend", 30), 3: ("", 30), 4: (" \n\n", 0)}
+
+
 def test_passages_are_cut_from_the_later_document(spark, odd_documents):
     passage = "\n".join(" ".join(f"p{i}{k}" for k in range(10)) for i in range(3))
     rows = [(1, f"start a\n{passage}\nend a"), (2, f"start b\n{passage}\nend b"), (3, passage), (4, "start a\nother"), (5, None)]
