@@ -9,6 +9,7 @@ language do is rejected.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Characters that a model tells apart; code 0 is everything but letters, and rare letters share
-#: the last code. Six bits each.
-SYMBOLS, BITS = 64, 6
+#: Bits of a character's code, so that four fit in 64. Code 0 is everything but letters, each letter
+#: of the training texts has its own, and all other letters share the last one.
+BITS = 16
 BATCH_CHARS = 1 << 20
 
 
@@ -50,39 +51,28 @@ def _points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _symbols(points: np.ndarray, letters: np.ndarray) -> np.ndarray:
     """Codes of characters, runs of other characters than letters being one 0."""
-    return letters[np.minimum(points, len(letters) - 1)]
+    return letters[points]
 
 
 def _grams(symbols: np.ndarray, order: int) -> np.ndarray:
     """At each position, the code of the n-gram of ``order`` symbols that ends there."""
-    grams = symbols.astype(np.int32)
+    grams = symbols.astype(np.uint64)
     for back in range(1, order):
-        grams[back:] |= symbols[:-back].astype(np.int32) << (BITS * back)
+        grams[back:] |= symbols[:-back].astype(np.uint64) << (BITS * back)
     return grams
 
 
-def _is_letter(points: np.ndarray) -> np.ndarray:
-    return np.array([chr(p).isalpha() for p in points.tolist()], bool)
-
-
 def _letter_codes(points: np.ndarray) -> np.ndarray:
-    """A code for each code point below the table's end; the end stands for all above."""
+    """A code for each code point there is. The most frequent letters of ``points`` come first."""
+    table = np.array([chr(p).isalpha() for p in range(sys.maxunicode + 1)], np.uint16)
     used, counts = np.unique(points, return_counts=True)
-    alphabetic = _is_letter(used)
-    used, counts = used[alphabetic], counts[alphabetic]
-    table = np.full(0x3000 + 1, 0, np.uint8)
-    table[_is_letter_table()] = SYMBOLS - 1
-    common = used[np.argsort(-counts, kind="stable")][: SYMBOLS - 2]
-    common = common[common < 0x3000]
-    table[common] = np.arange(1, len(common) + 1)
-    table[-1] = SYMBOLS - 1
+    known = table[used] > 0
+    own = used[known][np.argsort(-counts[known], kind="stable")][: (1 << BITS) - 2]
+    table[table > 0] = len(own) + 1
+    table[own] = np.arange(1, len(own) + 1)
     return table
 
 
-def _is_letter_table() -> np.ndarray:
-    return np.append(_is_letter(np.arange(0x3000)), True)
-
-
 def _collapsed(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbols without repeated zeros, and where the texts begin among them."""
     keep = np.ones(len(symbols), bool)
@@ -91,8 +81,8 @@ def _collapsed(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     return symbols[keep], np.concatenate([[0], np.cumsum(keep)])[starts]
 
 
-def _kneser_ney(grams: list[np.ndarray], discount: float = 0.75) -> tuple[list, list, list]:
-    """Interpolated probabilities from the n-grams of one language at each order.
+def _kneser_ney(grams: list[np.ndarray], symbols: int, discount: float = 0.75) -> tuple[list, list, list]:
+    """Interpolated probabilities from the n-grams of one language, of so many ``symbols``, at each order.
 
     The highest order counts occurrences; lower ones count the distinct symbols before. Gives the
     codes, their probabilities and the weights that their followers give to shorter contexts.
@@ -112,7 +102,7 @@ def _kneser_ney(grams: list[np.ndarray], discount: float = 0.75) -> tuple[list,
         kinds = np.bincount(place)
         weight = discount * kinds / total
         if n == 0:
-            lower = np.full(len(codes), 1 / SYMBOLS)
+            lower = np.full(len(codes), 1 / symbols)
         else:
             lower = below[np.searchsorted(levels[n - 1][0], codes & ((1 << (BITS * n)) - 1))]
         below = (counts - discount) / total[place] + weight[place] * lower
@@ -126,6 +116,7 @@ def fit_language_model(texts: list[str], langs: list[str], order: int = 4) -> La
     back to learn how well texts of a language fit."""
     points, _ = _points(texts)
     letters = _letter_codes(points)
+    other = int(letters.max())
     languages = sorted(set(langs))
     held = np.arange(len(texts)) % 5 == 4 if len(texts) >= 50 else np.zeros(len(texts), bool)
     own = []
@@ -133,15 +124,17 @@ def fit_language_model(texts: list[str], langs: list[str], order: int = 4) -> La
         mine = [t for t, lang, h in zip(texts, langs, held) if lang == language and not h] or [""]
         points, starts = _points(mine)
         symbols, _ = _collapsed(_symbols(points, letters), starts)
-        own.append(_kneser_ney([_grams(symbols, n + 1) for n in range(order)]))
+        own.append(_kneser_ney([_grams(symbols, n + 1) for n in range(order)], other + 1))
 
     codes, logs, falls = [], [], []
     for n in range(order):
-        union = np.unique(np.concatenate([c[n] for c, _, _ in own] + [f[n + 1][0] for _, _, f in own if n + 1 < order]))
-        log, fall = np.zeros((len(union), len(own)), np.float32), np.zeros((len(union), len(own)), np.float32)
+        seen = [c[n] for c, _, _ in own] + [f[n + 1][0] for _, _, f in own if n + 1 < order]
+        union = np.unique(np.concatenate(seen)) if n else np.arange(other + 1, dtype=np.uint64)
+        log = np.zeros((len(union), len(own)), np.float32)
+        fall = np.zeros((len(union) if n + 1 < order else 0, len(own)), np.float32)
         for k, (c, p, f) in enumerate(own):
             if n == 0:
-                lower = np.full(len(union), np.log(1 / SYMBOLS) + np.log(f[0][1][0]))
+                lower = np.full(len(union), np.log(1 / (other + 1)) + np.log(f[0][1][0]))
             else:
                 shorter = np.searchsorted(codes[n - 1], union & ((1 << (BITS * n)) - 1))
                 before = np.searchsorted(codes[n - 1], union >> BITS)
@@ -180,8 +173,6 @@ def _log_probabilities(model: LanguageModel, symbols: np.ndarray) -> np.ndarray:
         codes, here = model.codes[n], grams & ((1 << (BITS * (n + 1))) - 1)
         at = np.minimum(np.searchsorted(codes, here), len(codes) - 1)
         hit = codes[at] == here
-        if n == 0:
-            hit[:] = True  # a symbol that no language has is as likely as the first one there is
         values = model.logs[n][at[hit]]
         found[left[hit]] = values if fallen is None else values + fallen[hit]
         if hit.all():

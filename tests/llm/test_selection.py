@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfscope.llm.language import fit_language_model, predict_languages, train_language_model
+from shelfscope.llm.language import fit_language_model, identify, predict_languages, train_language_model
 from shelfscope.llm.mixing import fill_targets, mix_by_rank, route
 from shelfscope.llm.packing import best_limits, pack
 from shelfscope.llm.quality import fit_quality_model, quality, score_quality
@@ -33,6 +33,16 @@ def test_languages(spark, odd_documents):
     assert train_language_model(odd_documents.limit(0)) is None
 
 
+def test_languages_with_many_letters():
+    # Made-up languages, each of 300 letters that lie above U+4E00; half of them are the same.
+    draw = random.Random(6)
+    a, b = (_texts([chr(0x4E00 + i) for i in range(begin, begin + 300)], 80, draw) for begin in (0, 150))
+    model = fit_language_model(a[:60] + b[:60], ["a"] * 60 + ["b"] * 60)
+    found = identify(model, a[60:] + b[60:])
+    assert found["lang_pred"].tolist() == ["a"] * 20 + ["b"] * 20
+    assert not found["rejected"].any()
+
+
 def test_quality(spark, odd_documents):
     # Made-up junk is shouted or repeats a sign after each word.
     draw = random.Random(2)
