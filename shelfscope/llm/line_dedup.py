@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,24 +37,27 @@ def split_lines(text: str) -> tuple[list[int], list[bytes]]:
     return [*[end for end, _ in lines[:-1]], len(text)], [line for _, line in lines]
 
 
-def shortest_runs(text: str, least: int) -> Iterator[tuple[int, int, int, int, int]]:
+def shortest_runs(text: str, least: int) -> tuple[bytes, np.ndarray]:
     """The shortest runs of at least ``least`` words that begin or end with a line of ``text``.
 
-    Gives a hash of each run's lines, where it begins and ends, and how many words of the text lie
-    before its begin and before its end.
+    Gives a hash of eight bytes for each run's lines, and in four rows where the runs begin and end
+    and how many words of the text lie before their begins and before their ends.
     """
     ends, lines = split_lines(text)
-    begins = [0, *ends]
-    words = [0, *accumulate(len(line.split()) for line in lines)]
-    digests = [blake2b(line, digest_size=16).digest() for line in lines]
+    words = [0, *accumulate([len(line.split()) for line in lines])]
+    digests = b"".join([blake2b(line, digest_size=16).digest() for line in lines])
+    first, last = [], []
     enough = 0  # so many lines begin a run that has enough words by now
     for end in range(1, len(words)):
         before = enough
         while words[end] - words[enough] >= least:
             enough += 1
         for begin in range(max(0, min(before, enough - 1)), enough):
-            run = blake2b(b"".join(digests[begin:end]), digest_size=8).digest()
-            yield int.from_bytes(run, "little", signed=True), begins[begin], begins[end], words[begin], words[end]
+            first.append(begin)
+            last.append(end)
+    runs = b"".join([blake2b(digests[16 * i : 16 * j], digest_size=8).digest() for i, j in zip(first, last)])
+    places = np.array([[0, *ends], [0, *ends], words, words], np.int32) if first else np.zeros((4, 1), np.int32)
+    return runs, np.stack([row[np.array(at, np.int64)] for row, at in zip(places, (first, last, first, last))])
 
 
 def what_stays(runs: Iterable[tuple[int, int, int, int]]) -> tuple[list[int], list[int], int]:
@@ -83,8 +87,11 @@ def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
 
     def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = [(i, *run) for i, text in zip(part["doc_id"], part["text"]) for run in shortest_runs(text, least)]
-            yield pd.DataFrame(found, columns=["doc_id", "run", "begin", "end", "word", "last_word"])
+            if len(part):
+                runs, places = zip(*[shortest_runs(text, least) for text in part["text"]])
+                ids = np.repeat(part["doc_id"].to_numpy(), [len(run) // 8 for run in runs])
+                ends = zip(["begin", "end", "word", "last_word"], np.concatenate(places, axis=1))
+                yield pd.DataFrame({"doc_id": ids, "run": np.frombuffer(b"".join(runs), np.int64), **dict(ends)})
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     runs = stored(
@@ -97,9 +104,10 @@ def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
         .select("run", "first"),
         f"{folder}/firsts",
     )
-    # A document has at most two runs for each of its lines.
+    # Repeated runs grow with the texts and soon are too many for a broadcast, so this join always
+    # shuffles. A document has at most two runs for each of its lines.
     repeated = (
-        runs.join(small(firsts), "run")
+        runs.join(firsts.hint("merge"), "run")
         .where("first < doc_id")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("begin", "end", "word", "last_word"))).alias("runs"))
