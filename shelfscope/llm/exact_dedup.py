@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.storage import new_folder, small, stored, without
+from shelfscope.llm.storage import new_folder, small, stored
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -59,14 +59,14 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(k, v)
 
 
-def _located(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with the file and row each document is read from. Documents that
-    don't come from Parquet files are stored first."""
+def _with_places(docs: DataFrame) -> DataFrame:
+    """``docs`` with _file and _row, where each row is read from. Rows that don't come from Parquet
+    files are stored first."""
     try:
         place = docs.metadataColumn("_metadata")
-        return docs.select("doc_id", "text", place["file_path"].alias("file"), place["row_index"].alias("row"))
+        return docs.select("*", place["file_path"].alias("_file"), place["row_index"].alias("_row"))
     except AnalysisException:
-        return _located(stored(docs.select("doc_id", "text"), new_folder(docs.sparkSession, "documents")))
+        return _with_places(stored(docs, new_folder(docs.sparkSession, "documents")))
 
 
 def track_digests(arrivals: DataFrame, table: str, checkpoint: str) -> None:
@@ -100,9 +100,17 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     doc_id stays, a NULL doc_id coming last; of repeated rows with that id, one stays. Other
     columns are ignored. An empty table gives no rows.
     """
-    spark = docs.sparkSession
+    found = _judged(_with_places(docs.select("doc_id", "text")), digest)
+    return found.select("doc_id", "keep_id", "group_size", "kept", "digest")
+
+
+def _judged(placed: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+    """What ``exact_duplicates`` gives, with the file and row of each document."""
+    spark = placed.sparkSession
     folder = new_folder(spark, "exact-dedup")
-    content = _located(docs).withColumn("text", normal_text(F.col("text")))
+    content = placed.select(
+        "doc_id", normal_text(F.col("text")).alias("text"), F.col("_file").alias("file"), F.col("_row").alias("row")
+    )
     seen = stored(content.select("doc_id", "file", "row", digest(F.col("text")).alias("digest")), f"{folder}/seen")
 
     track_digests(spark.readStream.schema(seen.schema).parquet(f"{folder}/seen"), f"{folder}/classes", f"{folder}/state")
@@ -136,22 +144,19 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
         F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
         (own | ((F.col("first.file") == F.col("file")) & (F.col("first.row") == F.col("row")))).alias("kept"),
         "digest",
+        "file",
+        "row",
     )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, as ``exact_duplicates`` has them.
+    """``docs`` with one row of each group of equal texts, the one that ``exact_duplicates`` keeps.
 
-    Rows without a doc_id can't be told apart by it and stay. Of rows that repeat both the doc_id
-    and the text of a row that stays, one is left.
+    Each row counts by itself, whether or not others have its doc_id or it has none.
     """
-    folder = new_folder(docs.sparkSession, "exact-dedup-kept")
-    found = stored(
-        exact_duplicates(docs).where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id", "keep_id"), folder
+    placed = _with_places(docs)
+    copies = stored(
+        _judged(placed).where(~F.col("kept")).select(F.col("file").alias("_file"), F.col("row").alias("_row")),
+        new_folder(docs.sparkSession, "exact-dedup-dropped"),
     )
-    rest = without(docs, found.where("doc_id != keep_id").select("doc_id"))
-    again = found.where("doc_id = keep_id").select("doc_id").distinct()
-    if again.isEmpty():
-        return rest
-    one = docs.join(small(again), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return without(rest, again).unionByName(one)
+    return placed.join(small(copies, PLACED_ROWS), ["_file", "_row"], "left_anti").select(*docs.columns)

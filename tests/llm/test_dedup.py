@@ -34,6 +34,12 @@ def test_exact_groups(odd_documents):
     assert exact_duplicates(odd_documents.limit(0)).isEmpty()
 
 
+def test_copies_are_dropped_row_by_row(spark):
+    rows = [(1, "Y"), (5, "X"), (5, "Y"), (None, "Z"), (None, "Z"), (None, "Y")]
+    kept = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "Y"), (5, "X"), (None, "Z")]
+
+
 def test_unlike_texts_with_one_digest_stay_apart(spark):
     docs = spark.createDataFrame([(i, f"text {i % 7}") for i in range(60)], "doc_id long, text string")
     found = exact_duplicates(docs, lambda text: F.lit(b"same")).collect()
