@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm.sampling import piece
+
 UNKNOWN = "und"
 #: Bits of a character's code, so that four fit in 64. Code 0 is everything but letters, each letter
 #: of the training texts has its own, and all other letters share the last one.
@@ -237,14 +239,14 @@ def identify(model: LanguageModel, texts: list[str | None]) -> pd.DataFrame:
 def language_sample(labelled: DataFrame, texts_each: int = 500, chars: int = 20_000) -> tuple[list[str], list[str]]:
     """Up to ``texts_each`` labelled texts for each language, in an order drawn by text.
 
-    Models are fit on this bounded sample alone. A text of more than ``chars`` characters is left
-    out of the sample; it is scored whole like every other.
+    Models are fit on this bounded sample alone. Of a text of more than ``chars`` characters it has
+    a piece from anywhere in it; the text is scored whole like every other.
     """
-    usable = labelled.where("lang is not null and text is not null").where(F.length("text") <= chars)
+    usable = labelled.where("lang is not null and text is not null")
     draw = F.xxhash64("text")
     chosen = (
         usable.groupBy("lang", F.pmod(draw, F.lit(texts_each)).alias("place"))
-        .agg(F.min_by("text", draw).alias("text"))
+        .agg(F.min_by(piece(F.col("text"), chars), draw).alias("text"))
         .orderBy("lang", "place")
         .collect()
     )

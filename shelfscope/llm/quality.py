@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm.sampling import piece
 from shelfscope.llm.storage import new_folder, stored
 
 #: A filter sees two steps of bytes. Two neighbouring blocks of steps are a chunk.
@@ -141,8 +142,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, each: int = 2000, lo
     """Train on a bounded sample of ``docs`` (doc_id, text) with ``labels`` (doc_id, label).
 
     The sample has up to ``each`` documents of each label, drawn by doc_id; each stands for its
-    share of the labelled documents. Texts of more than ``longest`` characters are left out of
-    it. Gives None unless both labels occur.
+    share of the labelled documents. Of a text of more than ``longest`` characters it has a piece
+    from anywhere in it. Gives None unless both labels occur.
     """
     draw = F.xxhash64("doc_id")
     known = labels.where("label in (0, 1) and doc_id is not null")
@@ -152,7 +153,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, each: int = 2000, lo
         ),
         new_folder(docs.sparkSession, "quality-sample"),
     )
-    texts = docs.where("text is not null").where(F.length("text") <= longest).select("doc_id", "text")
+    texts = docs.where("text is not null").select("doc_id", piece(F.col("text"), longest).alias("text"))
     sample = texts.join(F.broadcast(drawn), "doc_id").orderBy("label", "place", "text").collect()  # 2 * each rows
     if len({r["label"] for r in sample}) < 2:
         return None

@@ -6,10 +6,10 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfscope.llm.language import fit_language_model, identify, predict_languages, train_language_model
+from shelfscope.llm.language import fit_language_model, identify, language_sample, predict_languages, train_language_model
 from shelfscope.llm.mixing import fill_targets, mix_by_rank, route
 from shelfscope.llm.packing import best_limits, pack
-from shelfscope.llm.quality import fit_quality_model, quality, score_quality
+from shelfscope.llm.quality import fit_quality_model, quality, score_quality, train_quality_model
 from shelfscope.llm.shards import byte_shards
 from shelfscope.llm.url_filter import Rule, judge_urls
 from shelfscope.llm.vector_search import nearest, quantized
@@ -43,6 +43,18 @@ def test_languages_with_many_letters():
     assert not found["rejected"].any()
 
 
+def test_models_learn_from_long_texts(spark):
+    # Made-up texts; those of b are all longer than what a sample takes of one text.
+    draw = random.Random(9)
+    a, b = _texts("aaaeioubcd", 20, draw), [text * 60 for text in _texts("aeioufghkk", 20, draw)]
+    rows = [(i, text, "ab"[i >= 20], int(i >= 20)) for i, text in enumerate(a + b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, label int")
+    texts, langs = language_sample(docs)
+    assert set(langs) == {"a", "b"} and max(map(len, texts)) == 20_000
+    assert all(any(text in whole for whole in a + b) for text in texts)
+    assert train_quality_model(docs, docs.select("doc_id", "label")) is not None
+
+
 def test_quality(spark, odd_documents):
     # Made-up junk is shouted or repeats a sign after each word.
     draw = random.Random(2)
