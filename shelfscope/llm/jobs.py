@@ -5,17 +5,23 @@ Each job takes ``(spark, folder)`` and reads whole tables ``<folder>/<name>.parq
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.exact_dedup import exact_duplicates
 from shelfscope.llm.language import predict_languages, train_language_model
 from shelfscope.llm.line_dedup import delete_repeated_passages
+from shelfscope.llm.manifest import folded, prove, row_digest
 from shelfscope.llm.mixing import mix_by_rank
 from shelfscope.llm.near_dedup import near_duplicates
 from shelfscope.llm.packing import pack
 from shelfscope.llm.quality import score_quality, train_quality_model
+from shelfscope.llm.quality_rules import apply_quality_rules, train_quality_rules
 from shelfscope.llm.shards import byte_shards
+from shelfscope.llm.storage import new_folder, stored
+from shelfscope.llm.token_alignment import align_tokens, score_links
 from shelfscope.llm.url_filter import Rule, judge_urls
 from shelfscope.llm.vector_search import nearest, quantized
 from shelfscope.sources.tables import table_path
@@ -100,3 +106,49 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as sequences in padded batches of like length."""
     return pack(_table(spark, folder, "documents"))
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer match in every document.
+
+    ``tokenizers`` is the folder of their files, by default the one that TOKENIZER_DIR names.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(
+        _table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model"
+    )
+    digest = F.when(F.col("n_first") > 0, F.sha2("groups", 256)).otherwise("")
+    kept = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), new_folder(spark, "token-links"))
+    return score_links(kept).select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), F.col("n_links").alias("n_groups"),
+        "n_links", "n_best", "count_sum", "groups_sha256",
+    )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A digest of all documents, and for each the proof that it is among them.
+
+    The proofs are then tried on documents as they might come back: one in seven has a wrong number
+    of characters and must fail.
+    """
+    docs = _table(spark, folder, "documents")
+    before, after = [F.col("doc_id"), F.col("source"), F.col("lang")], F.col("text")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = docs.withColumn("leaf", row_digest(*before, F.col("n_chars"), after)).select(
+        "doc_id", "lang", "leaf",
+        F.when(changed, row_digest(*before, F.col("n_chars") + 1, after)).otherwise(F.col("leaf")).alias("received"),
+    )
+    proved = prove(rows, F.col("lang"), F.col("doc_id"), F.col("leaf"))
+    siblings = F.array_join(F.zip_with("before", "after", lambda a, b: F.concat(a, b)), "")
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        folded(F.col("received"), F.col("before"), F.col("after")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of words, symbols and repeats for every document, and whether it is worth keeping."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    judged = apply_quality_rules(docs, train_quality_rules(docs, labels))
+    return judged.select(*[c for c in judged.columns if c != "chance"])
