@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 #: A space after a character that isn't white space: a word may end before it.
 WORD_END = re.compile(r"(?<=\S) ")
 #: Each Python worker keeps up to twice so many words with their tokens, of up to so many characters.
-KEPT_WORDS, LONGEST_KEPT = 300_000, 64
+KEPT_WORDS, LONGEST_KEPT = 150_000, 64
 BATCH_BYTES = 1 << 22
 
 
