@@ -3,6 +3,8 @@ price-rating correlation, top categories and dangling references, and the combin
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from shelfscope.functions.missing import MISSING_TOKENS, is_missing
 from shelfscope.functions.text import clean_double, round_half_even
 from shelfscope.operators.catalogue import with_top_category
 from shelfscope.operators.joins import distinct_keys
+from shelfscope.operators.ordering import with_total_before
 from shelfscope.operators.quantiles import column_quantiles
 from shelfscope.operators.summaries import rating_figures, rating_partials, weighted_pearson
 from shelfscope.plans.catalogue import (
@@ -19,7 +22,7 @@ from shelfscope.plans.catalogue import (
     dangling_related_count,
 )
 from shelfscope.sources import tables
-from shelfscope.sources.sinks import ensure_checkpoint_dir, output_path, write_json
+from shelfscope.sources.sinks import ensure_checkpoint_dir, output_path, write_json, write_table
 
 
 def null_percent(df: DataFrame) -> DataFrame:
@@ -125,6 +128,43 @@ def price_statistics(products: DataFrame, digits: int | None = 2) -> DataFrame:
     return row.select(*[round_half_even(F.col(c), digits).alias(c) for c in cols])
 
 
+def average_ranks(values: DataFrame, column: str, folder: str) -> DataFrame:
+    """The rank of each value of ``column`` among all pairs of ``values`` (column, n), where equal
+    values share the mean of the ranks they take up. Gives column and ``<column>_rank``."""
+    counts = values.groupBy(column).agg(F.sum("n").alias("_pairs"))
+    before = with_total_before(counts, [column], F.col("_pairs"), "_below", f"{folder}/{column}-ranks")
+    return before.select(column, (F.col("_below") + (F.col("_pairs") + 1) / 2).alias(f"{column}_rank"))
+
+
+def rank_correlation(reviews: DataFrame, products: DataFrame, folder: str) -> DataFrame:
+    """Spearman's correlation of price and rating over every pair of a review and a product row with
+    one asin: rank_correlation and n_pairs.
+
+    A rank depends only on how many pairs have smaller values, so pairs are counted for each price
+    and rating and never written out.
+    """
+    rated = reviews.select("asin", clean_double(F.col("overall")).alias("rating")).where("rating is not null")
+    priced = products.select("asin", clean_double(F.col("price")).alias("price")).where("price is not null")
+    ratings = rated.groupBy("asin", "rating").agg(F.count(F.lit(1)).alias("ratings"))
+    prices = priced.groupBy("asin", "price").agg(F.count(F.lit(1)).alias("rows"))
+    values = write_table(
+        ratings.join(prices, "asin").groupBy("price", "rating").agg(F.sum(F.col("ratings") * F.col("rows")).alias("n")),
+        f"{folder}/values",
+    )
+    ranked = values.join(average_ranks(values, "price", folder), "price").join(average_ranks(values, "rating", folder), "rating")
+    y = F.col("rating_rank")
+    pairs = ranked.select("n", F.col("price_rank").alias("x"), y.alias("y_mean"), F.lit(0.0).alias("y_m2"), y.alias("y_min"), y.alias("y_max"))
+    return weighted_pearson(pairs, []).select(
+        F.col("correlation").alias("rank_correlation"), F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs")
+    )
+
+
+def price_rating_rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether dearer products are rated higher, by ranks, so that a few extreme prices don't decide."""
+    run = f"{output_path(spark, 'price_rating_rank_correlation', folder)}/{uuid.uuid4().hex}"
+    return rank_correlation(tables.reviews(spark, folder), tables.products(spark, folder), run)
+
+
 def price_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, standard deviation, median, minimum and maximum of product price, rounded."""
     return price_statistics(tables.products(spark, folder))

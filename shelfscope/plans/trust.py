@@ -16,7 +16,9 @@ def trust_signals(reviews: DataFrame) -> DataFrame:
     different names gave it, of whatever products. Texts and whole rows are compared by their
     SHA-256 digests, so that no text is shuffled.
     """
-    whole = F.to_json(F.struct(*reviews.columns), {"ignoreNullFields": "false"})
+    # JSON has milliseconds, so times are compared as microseconds.
+    exact = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in reviews.dtypes]
+    whole = F.to_json(F.struct(*exact), {"ignoreNullFields": "false"})
     rows = (
         reviews.where(F.col("asin").isNotNull())
         .select(
