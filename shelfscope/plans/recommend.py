@@ -23,66 +23,96 @@ PRIOR = 5.0
 
 @dataclass
 class RatingModel:
-    """Vectors of reviewers and products whose inner product is the predicted rating.
+    """A rating is the mean, plus what the product and the reviewer add to it, plus what the product of
+    their factors explains, each part with its weight.
 
-    ``reviewers`` has reviewer and vector, ``products`` has product and vector. The first two values
-    hold what the reviewer and the product add to the mean rating.
+    ``reviewers`` has reviewer, reviewer_adds and factors; ``products`` has product, product_adds and
+    factors.
     """
 
     mean: float
     reviewers: DataFrame
     products: DataFrame
+    weights: tuple[float, ...] = (1.0, 1.0, 1.0)
 
 
-def _offsets(ratings: DataFrame, key: str, name: str) -> DataFrame:
+PARTS = ["product_adds", "reviewer_adds", "explained"]
+
+
+def _offsets(ratings: DataFrame, key: str) -> DataFrame:
     """How far the ratings (column ``left``) of each ``key`` lie from 0, drawn towards 0 if they are few."""
-    return ratings.groupBy(key).agg((F.sum("left") / (F.count(F.lit(1)) + F.lit(PRIOR))).alias(name))
+    return ratings.groupBy(key).agg((F.sum("left") / (F.count(F.lit(1)) + F.lit(PRIOR))).alias(f"{key}_adds"))
 
 
 def fit_ratings(ratings: DataFrame, folder: str, rank: int = 8, seed: int = 42) -> RatingModel:
-    """Factorise ``ratings`` (reviewer and product as whole numbers, rating; a written table).
-
-    A rating is the mean, plus what the product and the reviewer add to it, plus what factors
-    explain of the rest.
-    """
+    """Learn from ``ratings`` (reviewer and product as whole numbers, rating; a written table)."""
     ensure_checkpoint_dir(ratings.sparkSession)
     mean = ratings.agg(F.avg("rating")).head()[0] or 0.0
     rows = ratings.withColumn("left", F.col("rating") - mean)
-    by_product = write_table(_offsets(rows, "product", "product_adds"), f"{folder}/by-product")
+    by_product = write_table(_offsets(rows, "product"), f"{folder}/by-product")
     rows = rows.join(by_product, "product").withColumn("left", F.col("left") - F.col("product_adds"))
-    by_reviewer = write_table(_offsets(rows, "reviewer", "reviewer_adds"), f"{folder}/by-reviewer")
+    by_reviewer = write_table(_offsets(rows, "reviewer"), f"{folder}/by-reviewer")
     rest = write_table(
         rows.join(by_reviewer, "reviewer").select("reviewer", "product", (F.col("left") - F.col("reviewer_adds")).alias("rest")),
         f"{folder}/rest",
     )
-    factors = ALS(
+    found = ALS(
         rank=rank, maxIter=8, regParam=0.3, userCol="reviewer", itemCol="product", ratingCol="rest", seed=seed, checkpointInterval=4
     ).fit(rest)
-
-    def vectors(found: DataFrame, adds: DataFrame, key: str, first: list) -> DataFrame:
-        values = F.concat(F.array(*first).cast("array<float>"), F.col("features"))
-        joined = adds.join(found.withColumnRenamed("id", key), key)
-        return write_table(joined.select(key, values.alias("vector")), f"{folder}/{key}-vectors")
-
+    factors = lambda table, key: table.withColumnsRenamed({"id": key, "features": "factors"})
     return RatingModel(
         mean,
-        vectors(factors.userFactors, by_reviewer, "reviewer", [F.col("reviewer_adds") + mean, F.lit(1)]),
-        vectors(factors.itemFactors, by_product, "product", [F.lit(1), F.col("product_adds")]),
+        write_table(by_reviewer.join(factors(found.userFactors, "reviewer"), "reviewer"), f"{folder}/reviewers"),
+        write_table(by_product.join(factors(found.itemFactors, "product"), "product"), f"{folder}/products"),
     )
 
 
-def predict_ratings(model: RatingModel, pairs: DataFrame) -> DataFrame:
-    """Adds prediction to ``pairs`` (reviewer, product). Who or what has no vector counts as average."""
-    product = F.aggregate(F.zip_with("vector", "other", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
-    none = [F.col("other")[1], F.col("vector")[0], F.lit(model.mean)]
+def _with_parts(model: RatingModel, pairs: DataFrame) -> DataFrame:
+    """Adds ``PARTS`` to ``pairs`` (reviewer, product). Those that the model doesn't know add nothing."""
+    explained = F.aggregate(F.zip_with("factors", "others", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
     return (
         pairs.join(model.reviewers, "reviewer", "left")
-        .join(model.products.withColumnRenamed("vector", "other"), "product", "left")
-        .withColumn("prediction", F.coalesce(product, none[0] + model.mean, none[1], none[2]))
-        .drop("vector", "other")
+        .join(model.products.withColumnRenamed("factors", "others"), "product", "left")
+        .withColumn("explained", explained)
+        .drop("factors", "others")
+        .fillna(0.0, PARTS)
     )
 
 
+def predict_ratings(model: RatingModel, pairs: DataFrame) -> DataFrame:
+    """Adds prediction to ``pairs`` (reviewer, product)."""
+    guess = sum((F.col(part) * weight for part, weight in zip(PARTS, model.weights)), F.lit(model.mean))
+    return _with_parts(model, pairs).withColumn("prediction", guess).drop(*PARTS)
+
+
+def weigh_parts(model: RatingModel, ratings: DataFrame) -> tuple[float, ...]:
+    """How much each part of ``model`` says about ``ratings`` that it wasn't fitted to: weights from 0
+    (nothing) to 1 with the least squared error."""
+    left = F.col("rating") - model.mean
+    sums = [F.sum(F.col(a) * (left if b == "left" else F.col(b))) for a in PARTS for b in [*PARTS, "left"]]
+    table = np.array([x or 0.0 for x in _with_parts(model, ratings).agg(*sums).head()]).reshape(3, 4)
+    used, weights = [0, 1, 2], np.zeros(3)
+    while used:
+        square = table[np.ix_(used, used)]
+        found = np.linalg.solve(square + np.eye(len(used)) * (1e-9 + 0.01 * square.trace()), table[used, 3])
+        if found.min() >= 0:
+            weights[used] = np.minimum(found, 1)
+            break
+        used.pop(int(found.argmin()))
+    return tuple(weights.tolist())
+
+
+def rating_vectors(model: RatingModel) -> tuple[DataFrame, DataFrame]:
+    """Vectors of reviewers (reviewer, vector) and products (product, vector) whose inner product is
+    the predicted rating."""
+    product, reviewer, explained = model.weights
+    first = lambda *values: F.array(*values).cast("array<float>")
+    scaled = F.transform("factors", lambda x: (x * explained).cast("float"))
+    own = F.concat(first(F.lit(model.mean) + reviewer * F.col("reviewer_adds"), F.lit(1)), scaled)
+    other = F.concat(first(F.lit(1), product * F.col("product_adds")), F.col("factors"))
+    return model.reviewers.select("reviewer", own.alias("vector")), model.products.select("product", other.alias("vector"))
+
+
 def _best_of_block(k: int):
     """The ``k`` best products of a block for each reviewer of a block, without those they know."""
 
@@ -108,20 +138,21 @@ def _best_of_block(k: int):
     return run
 
 
-def best_products(model: RatingModel, known: DataFrame, k: int = 10, block: int = 2000) -> DataFrame:
-    """For each reviewer, the ``k`` products with the highest predicted ratings, without the pairs in
-    ``known`` (reviewer, product). Gives reviewer, rank, product and prediction.
+def best_products(reviewers: DataFrame, products: DataFrame, known: DataFrame, k: int = 10, block: int = 2000) -> DataFrame:
+    """For each of ``reviewers`` (reviewer, vector), the ``k`` of ``products`` (product, vector) with
+    the highest inner products, without the pairs in ``known`` (reviewer, product). Gives reviewer,
+    rank, product and prediction. Of equal ones the product with the smaller number comes first.
 
     Reviewers and products meet in blocks of about ``block`` each, as matrices. A known pair goes to
     the one task that has both, so someone with very many reviews is spread over all of them.
     """
-    rows, columns = (max(1, -(-part.count() // block)) for part in (model.reviewers, model.products))
+    rows, columns = (max(1, -(-part.count() // block)) for part in (reviewers, products))
     place = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     none, vector = F.lit(None).cast("long"), F.lit(None).cast("array<float>")
     parts = [
-        model.reviewers.select(F.lit("reviewer").alias("kind"), "reviewer", none.alias("product"), "vector", place("reviewer", rows).alias("i"), every(columns).alias("j")),
-        model.products.select(F.lit("product").alias("kind"), none.alias("reviewer"), "product", "vector", every(rows).alias("i"), place("product", columns).alias("j")),
+        reviewers.select(F.lit("reviewer").alias("kind"), "reviewer", none.alias("product"), "vector", place("reviewer", rows).alias("i"), every(columns).alias("j")),
+        products.select(F.lit("product").alias("kind"), none.alias("reviewer"), "product", "vector", every(rows).alias("i"), place("product", columns).alias("j")),
         known.select(F.lit("known").alias("kind"), "reviewer", "product", vector.alias("vector"), place("reviewer", rows).alias("i"), place("product", columns).alias("j")),
     ]
     met = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("i", "j")
@@ -135,6 +166,28 @@ def _numbered(keys: DataFrame, key: str, number: str, folder: str) -> DataFrame:
     return write_table(with_total_before(keys, [key], F.lit(1), number, f"{folder}-ranged"), folder)
 
 
+def tried_model(ratings: DataFrame, folder: str) -> RatingModel:
+    """A model of all ``ratings`` (reviewer, product, rating), its parts weighed on ratings kept back.
+
+    A fifth of the ratings is kept back from a first model. Half of them weigh its parts; its error
+    on the other half, beside that of the mean rating, is written to ``folder``/report.
+    """
+    fold = F.pmod(F.xxhash64("reviewer", "product", F.lit(42)), F.lit(10))
+    fitted = write_table(ratings.where(fold > 1), f"{folder}/fitted")
+    weights = (1.0, 1.0, 1.0)
+    if not fitted.isEmpty():
+        trial = fit_ratings(fitted, f"{folder}/trial")
+        trial.weights = weights = weigh_parts(trial, ratings.where(fold == 0))
+        error = lambda guess: F.sqrt(F.avg(F.pow(F.col("rating") - guess, 2)))
+        report = predict_ratings(trial, ratings.where(fold == 1)).agg(
+            error(F.col("prediction")).alias("rmse"), error(F.lit(trial.mean)).alias("rmse_of_mean"), F.count(F.lit(1)).alias("ratings")
+        )
+        write_json(report, f"{folder}/report")
+    model = fit_ratings(ratings, f"{folder}/model")
+    model.weights = weights
+    return model
+
+
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten products for every reviewer with a rating, of those in the catalogue that somebody has
     rated and that they have not reviewed. The error on ratings kept back is written as a report."""
@@ -147,22 +200,14 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     products = _numbered(distinct_keys(pairs, "asin"), "asin", "product", f"{run}/products")
     numbered = write_table(pairs.join(reviewers, "reviewerID").join(products, "asin").select("reviewer", "product", "rating"), f"{run}/numbered")
     ratings = numbered.where("rating is not null")
-
-    kept_back = F.pmod(F.xxhash64("reviewer", "product", F.lit(42)), F.lit(10)) == 0
-    fitted = write_table(ratings.where(~kept_back), f"{run}/fitted")
-    if not fitted.isEmpty():
-        trial = fit_ratings(fitted, f"{run}/trial")
-        error = lambda guess: F.sqrt(F.avg(F.pow(F.col("rating") - guess, 2)))
-        tried = predict_ratings(trial, ratings.where(kept_back))
-        write_json(tried.agg(error(F.col("prediction")).alias("rmse"), error(F.lit(trial.mean)).alias("rmse_of_mean"), F.count(F.lit(1)).alias("ratings")), f"{run}/report")
     if ratings.isEmpty():
         none = F.lit(None)
         return reviewers.limit(0).select("reviewerID", none.cast("int").alias("rank"), none.cast("string").alias("asin"), none.cast("double").alias("predicted_rating"))
 
-    model = fit_ratings(write_table(ratings, f"{run}/ratings"), f"{run}/model")
+    own, others = rating_vectors(tried_model(write_table(ratings, f"{run}/ratings"), run))
     catalogue = distinct_keys(tables.products(spark, folder), "asin").join(products, "asin").select("product")
-    model.products = write_table(model.products.join(catalogue, "product"), f"{run}/candidates")
-    best = best_products(model, numbered)
+    candidates = write_table(others.join(catalogue, "product"), f"{run}/candidates")
+    best = best_products(own, candidates, numbered)
     return best.join(reviewers, "reviewer").join(products, "product").select(
         "reviewerID", F.col("rank").cast("int"), "asin", F.col("prediction").alias("predicted_rating")
     )

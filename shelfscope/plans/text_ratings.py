@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, NGram, Normalizer, VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,28 +23,27 @@ def in_fit_part(text: Column, share: float = 0.75, seed: int = SEED) -> Column:
     return F.pmod(F.xxhash64(text, F.lit(seed)), F.lit(parts)) < round(share * parts)
 
 
-def with_words(reviews: DataFrame) -> DataFrame:
-    """Adds words: the runs of letters, digits and apostrophes of reviewText, in lower case."""
-    return reviews.withColumn("words", F.regexp_extract_all(F.lower("reviewText"), F.lit(r"[\p{L}\p{N}']+"), F.lit(0)))
+def with_features(reviews: DataFrame) -> DataFrame:
+    """Adds features to ``reviews`` (reviewText): which words and pairs of words the text has, by hash.
+    All texts have the same length as vectors."""
+    words = F.regexp_extract_all(F.lower("reviewText"), F.lit(r"[\p{L}\p{N}']+"), F.lit(0))
+    stages = PipelineModel([
+        NGram(n=2, inputCol="_words", outputCol="_pairs"),
+        HashingTF(numFeatures=FEATURES, binary=True, inputCol="_words", outputCol="_single"),
+        HashingTF(numFeatures=FEATURES, binary=True, inputCol="_pairs", outputCol="_double"),
+        VectorAssembler(inputCols=["_single", "_double"], outputCol="_both"),
+        Normalizer(inputCol="_both", outputCol="features"),
+    ])
+    return stages.transform(reviews.withColumn("_words", words)).select(*reviews.columns, "features")
 
 
-def fit_text_ratings(rated: DataFrame) -> PipelineModel:
-    """A linear model of overall from hashed words and pairs of words of reviewText in ``rated``.
-
-    Every text has the same weight in features, whatever its length.
-    """
-    stages = [NGram(n=2, inputCol="words", outputCol="pairs")]
-    for words in ("words", "pairs"):
-        stages += [
-            HashingTF(numFeatures=FEATURES, inputCol=words, outputCol=f"{words}_counts"),
-            IDF(minDocFreq=2, inputCol=f"{words}_counts", outputCol=f"{words}_weights"),
-            Normalizer(inputCol=f"{words}_weights", outputCol=f"{words}_features"),
-        ]
-    stages += [
-        VectorAssembler(inputCols=["words_features", "pairs_features"], outputCol="features"),
-        LinearRegression(labelCol="overall", solver="l-bfgs", regParam=0.02, standardization=False, maxIter=40),
-    ]
-    return Pipeline(stages=stages).fit(with_words(rated))
+def fit_text_ratings(rated: DataFrame) -> LinearRegressionModel:
+    """A linear model of overall from the words of reviewText in ``rated``."""
+    examples = with_features(rated.select("reviewText", "overall")).select("overall", "features", F.xxhash64("reviewText").alias("text"))
+    # However few files the reviews came in, all cores take part in the passes over the examples.
+    spread = examples.repartition("text").select("overall", "features")
+    model = LinearRegression(labelCol="overall", solver="l-bfgs", regParam=0.02, standardization=False, maxIter=30)
+    return model.fit(spread)
 
 
 def rate_texts(reviews: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def rate_texts(reviews: DataFrame) -> DataFrame:
         return parts.withColumn("prediction", F.lit(None).cast("double"))
     if lowest == highest:
         return parts.withColumn("prediction", F.lit(lowest))
-    scored = fit_text_ratings(rated).transform(with_words(parts))
+    scored = fit_text_ratings(rated).transform(with_features(parts))
     return scored.select(*parts.columns, F.least(F.lit(highest), F.greatest(F.lit(lowest), "prediction")).alias("prediction"))
 
 
