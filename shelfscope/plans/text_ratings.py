@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, NGram, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from shelfscope.sources import tables
 from shelfscope.sources.sinks import output_path, write_json
 
 SEED = 42
-FEATURES = 1 << 17
+FEATURES = 1 << 18
 
 
 def in_fit_part(text: Column, share: float = 0.75, seed: int = SEED) -> Column:
@@ -27,14 +26,11 @@ def with_features(reviews: DataFrame) -> DataFrame:
     """Adds features to ``reviews`` (reviewText): which words and pairs of words the text has, by hash.
     All texts have the same length as vectors."""
     words = F.regexp_extract_all(F.lower("reviewText"), F.lit(r"[\p{L}\p{N}']+"), F.lit(0))
-    stages = PipelineModel([
-        NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        HashingTF(numFeatures=FEATURES, binary=True, inputCol="_words", outputCol="_single"),
-        HashingTF(numFeatures=FEATURES, binary=True, inputCol="_pairs", outputCol="_double"),
-        VectorAssembler(inputCols=["_single", "_double"], outputCol="_both"),
-        Normalizer(inputCol="_both", outputCol="features"),
-    ])
-    return stages.transform(reviews.withColumn("_words", words)).select(*reviews.columns, "features")
+    paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(reviews.withColumn("_words", words))
+    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_both", outputCol="_hashed").transform(
+        paired.withColumn("_both", F.concat("_words", "_pairs"))
+    )
+    return Normalizer(inputCol="_hashed", outputCol="features").transform(hashed).select(*reviews.columns, "features")
 
 
 def fit_text_ratings(rated: DataFrame) -> LinearRegressionModel:
