@@ -56,11 +56,17 @@ def _symbols(points: np.ndarray, letters: np.ndarray) -> np.ndarray:
     return letters[points]
 
 
-def _grams(symbols: np.ndarray, order: int) -> np.ndarray:
-    """At each position, the code of the n-gram of ``order`` symbols that ends there."""
+def _grams(symbols: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
+    """At each position, the code of the n-gram of ``order`` symbols that ends there. What comes before
+    a text is none of its letters, whatever text is there."""
     grams = symbols.astype(np.uint64)
     for back in range(1, order):
-        grams[back:] |= symbols[:-back].astype(np.uint64) << (BITS * back)
+        before = np.zeros(len(symbols), np.uint64)
+        before[back:] = symbols[:-back]
+        for place in range(back):
+            first = starts[:-1] + place
+            before[first[first < starts[1:]]] = 0
+        grams |= before << (BITS * back)
     return grams
 
 
@@ -125,8 +131,8 @@ def fit_language_model(texts: list[str], langs: list[str], order: int = 4) -> La
     for language in languages:
         mine = [t for t, lang, h in zip(texts, langs, held) if lang == language and not h] or [""]
         points, starts = _points(mine)
-        symbols, _ = _collapsed(_symbols(points, letters), starts)
-        own.append(_kneser_ney([_grams(symbols, n + 1) for n in range(order)], other + 1))
+        symbols, starts = _collapsed(_symbols(points, letters), starts)
+        own.append(_kneser_ney([_grams(symbols, starts, n + 1) for n in range(order)], other + 1))
 
     codes, logs, falls = [], [], []
     for n in range(order):
@@ -165,10 +171,10 @@ def fit_language_model(texts: list[str], langs: list[str], order: int = 4) -> La
     return model
 
 
-def _log_probabilities(model: LanguageModel, symbols: np.ndarray) -> np.ndarray:
+def _log_probabilities(model: LanguageModel, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each symbol, its log probability in each language after the symbols before it."""
     top = len(model.codes) - 1
-    grams = _grams(symbols, top + 1)
+    grams = _grams(symbols, starts, top + 1)
     found = np.empty((len(symbols), len(model.languages)), np.float32)
     left, fallen = np.arange(len(symbols)), None
     for n in range(top, -1, -1):
@@ -204,7 +210,7 @@ def cross_entropy(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, n
             pieces = texts[begin:end]
         points, starts = _points(pieces)
         symbols, starts = _collapsed(_symbols(points, model.letters), starts)
-        logs = _log_probabilities(model, symbols)
+        logs = _log_probabilities(model, symbols, starts)
         sums = np.add.reduceat(logs, starts[:-1], axis=0, dtype=np.float64)
         known = np.add.reduceat(symbols != 0, starts[:-1], dtype=np.int64)
         lengths = np.diff(starts)
@@ -215,6 +221,10 @@ def cross_entropy(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, n
     return nats, letters
 
 
+def has_letters(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def identify(model: LanguageModel, texts: list[str | None]) -> pd.DataFrame:
     """The likeliest language of each text, its probability among those known, and whether the
     text is rejected: it has no letters or fits its language worse than any text should."""
@@ -226,7 +236,7 @@ def identify(model: LanguageModel, texts: list[str | None]) -> pd.DataFrame:
     # Characters depend on each other; counting one in five as evidence keeps scores honest.
     chances = np.exp(-(nats - nats[rows, best][:, None]) * np.clip(letters, 1, 1000)[:, None] / 5)
     strange = (nats[rows, best] - model.usual[best]) / model.spread[best] * np.minimum(1, np.sqrt(letters / 1000))
-    none = np.array([not any(map(str.isalpha, text or "")) for text in texts])
+    none = np.array([not has_letters(text) for text in texts])
     return pd.DataFrame(
         {
             "lang_pred": np.where(none, UNKNOWN, np.array(model.languages, object)[best]),
@@ -256,16 +266,18 @@ def language_sample(labelled: DataFrame, texts_each: int = 500, chars: int = 20_
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Adds lang_pred, score and rejected to ``docs`` (text).
 
-    NULL texts and those without letters are ``und`` with score 0 and rejected; so is every text if
-    there is no model, as after training on an empty table. Columns of the same names are
-    replaced. Whole texts are read.
+    NULL texts and those without letters are ``und`` with score 0 and rejected. Without a model, as
+    after training on a table without labels, the others are ``und`` too, but nothing speaks against
+    them. Repeated rows are judged alike, and columns of the same names are replaced. Whole texts are
+    read.
     """
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def guess(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in parts:
             if model is None:
-                yield pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "rejected": True}, index=range(len(texts)))
+                rejected = [not has_letters(text) for text in texts]
+                yield pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "rejected": rejected})
             else:
                 yield identify(model, texts.tolist())
 

@@ -7,6 +7,7 @@ from token to mined rules finds those whose tokens an address has.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.storage import new_folder, stored
 
+#: Mined rules hold for at least this share of the examples.
+SUPPORT = 0.02
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -54,12 +57,37 @@ def tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(parts, lambda x: ~x.isin("host:", "path:")))
 
 
-def mine_rules(examples: DataFrame, support: float = 0.02, confidence: float = 0.9) -> list[Row]:
+def frequent_tokens(examples: DataFrame, support: float) -> dict[str, str]:
+    """The tokens that a share of ``support`` of ``examples`` (tokens) has, and a name for each. Tokens
+    that always come together have one name.
+
+    Examples are counted and their hashes summed up for each token, so tokens with the same sums are in
+    the same examples. An example has few tokens, so few of all tokens can be so frequent.
+    """
+    least = max(1, math.ceil(support * examples.count()))
+    sums = examples.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").cast("decimal(38,0)").alias("of"))
+    found = sums.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("of").alias("sum")).where(F.col("n") >= least)
+    groups: dict[tuple, list[str]] = {}
+    for row in found.orderBy("token").collect():
+        groups.setdefault((row["n"], row["sum"]), []).append(row["token"])
+    return {token: tokens[0] for tokens in groups.values() for token in tokens}
+
+
+def named(items: Column, names: dict[str, str]) -> Column:
+    """The distinct names of ``items``; those without one are left out."""
+    if not names:
+        return F.array().cast("array<string>")
+    table = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return F.array_distinct(F.filter(F.transform(items, lambda x: F.try_element_at(table, x)), lambda x: x.isNotNull()))
+
+
+def mine_rules(examples: DataFrame, support: float = SUPPORT, confidence: float = 0.9) -> list[Row]:
     """Token combinations that go with one verdict, from ``examples`` (tokens, verdict).
 
     A combination is kept if it occurs with its verdict in a share of ``support`` of the examples
     and in a share of ``confidence`` of those that have it, and if no part of it says the same as
-    surely. The share of support bounds their number, whatever the input.
+    surely. The share of support bounds how many tokens they are made of, whatever the input. Tokens
+    that always come together must have one name by now, as all their combinations would be kept.
     """
     label = F.concat(F.lit("verdict:"), "verdict")
     baskets = examples.select(F.array_append("tokens", label).alias("items"))
@@ -134,8 +162,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], otherwise: str = "allow") ->
         parsed.where("listed is not null").select(items.alias("tokens"), F.col("listed.verdict").alias("verdict")),
         new_folder(pages.sparkSession, "url-examples"),
     )
-    mined = [] if examples.isEmpty() else mine_rules(examples)
-    learned = judge(items, mined, otherwise) if mined else F.lit(otherwise)
+    names = frequent_tokens(examples, SUPPORT)
+    mined = mine_rules(examples.select(named(F.col("tokens"), names).alias("tokens"), "verdict"), SUPPORT) if names else []
+    learned = judge(named(items, names), mined, otherwise) if mined else F.lit(otherwise)
     return parsed.select(
         "page_id", "host", "path", F.col("listed.place").alias("rule"),
         F.coalesce("listed.verdict", learned).alias("verdict"),

@@ -37,3 +37,16 @@ def test_pipeline_packs_each_text_that_stays(spark, scratch):
     packed = corpus_pipeline.run(spark, scratch).collect()
     assert {r["doc_id"] for r in packed} <= set(range(60))
     assert len(packed) == 90 and all(r["tokens"] == 80 for r in packed)
+
+
+def test_pipeline_keeps_documents_without_labels(spark, scratch):
+    draw = random.Random(4)
+    texts = [" ".join("".join(draw.choice("aeioubcdf") for _ in range(5)) for _ in range(30)) for _ in range(20)]
+    rows = [(i, text, None, "a") for i, text in enumerate(texts)] + [(50, "12 34", None, "a"), (51, None, None, None)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()} == set(range(20))
+
+
+def test_pipeline_of_an_empty_table(spark, scratch):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).isEmpty()

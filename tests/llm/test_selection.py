@@ -33,6 +33,23 @@ def test_languages(spark, odd_documents):
     assert train_language_model(odd_documents.limit(0)) is None
 
 
+def test_languages_of_texts_do_not_depend_on_others():
+    # Short made-up texts, for which a letter before them could decide.
+    draw = random.Random(11)
+    words = lambda letters: " ".join("".join(draw.choice(letters) for _ in range(draw.randrange(1, 5))) for _ in range(30))
+    model = fit_language_model([words("aeioul") for _ in range(60)] + [words("aeioux") for _ in range(60)], ["p"] * 60 + ["q"] * 60)
+    texts = ["".join(draw.choice("aeioulx") for _ in range(draw.randrange(1, 4))) for _ in range(300)]
+    together = identify(model, texts)
+    alone = [identify(model, [text]).iloc[0] for text in texts]
+    assert [tuple(row) for row in alone] == [tuple(row) for _, row in together.iterrows()]
+
+
+def test_without_a_language_model_only_texts_without_letters_are_rejected(odd_documents):
+    found = predict_languages(odd_documents, None).collect()
+    assert {r["lang_pred"] for r in found} == {"und"}
+    assert {r["doc_id"] for r in found if r["rejected"]} == {3, 4, 6}
+
+
 def test_languages_with_many_letters():
     # Made-up languages, each of 300 letters that lie above U+4E00; half of them are the same.
     draw = random.Random(6)
@@ -151,6 +168,16 @@ def test_urls(spark):
     assert judge_urls(pages.limit(0), rules).isEmpty()
 
 
+def test_addresses_of_one_long_template_need_few_rules(spark):
+    rules = [Rule("block", "bad/"), Rule("allow", "fine/")]
+    template = "/".join(f"part{chr(97 + k)}" for k in range(25))
+    urls = [f"http://bad/{template}/{i}" for i in range(20)] + [f"http://fine/x/{i}" for i in range(300)]
+    urls += ["http://other/partc/7", "http://other/x/7"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in judge_urls(pages, rules).collect()}
+    assert (found[320], found[321]) == ("block", "allow")
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(8)
     vectors = draw.normal(size=(700, 6)).astype(np.float32)
