@@ -28,6 +28,12 @@ def test_trust_signals(spark):
     }
 
 
+def test_reviews_that_differ_by_a_microsecond_are_no_repeats(spark):
+    rows = [("r", "a", None, None, "x", 5.0, None, DAY, None, datetime(2016, 1, 1, 0, 0, 0, n)) for n in (1, 2, 2)]
+    found = trust_signals(spark.createDataFrame(rows, tables.REVIEWS_SCHEMA)).head()
+    assert (found["reviews"], found["busiest_day_reviews"]) == (2, 2)
+
+
 def test_price_gaps(spark):
     def product(asin, price, related):
         return (asin, None, price, None, None, None, None, related, None)
