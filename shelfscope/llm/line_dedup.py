@@ -1,30 +1,36 @@
-"""Passages that a document shares with an earlier one, found by hash and deleted.
+"""Passages that a document shares with an earlier one, found by alignment and deleted.
 
 Text often has a whole paragraph on a line, and one changed word would hide the rest of it. So a
 line ends at a line break or after a sentence. From each line on, and up to each line, a document
 has a shortest run of lines with enough words. Every longer run is made up of such runs, and
-whichever document shares it has the same ones. So it is enough to know for each of them the first
-document that has it: wherever they lie, in whatever order and however often, those that an earlier
-document has are deleted.
+whichever document shares it has the same ones. So the hash of each such run leads to the first
+document that has it. The two documents are aligned with a patience diff, and common blocks are
+deleted from the later one. A diff keeps the order of lines, so passages that repeat or swap places
+are then looked up in the earlier document by themselves.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import blake2b
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.storage import new_folder, small, stored, without
+from shelfscope.llm.storage import new_folder, small, stored, unused_name, without
+from shelfscope.operators.joins import skew_join
 
 #: A line ends before a line break, after a sentence, and after a full-width stop.
 LINE_END = re.compile(r"[\n.!?。！？](?:(?=\s)|(?<![.!?]))")
 TO_THE_END = (1 << 31) - 1
+#: Pairs of documents with one earlier document that a task may align; more are spread out.
+PAIRS_PER_TASK = 5_000
 
 
 def split_lines(text: str) -> tuple[list[int], list[bytes]]:
@@ -37,27 +43,96 @@ def split_lines(text: str) -> tuple[list[int], list[bytes]]:
     return [*[end for end, _ in lines[:-1]], len(text)], [line for _, line in lines]
 
 
-def shortest_runs(text: str, least: int) -> tuple[bytes, np.ndarray]:
-    """The shortest runs of at least ``least`` words that begin or end with a line of ``text``.
-
-    Gives a hash of eight bytes for each run's lines, and in four rows where the runs begin and end
-    and how many words of the text lie before their begins and before their ends.
-    """
-    ends, lines = split_lines(text)
-    words = [0, *accumulate([len(line.split()) for line in lines])]
-    digests = b"".join([blake2b(line, digest_size=16).digest() for line in lines])
-    first, last = [], []
+def shortest_runs(words: Sequence[int], least: int) -> list[tuple[int, int]]:
+    """The shortest runs of at least ``least`` words that begin or end with a line, each as its first
+    line and the line after it. ``words`` counts the words before each line, and in the end all."""
+    runs = []
     enough = 0  # so many lines begin a run that has enough words by now
     for end in range(1, len(words)):
         before = enough
         while words[end] - words[enough] >= least:
             enough += 1
-        for begin in range(max(0, min(before, enough - 1)), enough):
-            first.append(begin)
-            last.append(end)
-    runs = b"".join([blake2b(digests[16 * i : 16 * j], digest_size=8).digest() for i, j in zip(first, last)])
-    places = np.array([[0, *ends], [0, *ends], words, words], np.int32) if first else np.zeros((4, 1), np.int32)
-    return runs, np.stack([row[np.array(at, np.int64)] for row, at in zip(places, (first, last, first, last))])
+        runs += [(begin, end) for begin in range(max(0, min(before, enough - 1)), enough)]
+    return runs
+
+
+def lines_and_runs(text: str, least: int) -> tuple[np.ndarray, ...]:
+    """Of the lines of ``text``: hashes, the ends (after a 0), and the words before each and in all.
+    Of its shortest runs: hashes, first lines, and the lines after them."""
+    ends, lines = split_lines(text)
+    words = [0, *accumulate([len(line.split()) for line in lines])]
+    digests = b"".join([blake2b(line, digest_size=16).digest() for line in lines])
+    runs = shortest_runs(words, least)
+    hashes = b"".join([blake2b(digests[16 * i : 16 * j], digest_size=8).digest() for i, j in runs])
+    first, after = np.array(runs, np.int32).reshape(-1, 2).T
+    places = np.array([0, *ends][: len(words)], np.int32), np.array(words, np.int32)
+    return np.frombuffer(digests, np.int64)[::2], *places, np.frombuffer(hashes, np.int64), first, after
+
+
+def _longest_ascent(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest part of ``pairs``, ascending by the first number, that ascends by the second."""
+    tops: list[int] = []  # the least second number that ends an ascent of each length
+    ends: list[int] = []
+    before: list[int] = []
+    for n, (_, place) in enumerate(pairs):
+        length = bisect_left(tops, place)
+        before.append(ends[length - 1] if length else -1)
+        tops[length : length + 1] = [place]
+        ends[length : length + 1] = [n]
+    found, n = [], ends[-1] if ends else -1
+    while n >= 0:
+        found.append(pairs[n])
+        n = before[n]
+    return found[::-1]
+
+
+def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """The places of lines of ``a`` and ``b`` that a patience diff matches, in order.
+
+    Equal lines at both ends are matched first, then lines that each side has once, as many as keep
+    their order. The parts between them are aligned in the same way.
+    """
+    matched, parts = [], [(0, len(a), 0, len(b))]
+    while parts:
+        i, i_end, j, j_end = parts.pop()
+        while i < i_end and j < j_end and a[i] == b[j]:
+            matched.append((i, j))
+            i, j = i + 1, j + 1
+        while i < i_end and j < j_end and a[i_end - 1] == b[j_end - 1]:
+            i_end, j_end = i_end - 1, j_end - 1
+            matched.append((i_end, j_end))
+        here, there = Counter(a[i:i_end]), Counter(b[j:j_end])
+        places = {line: n for n, line in enumerate(b[j:j_end], j) if there[line] == 1 == here[line]}
+        anchors = _longest_ascent([(n, places[line]) for n, line in enumerate(a[i:i_end], i) if line in places])
+        if anchors:
+            matched += anchors
+            edges = [(i - 1, j - 1), *anchors, (i_end, j_end)]
+            parts += [(x + 1, x_end, y + 1, y_end) for (x, y), (x_end, y_end) in zip(edges, edges[1:])]
+    return sorted(matched)
+
+
+def common_passages(
+    lines: np.ndarray, words: list[int], other: np.ndarray, other_words: list[int], least: int
+) -> list[tuple[int, int]]:
+    """The runs of ``lines`` with at least ``least`` words that ``other`` has too, each as its first
+    line and the line after it. They may overlap."""
+    found, block = [], None
+    gone = bytearray(len(lines))
+    for i, j in [*align(lines.tolist(), other.tolist()), (-1, -1)]:
+        if block and (i, j) == (block[1], block[2]):
+            block = block[0], i + 1, j + 1
+            continue
+        if block and words[block[1]] - words[block[0]] >= least:
+            found.append(block[:2])
+            gone[block[0] : block[1]] = b"\1" * (block[1] - block[0])
+        block = i, i + 1, j + 1
+    known = set(other.tolist())
+    left = [(i, j) for i, j in shortest_runs(words, least) if 0 in gone[i:j] and int(lines[i]) in known]
+    if left:
+        here, there = lines.tobytes(), other.tobytes()
+        runs = {there[8 * i : 8 * j] for i, j in shortest_runs(other_words, least)}
+        found += [(i, j) for i, j in left if here[8 * i : 8 * j] in runs]
+    return found
 
 
 def what_stays(runs: Iterable[tuple[int, int, int, int]]) -> tuple[list[int], list[int], int]:
@@ -85,30 +160,67 @@ def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
     spark = docs.sparkSession
     folder = new_folder(spark, "line-dedup")
 
-    def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            if len(part):
-                runs, places = zip(*[shortest_runs(text, least) for text in part["text"]])
-                ids = np.repeat(part["doc_id"].to_numpy(), [len(run) // 8 for run in runs])
-                ends = zip(["begin", "end", "word", "last_word"], np.concatenate(places, axis=1))
-                yield pd.DataFrame({"doc_id": ids, "run": np.frombuffer(b"".join(runs), np.int64), **dict(ends)})
+            rows = [(i, *lines_and_runs(text, least)) for i, text in zip(part["doc_id"], part["text"])]
+            yield pd.DataFrame(rows, columns=["doc_id", "lines", "ends", "words", "runs", "begins", "afters"])
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    runs = stored(
-        texts.mapInPandas(find, "doc_id long, run long, begin int, end int, word int, last_word int"), f"{folder}/runs"
+    lined = stored(
+        texts.mapInPandas(
+            split,
+            "doc_id long, lines array<long>, ends array<int>, words array<int>, "
+            "runs array<long>, begins array<int>, afters array<int>",
+        ),
+        f"{folder}/lines",
+    )
+    runs = lined.select("doc_id", F.explode(F.arrays_zip("runs", "begins", "afters")).alias("run")).select(
+        "doc_id", F.col("run.runs").alias("run"), F.col("run.begins").alias("begin"), F.col("run.afters").alias("after")
     )
     firsts = stored(
         runs.groupBy("run")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last")
-        .select("run", "first"),
+        .agg(F.min(F.struct("doc_id", "begin", "after")).alias("first"), F.max("doc_id").alias("last"))
+        .where("first.doc_id < last")
+        .select("run", F.col("first.doc_id").alias("first"), F.col("first.begin").alias("there"), F.col("first.after").alias("there_after")),
         f"{folder}/firsts",
     )
     # Repeated runs grow with the texts and soon are too many for a broadcast, so this join always
-    # shuffles. A document has at most two runs for each of its lines.
-    repeated = (
+    # shuffles. Only the stretches that hold the common runs need to be aligned.
+    pairs = stored(
         runs.join(firsts.hint("merge"), "run")
         .where("first < doc_id")
+        .groupBy("doc_id", "first")
+        .agg(F.min("begin").alias("begin"), F.max("after").alias("after"), F.min("there").alias("there"), F.max("there_after").alias("there_after")),
+        f"{folder}/pairs",
+    )
+
+    def stretch(column: str, begin: str, after: str, more: int = 0) -> Column:
+        return F.slice(column, F.col(begin) + 1, F.col(after) - F.col(begin) + more)
+
+    earlier = lined.select(F.col("doc_id").alias("first"), "lines", "words")
+    with_earlier = skew_join(pairs, earlier, "first", rows_per_task=PAIRS_PER_TASK).select(
+        "doc_id", "begin", "after",
+        stretch("lines", "there", "there_after").alias("other"),
+        stretch("words", "there", "there_after", 1).alias("other_words"),
+    )
+    both = with_earlier.join(lined.select("doc_id", "lines", "ends", "words"), "doc_id").select(
+        "doc_id", "other", "other_words",
+        stretch("lines", "begin", "after").alias("lines"),
+        stretch("ends", "begin", "after", 1).alias("ends"),
+        stretch("words", "begin", "after", 1).alias("words"),
+    )
+
+    def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            rows = []
+            for row in part.itertuples():
+                words = row.words.tolist()
+                for i, j in common_passages(row.lines, words, row.other, row.other_words.tolist(), least):
+                    rows.append((row.doc_id, row.ends[i], row.ends[j], words[i], words[j]))
+            yield pd.DataFrame(rows, columns=["doc_id", "begin", "end", "word", "last_word"])
+
+    repeated = (
+        both.mapInPandas(compare, "doc_id long, begin int, end int, word int, last_word int")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("begin", "end", "word", "last_word"))).alias("runs"))
         .select("doc_id", "runs.begin", "runs.end", "runs.word", "runs.last_word")
@@ -127,14 +239,15 @@ def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
         docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"),
         f"{folder}/shared-ids",
     )
-    cut = without(cuts, shared).select("doc_id", F.struct("begins", "sizes", "removed").alias("_cut"))
-    begins, sizes = F.col("_cut.begins"), F.col("_cut.sizes")
+    name = unused_name(docs, "cut")
+    cut = without(cuts, shared).select("doc_id", F.struct("begins", "sizes", "removed").alias(name))
+    begins, sizes = F.col(f"{name}.begins"), F.col(f"{name}.sizes")
     parts = F.transform(begins, lambda begin, i: F.substring("text", begin + 1, F.get(sizes, i)))
     left = F.array_join(parts, "")
     kept = F.when(F.get(begins, F.lit(0)) > 0, F.regexp_replace(left, r"^\s+", "")).otherwise(left)
     rest = [c for c in docs.columns if c not in ("text", "removed_words")]
     return docs.join(small(stored(cut, f"{folder}/cut")), "doc_id", "left").select(
         *rest,
-        F.when(F.col("_cut").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.coalesce("_cut.removed", F.lit(0)).cast("long").alias("removed_words"),
+        F.when(F.col(name).isNull(), F.col("text")).otherwise(kept).alias("text"),
+        F.coalesce(f"{name}.removed", F.lit(0)).cast("long").alias("removed_words"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.components import components
 from shelfscope.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from shelfscope.llm.line_dedup import delete_repeated_passages
+from shelfscope.llm.line_dedup import align, delete_repeated_passages
 from shelfscope.llm.near_dedup import drop_near_duplicates, near_duplicates, signatures
 from shelfscope.llm.shingles import shingles, word_hashes
 
@@ -111,6 +111,27 @@ def _without_repeats(lines, earlier, least=20):
     return [line for i, line in enumerate(lines) if i not in gone]
 
 
+def test_patience_diff_matches_unique_lines_in_order():
+    assert align([1, 2, 3, 9, 4], [1, 7, 3, 4]) == [(0, 0), (2, 2), (4, 3)]
+    assert align([5, 1, 2, 3, 6], [7, 3, 1, 2, 8]) == [(1, 2), (2, 3)]
+    assert align([5, 0, 0, 6], [7, 0, 8, 0]) == [] == align([], [1])
+    draw = random.Random(2)
+    for _ in range(200):
+        a, b = ([draw.randrange(9) for _ in range(draw.randrange(12))] for _ in "ab")
+        found = align(a, b)
+        assert all(a[i] == b[j] for i, j in found)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(found, found[1:]))
+
+
+def test_passages_beside_clashing_columns(spark):
+    passage = " ".join(f"c{k}" for k in range(25))
+    rows = [(1, passage, "a", 1, 2), (2, f"{passage}\nnew", "b", 3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, cut string, _cut int, begins int")
+    found = delete_repeated_passages(docs)
+    assert found.columns == ["doc_id", "cut", "_cut", "begins", "text", "removed_words"]
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 1, 2, passage, 0), (2, "b", 3, 4, "new", 25)]
+
+
 def test_passages_equal_brute_force(spark):
     # Made-up documents of few different lines: passages repeat, swap places and overlap.
     draw = random.Random(8)
