@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm.shingles import batches
 from shelfscope.llm.storage import new_folder, small, stored, unused_name, without
 from shelfscope.operators.joins import skew_join
 
@@ -162,8 +163,10 @@ def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
 
     def split(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            rows = [(i, *lines_and_runs(text, least)) for i, text in zip(part["doc_id"], part["text"])]
-            yield pd.DataFrame(rows, columns=["doc_id", "lines", "ends", "words", "runs", "begins", "afters"])
+            ids, texts = part["doc_id"].tolist(), part["text"].tolist()
+            for begin, end in batches(texts):
+                rows = [(i, *lines_and_runs(text, least)) for i, text in zip(ids[begin:end], texts[begin:end])]
+                yield pd.DataFrame(rows, columns=["doc_id", "lines", "ends", "words", "runs", "begins", "afters"])
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     lined = stored(

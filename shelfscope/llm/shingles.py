@@ -53,8 +53,8 @@ def shingles(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return mixed(runs[whole]), owner[whole]
 
 
-def batches(texts: list[bytes]):
-    """Ranges of ``texts`` of a bounded number of bytes, or one text."""
+def batches(texts: list[bytes] | list[str]):
+    """Ranges of ``texts`` of a bounded number of bytes (or characters), or one text."""
     begin = 0
     while begin < len(texts):
         end, size = begin, 0
