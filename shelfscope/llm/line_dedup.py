@@ -115,8 +115,8 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 def common_passages(
     lines: np.ndarray, words: list[int], other: np.ndarray, other_words: list[int], least: int
 ) -> list[tuple[int, int]]:
-    """The runs of ``lines`` with at least ``least`` words that ``other`` has too, each as its first
-    line and the line after it. They may overlap."""
+    """The parts of ``lines`` made up of runs with at least ``least`` words that ``other`` has too, each
+    as its first line and the line after it, in order."""
     found, block = [], None
     gone = bytearray(len(lines))
     for i, j in [*align(lines.tolist(), other.tolist()), (-1, -1)]:
@@ -133,7 +133,12 @@ def common_passages(
         here, there = lines.tobytes(), other.tobytes()
         runs = {there[8 * i : 8 * j] for i, j in shortest_runs(other_words, least)}
         found += [(i, j) for i, j in left if here[8 * i : 8 * j] in runs]
-    return found
+    joined: list[tuple[int, int]] = []
+    for i, j in sorted(found):
+        if joined and i <= joined[-1][1]:
+            i, j = joined[-1][0], max(j, joined.pop()[1])
+        joined.append((i, j))
+    return joined
 
 
 def what_stays(runs: Iterable[tuple[int, int, int, int]]) -> tuple[list[int], list[int], int]:
@@ -213,26 +218,28 @@ def delete_repeated_passages(docs: DataFrame, least: int = 20) -> DataFrame:
         stretch("words", "begin", "after", 1).alias("words"),
     )
 
+    ends = ["begin", "end", "word", "last_word"]
+
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             rows = []
             for row in part.itertuples():
-                words = row.words.tolist()
-                for i, j in common_passages(row.lines, words, row.other, row.other_words.tolist(), least):
-                    rows.append((row.doc_id, row.ends[i], row.ends[j], words[i], words[j]))
-            yield pd.DataFrame(rows, columns=["doc_id", "begin", "end", "word", "last_word"])
+                found = common_passages(row.lines, row.words.tolist(), row.other, row.other_words.tolist(), least)
+                i, j = np.array(found, np.int64).reshape(-1, 2).T
+                rows.append((row.doc_id, row.ends[i], row.ends[j], row.words[i], row.words[j]))
+            yield pd.DataFrame(rows, columns=["doc_id", *ends])
 
     repeated = (
-        both.mapInPandas(compare, "doc_id long, begin int, end int, word int, last_word int")
+        both.mapInPandas(compare, "doc_id long, begin array<int>, end array<int>, word array<int>, last_word array<int>")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("begin", "end", "word", "last_word"))).alias("runs"))
+        .agg(F.sort_array(F.flatten(F.collect_list(F.arrays_zip(*ends)))).alias("runs"))
         .select("doc_id", "runs.begin", "runs.end", "runs.word", "runs.last_word")
     )
 
     def join_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            columns = [[ends.tolist() for ends in part[c]] for c in ("begin", "end", "word", "last_word")]
-            rows = [(i, *what_stays(zip(*ends))) for i, *ends in zip(part["doc_id"], *columns)]
+            columns = [[places.tolist() for places in part[c]] for c in ends]
+            rows = [(i, *what_stays(zip(*runs))) for i, *runs in zip(part["doc_id"], *columns)]
             yield pd.DataFrame(rows, columns=["doc_id", "begins", "sizes", "removed"])
 
     cuts = stored(
