@@ -5,8 +5,8 @@ seed 102, words seen at least 100 times). The vocabulary and its counts are comp
 ordinary grouped count first, so an input whose titles have no frequent word yields empty
 results instead of a failed fit. Nearest words are found with the blocked exact search in
 ``operators.vectors``. Categories are indexed by frequency, one-hot encoded over every category
-and projected onto their 15 leading principal components with ``StringIndexer``,
-``OneHotEncoder`` and ``PCA``.
+and projected onto their 15 leading principal components, which ``operators.onehot`` works out from
+the categories' numbers of rows.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import PCA, OneHotEncoder, StringIndexer, Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, Word2Vec
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import tokenize
+from shelfscope.operators.joins import skew_join
+from shelfscope.operators.onehot import one_hot_components
 from shelfscope.operators.vectors import nearest_neighbours
 from shelfscope.sources import tables
 from shelfscope.sources.sinks import ensure_checkpoint_dir, save_task
@@ -193,35 +194,35 @@ def category_index(spark: SparkSession, folder: str) -> DataFrame:
     return category_index_of(tables.product_processed(spark, folder))
 
 
+def category_components(products: DataFrame, k: int = PCA_COMPONENTS) -> DataFrame:
+    """The rows of ``category_index_of`` with ``components``, the category's values in the ``k``
+    leading principal components of the one-hot vectors. Fewer than ``k`` categories is an error."""
+    index = category_index_of(products)
+    # Different numbers of rows are few: their sum can't exceed that of all rows.
+    counts = [tuple(row) for row in index.groupBy("rows").count().collect()]
+    tie = F.row_number().over(Window.partitionBy("rows").orderBy("category")) - 1
+    values = one_hot_components(counts, k, F.col("rows"), F.col("_tie"))
+    return index.withColumn("_tie", tie).withColumn("components", F.array(*values)).drop("_tie")
+
+
 def encode_categories(products: DataFrame, k: int = PCA_COMPONENTS) -> DataFrame:
     """Rows with ``categoryIndex``, a full-width ``categoryOneHot`` vector and its ``k``-component
     ``categoryPCA`` projection (not centred). Fewer than ``k`` categories is an error."""
     rows = products.where(F.col("category").isNotNull())
+    components = category_components(rows, k).select("category", array_to_vector("components").alias("categoryPCA"))
     indexer = StringIndexer(
         inputCol="category", outputCol="categoryIndex", stringOrderType="frequencyDesc"
     ).fit(rows)
-    width = len(indexer.labels)
-    if width < k:
-        raise ValueError(f"{width} categories cannot give {k} principal components")
-    indexed = indexer.transform(rows)
-    onehot = (
-        OneHotEncoder(inputCols=["categoryIndex"], outputCols=["categoryOneHot"], dropLast=False)
-        .fit(indexed)
-        .transform(indexed)
-    )
-    pca = PCA(k=k, inputCol="categoryOneHot", outputCol="categoryPCA").fit(onehot)
-    return pca.transform(onehot)
+    indexed = indexer.transform(skew_join(rows, components, "category"))
+    encoder = OneHotEncoder(inputCols=["categoryIndex"], outputCols=["categoryOneHot"], dropLast=False)
+    return encoder.fit(indexed).transform(indexed)
 
 
 def category_pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Per product row: its category index and one-hot vector projected on 15 components."""
-    encoded = encode_categories(tables.product_processed(spark, folder))
-    return encoded.select(
-        "asin",
-        "category",
-        F.col("categoryIndex").cast("int").alias("categoryIndex"),
-        vector_to_array(F.col("categoryPCA")).alias("categoryPCA"),
-    )
+    products = tables.product_processed(spark, folder).select("asin", "category").where("category is not null")
+    components = category_components(products).select("category", "categoryIndex", F.col("components").alias("categoryPCA"))
+    return skew_join(products, components, "category").select("asin", "category", "categoryIndex", "categoryPCA")
 
 
 def category_encoding_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,17 +235,14 @@ def category_encoding_summary(spark: SparkSession, folder: str) -> DataFrame:
         products.unpersist()
 
 
-def encoding_summary(products: DataFrame) -> DataFrame:
+def encoding_summary(products: DataFrame, k: int = PCA_COMPONENTS) -> DataFrame:
     """``count_total`` and the mean encodings of the rows of ``products`` with a category."""
-    encoded = encode_categories(products)
-    means = encoded.select(
-        Summarizer.mean(F.col("categoryOneHot")).alias("oh"),
-        Summarizer.mean(F.col("categoryPCA")).alias("pc"),
-    )
-    return means.select(
-        products.agg(F.count(F.lit(1))).scalar().alias("count_total"),
-        vector_to_array(F.col("oh")).alias("meanVector_categoryOneHot"),
-        vector_to_array(F.col("pc")).alias("meanVector_categoryPCA"),
+    means = [F.sum(F.col("share") * F.col("components")[n]) for n in range(k)]
+    shares = F.sort_array(F.collect_list(F.struct("categoryIndex", "share")))
+    return category_components(products, k).agg(
+        shares["share"].alias("meanVector_categoryOneHot"), F.array(*means).alias("meanVector_categoryPCA")
+    ).select(
+        products.agg(F.count(F.lit(1))).scalar().alias("count_total"), "meanVector_categoryOneHot", "meanVector_categoryPCA"
     )
 
 
