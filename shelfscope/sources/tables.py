@@ -54,6 +54,16 @@ PRODUCT_PROCESSED_SCHEMA = StructType(
     ]
 )
 
+PRODUCT_CRAWLS_SCHEMA = StructType(
+    [
+        StructField("asin", StringType()),
+        StructField("crawled_at", TimestampType()),
+        StructField("title", StringType()),
+        StructField("price", DoubleType()),
+        StructField("brand", StringType()),
+    ]
+)
+
 RATING_EXAMPLES_SCHEMA = StructType(
     [
         StructField("example_id", LongType()),
@@ -66,6 +76,7 @@ SCHEMAS = {
     "reviews": REVIEWS_SCHEMA,
     "products": PRODUCTS_SCHEMA,
     "product_processed": PRODUCT_PROCESSED_SCHEMA,
+    "product_crawls": PRODUCT_CRAWLS_SCHEMA,
     "rating_train": RATING_EXAMPLES_SCHEMA,
     "rating_test": RATING_EXAMPLES_SCHEMA,
 }
@@ -92,6 +103,10 @@ def product_processed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "product_processed")
 
 
+def product_crawls(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "product_crawls")
+
+
 def rating_train(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rating_train")
 
