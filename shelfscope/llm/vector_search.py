@@ -90,11 +90,12 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     ranges = stored(_packs(vectors.repartitionByRange("vec_id"), RANGE), f"{folder}/ranges")
     asked = stored(_packs(queries.dropDuplicates(["vec_id"]), QUERIES), f"{folder}/queries")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The stated queries meet every range: a copy of them goes to each task.
+    # The stated queries meet every range: a copy of them goes to each task that has some. Copies are
+    # shuffled there, as a broadcast would bring all of them together on the driver.
     there = ranges.withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(tasks)))
-    here = asked.select(
-        "length", F.col("ids").alias("query_ids"), F.col("values").alias("query_values"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long"))).alias("task"),
+    places = F.broadcast(there.select("task", "length").distinct())  # a row for each task and length
+    here = asked.join(places, "length").select(
+        "length", F.col("ids").alias("query_ids"), F.col("values").alias("query_values"), "task"
     )
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,7 +108,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
                 query_id, vec_id, score = search(q, ids[0], v, ids[1], k)
                 yield pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score.astype(np.int64)})
 
-    found = there.join(here, ["task", "length"]).select("length", "ids", "values", "query_ids", "query_values")
+    found = there.join(here.hint("merge"), ["task", "length"]).select("length", "ids", "values", "query_ids", "query_values")
     scored = found.mapInPandas(compare, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -194,3 +194,11 @@ def test_search_equals_brute_force(spark):
         best = sorted((-int(s), i) for i, s in enumerate(scores) if i != q)[:10]
         assert sorted(found) == [(k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert nearest(table.limit(0), table.limit(0)).isEmpty()
+
+
+def test_copies_of_queries_are_not_broadcast(spark):
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(200)], "vec_id long, vector array<long>")
+    plan = nearest(table.where("vec_id % 50 = 0"), table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [task" in plan
+    sent = [line for line in plan.splitlines() if "BroadcastExchange" in line]
+    assert len(sent) == 1 and "length" in plan[plan.index(sent[0]) :].splitlines()[1]
