@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.operators.history import exact_copies, latest_per_key
-from shelfscope.operators.joins import skew_join
+from shelfscope.operators.joins import hot_keys, skew_join
 from shelfscope.operators.quantiles import approx_quantiles, column_quantiles, exact_quantiles
 from shelfscope.operators.summaries import rating_partials, weighted_pearson
 from shelfscope.operators.vectors import nearest_neighbours
@@ -185,3 +185,9 @@ def test_merge_latest_is_split_and_order_free(spark, scratch):
         assert sorted(map(tuple, got.collect()), key=repr) == want
     again = merge_latest(spark, f"{scratch}/t1", second, ["reviewerID", "asin"], ["t", "i"])
     assert sorted(map(tuple, again.collect()), key=repr) == want
+
+
+def test_a_frequent_key_is_spread_over_tasks(spark):
+    # 800,000 reviews of one product are too many whole rows for one task.
+    counts = spark.createDataFrame([("hot", 800_000), ("mild", 90_000)], "asin string, rows long")
+    assert [tuple(r) for r in hot_keys(counts, "asin").collect()] == [("hot", 8)]
