@@ -1,6 +1,7 @@
 """Recommendations and text ratings: laws, held-out errors and exact search on made-up ratings."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -41,6 +42,24 @@ def test_best_products_equal_brute_force(ratings, scratch):
         assert [found[i][k + 1][1] for k in range(len(want))] == pytest.approx([-s for s, _ in want])
 
 
+def test_products_are_copied_for_tasks_not_for_blocks(spark, scratch):
+    # Made-up vectors in many blocks; equal ones are ordered by number.
+    draw = np.random.default_rng(4)
+    own, others = draw.normal(size=(300, 4)).round(1), draw.normal(size=(500, 4)).round(1)
+    others[250:] = others[:250]
+    frame = lambda key, rows: spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], f"{key} long, vector array<float>")
+    known = [(i, int(p)) for i in range(300) for p in draw.integers(0, 500, 20)] + [(999, 1)]
+    best = best_products(frame("reviewer", own), frame("product", others), spark.createDataFrame(known, "reviewer long, product long"), 5, 10)
+    found = {(r["reviewer"], r["rank"]): r["prediction"] for r in best.collect()}
+    scores = own.astype(np.float32).astype(float) @ others.astype(np.float32).astype(float).T
+    scores[tuple(np.array(known[:-1]).T)] = -np.inf
+    want = -np.sort(-scores, axis=1)[:, :5]
+    assert found == pytest.approx({(i, k + 1): want[i, k] for i in range(300) for k in range(5)})
+    plan = best._jdf.queryExecution().analyzed().toString()
+    copies = max(int(n) + 1 for n in re.findall(r"explode\(sequence\(0, (\d+)", plan))
+    assert copies <= spark.sparkContext.defaultParallelism
+
+
 def test_inner_products_are_predictions(ratings, scratch):
     model = fit_ratings(ratings, scratch)
     model.weights = (0.5, 0.25, 0.75)
