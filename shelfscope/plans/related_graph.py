@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
-from pyspark import StorageLevel
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators.catalogue import related_edges
 from shelfscope.operators.joins import distinct_keys, skew_join
+from shelfscope.operators.ordering import with_total_before
 from shelfscope.sources import tables
 from shelfscope.sources.sinks import output_path, write_table
 
+#: Nodes whose scores are one array; a task works on a few such arrays.
+NODES_PER_BLOCK = 1_000_000
+
 
 def product_links(products: DataFrame) -> DataFrame:
     """The distinct pairs (src, dst) of different catalogue products of which src lists dst."""
@@ -20,6 +26,26 @@ def product_links(products: DataFrame) -> DataFrame:
     return skew_join(listed, distinct_keys(products, "asin", "dst"), "dst", "left_semi").select("src", "dst")
 
 
+def _sums(at: bytes, weights: np.ndarray | None, size: int) -> np.ndarray:
+    return np.bincount(np.frombuffer(at, np.int32), weights, size).astype(float)
+
+
+def _in_blocks(links: DataFrame, nodes: DataFrame, blocks: int) -> DataFrame:
+    """``links`` (src, dst) by the blocks of their ends: block, to_block, and the places of all sources
+    and destinations within them. Number n of ``nodes`` (asin, number) is in block n % ``blocks``."""
+    end = lambda name: nodes.select(F.col("asin").alias(name), F.col("number").alias(f"{name}_number"))
+    both = skew_join(links, end("dst"), "dst").join(end("src"), "src")
+    place = lambda name: F.floor(F.col(f"{name}_number") / blocks).cast("int").alias(name)
+    of = lambda name: (F.col(f"{name}_number") % blocks).alias("block" if name == "src" else "to_block")
+
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        src, dst = (rows[end].to_numpy(np.int32).tobytes() for end in ("src", "dst"))
+        return pd.DataFrame({"block": [key[0]], "to_block": [key[1]], "src": [src], "dst": [dst]})
+
+    placed = both.select(of("src"), of("dst"), place("src"), place("dst"))
+    return placed.groupBy("block", "to_block").applyInPandas(pack, "block long, to_block long, src binary, dst binary")
+
+
 def centrality(nodes: DataFrame, links: DataFrame, folder: str, damping: float = 0.85, precision: float = 5e-5) -> DataFrame:
     """The centrality score of each of ``nodes`` (asin), from distinct ``links`` (src, dst) between them.
 
@@ -29,35 +55,62 @@ def centrality(nodes: DataFrame, links: DataFrame, folder: str, damping: float =
     sum of 1.
 
     Each round sends what the last one added one link further. Rounds end when they add less than
-    ``precision`` of every node's score. Every few rounds are written to ``folder``, so plans stay
-    short and a lost executor costs little.
+    ``precision`` of every node's score. Nodes are numbered and dealt into blocks, whose scores and links
+    are arrays. Every few rounds are written to ``folder``, so plans stay short and a lost executor
+    costs little.
     """
-    shares = links.groupBy("src").agg(F.collect_list("dst").alias("to"))
-    shares = write_table(shares, f"{folder}/links").repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        scores = write_table(nodes.select("asin", F.lit(1.0).alias("score"), F.lit(1.0).alias("added")), f"{folder}/scores-0")
-        step, rounds = 0, 5
-        while not scores.where(F.col("added") > F.lit(precision) * F.col("score")).isEmpty():
-            step += 1
-            given, parts = scores.select("asin", "added"), []
-            for _ in range(rounds):
-                share = (F.lit(damping) * F.col("added") / F.size("to")).alias("added")
-                sent = given.join(shares, F.col("asin") == F.col("src")).select(F.explode("to").alias("asin"), share)
-                given = sent.groupBy("asin").agg(F.sum("added").alias("added"))
-                parts.append(given)
-            gained = parts[0].withColumn("last", F.lit(0.0))
-            for n, part in enumerate(parts[1:], 2):
-                gained = gained.unionByName(part.withColumn("last", F.col("added") if n == rounds else F.lit(0.0)))
-            gained = gained.groupBy("asin").agg(F.sum("added").alias("gained"), F.sum("last").alias("added"))
-            scores = write_table(
-                scores.drop("added").join(gained, "asin", "left").select(
-                    "asin", (F.col("score") + F.coalesce("gained", F.lit(0.0))).alias("score"), F.coalesce("added", F.lit(0.0)).alias("added")
-                ),
-                f"{folder}/scores-{step}",
-            )
-    finally:
-        shares.unpersist()
-    return scores.select("asin", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+    spark = nodes.sparkSession
+    numbered = write_table(with_total_before(nodes.select("asin"), ["asin"], F.lit(1), "number", f"{folder}/ranged"), f"{folder}/nodes")
+    count = numbered.count()
+    blocks = max(1, -(-count // NODES_PER_BLOCK), min(spark.sparkContext.defaultParallelism, -(-count // 1000)))
+    size = lambda block: (count - int(block) + blocks - 1) // blocks
+    linked = write_table(_in_blocks(write_table(links, f"{folder}/links"), numbered, blocks), f"{folder}/link-blocks")
+    state = "block long, score binary, added binary, degree binary, open boolean"
+
+    def begin(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        degree, ones = np.zeros(size(key[0])), np.ones(size(key[0])).tobytes()
+        for src in rows["src"].dropna():
+            degree += _sums(src, None, len(degree))
+        return pd.DataFrame({"block": [key[0]], "score": [ones], "added": [ones], "degree": [degree.tobytes()], "open": [len(degree) > 0]})
+
+    def send(scores: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+        own = scores[["block", "score", "degree"]]
+        given = damping * np.frombuffer(scores["added"][0]) / np.maximum(np.frombuffer(scores["degree"][0]), 1)
+        sums = [
+            _sums(dst, given[np.frombuffer(src, np.int32)], size(to)).tobytes()
+            for to, src, dst in zip(links["to_block"], links["src"], links["dst"])
+        ]
+        return pd.concat([own.assign(sums=None), pd.DataFrame({"block": links["to_block"], "score": None, "degree": None, "sums": sums})])
+
+    def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        own = rows[rows["score"].notna()].iloc[0]
+        added = np.zeros(size(key[0]))
+        for sums in rows["sums"].dropna():
+            added += np.frombuffer(sums)
+        score = np.frombuffer(own["score"]) + added
+        more = bool((added > precision * score).any())
+        return pd.DataFrame({"block": [key[0]], "score": [score.tobytes()], "added": [added.tobytes()], "degree": [own["degree"]], "open": [more]})
+
+    every = spark.range(blocks).withColumnRenamed("id", "block")
+    scores = write_table(every.join(linked, "block", "left").groupBy("block").applyInPandas(begin, state), f"{folder}/scores-0")
+    step, rounds = 0, 5
+    while not scores.where("open").isEmpty():
+        step += 1
+        for _ in range(rounds):
+            sent = scores.groupBy("block").cogroup(linked.groupBy("block")).applyInPandas(send, "block long, score binary, degree binary, sums binary")
+            scores = sent.groupBy("block").applyInPandas(add, state)
+        scores = write_table(scores, f"{folder}/scores-{step}")
+
+    def unpack(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for block, score in zip(part["block"], part["score"]):
+                values = np.frombuffer(score)
+                for at in range(0, len(values), 100_000):
+                    some = values[at : at + 100_000]
+                    yield pd.DataFrame({"number": block + blocks * np.arange(at, at + len(some)), "score": some})
+
+    found = write_table(scores.mapInPandas(unpack, "number long, score double"), f"{folder}/scores")
+    return numbered.join(found, "number").select("asin", (F.col("score") / found.agg(F.sum("score")).scalar()).alias("score"))
 
 
 def related_centrality(spark: SparkSession, folder: str) -> DataFrame:

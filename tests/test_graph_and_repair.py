@@ -50,6 +50,15 @@ def test_centrality_equals_a_direct_solution(spark, scratch):
     assert max(abs(scores[i] / want[i] - 1) for i in range(n)) < 1e-3
 
 
+def test_centrality_keeps_scores_in_blocks(spark, scratch):
+    # A ring of 3,000 nodes: all are alike, and rounds handle a few arrays, not a row for each node.
+    nodes = spark.range(3000).select(F.col("id").cast("string").alias("asin"))
+    ring = spark.range(3000).select(F.col("id").cast("string").alias("src"), ((F.col("id") + 1) % 3000).cast("string").alias("dst"))
+    found = centrality(nodes, ring, scratch + "/x")
+    assert [r["score"] for r in found.collect()] == pytest.approx([1 / 3000] * 3000)
+    assert spark.read.parquet(scratch + "/x/scores-1").count() <= 3
+
+
 def test_centrality_without_links_is_even(spark, scratch):
     nodes = spark.createDataFrame([("a",), ("b",)], "asin string")
     none = spark.createDataFrame([], "src string, dst string")
