@@ -25,7 +25,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfscope.functions.text import clean_double, utc_date_of_micros, utc_date_of_seconds
 from shelfscope.operators.history import last_version, merge_latest
-from shelfscope.operators.joins import distinct_keys
+from shelfscope.operators.joins import ROWS_PER_TASK, distinct_keys
 from shelfscope.operators.reviews import (
     merge_reviewer_partials,
     reviewer_partials,
@@ -349,12 +349,21 @@ def stream_dangling_reviews(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Quarantine, batch by batch, every review row whose asin is NULL or names no product in
-    the fixed catalogue ``products``. Returns the quarantine table."""
+    the fixed catalogue ``products``. Returns the quarantine table.
+
+    Spark merges small tasks of a join but doesn't cut large ones, so a large batch is dealt to more
+    tasks here: one for every ``rows_per_task`` reviews.
+    """
     keys = distinct_keys(products, "asin")
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The stream has a session of its own, so other queries keep their setting.
+        tasks = max(usual, -(-batch.count() // rows_per_task))
+        batch.sparkSession.conf.set("spark.sql.shuffle.partitions", tasks)
         _write_batch_folder(table)(dangling_reviews(batch, keys), batch_id)
 
     run_available(review_stream(spark, source, max_files_per_trigger), write, checkpoint)

@@ -1,6 +1,7 @@
 """Streaming jobs: restarts neither lose nor repeat rows, and results equal the batch jobs."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -79,6 +80,25 @@ def test_streams_resume_and_equal_batch(spark, data_dir, scratch):
     _same(again, delivered.distinct())
 
 
+def test_large_batches_are_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    # Made-up reviews of 500 products, one of which the catalogue has.
+    row = lambda i: tuple({"asin": f"p{i % 500}", "overall": float(i)}.get(f.name) for f in tables.REVIEWS_SCHEMA.fields[:-1])
+    reviews = spark.createDataFrame([(*row(i), datetime(2016, 1, 1)) for i in range(2000)], tables.REVIEWS_SCHEMA)
+    reviews.write.parquet(f"{scratch}/source")
+    products = spark.createDataFrame([("p1",)], "asin string")
+    dealt = []
+
+    def noted(batch, keys):
+        dealt.append(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return dangling_reviews(batch, keys)
+
+    monkeypatch.setattr("shelfscope.streaming.reviews.dangling_reviews", noted)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    found = stream_dangling_reviews(spark, f"{scratch}/source", products, f"{scratch}/table", f"{scratch}/checkpoint", rows_per_task=50)
+    _same(found, reviews.where("asin != 'p1'"))
+    assert dealt == [40] and spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_hourly_ratings_watermark(spark, scratch):
     """A row older than the watermark is dropped. Spark judges lateness against the watermark
     that the previous micro-batch ended with, so the late row comes in the third file."""
