@@ -20,13 +20,18 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 #: A space after a character that isn't white space: a word may end before it.
 WORD_END = re.compile(r"(?<=\S) ")
 #: Each Python worker keeps up to twice so many words with their tokens, of up to so many characters.
-KEPT_WORDS, LONGEST_KEPT = 150_000, 64
+KEPT_WORDS, LONGEST_KEPT = 75_000, 64
+#: Texts of about so many characters are aligned together: new words cost less the more they are.
+BLOCK_CHARACTERS = 1 << 18
 BATCH_BYTES = 1 << 22
+#: Links of so many texts are looked up together; an Arrow batch has those of many more.
+SCORED_TEXTS = 256
 
 
 #: The tokens of a text: how many each tokenizer has, their groups as text like ``5,6|9;7|2,3`` (ids
@@ -127,25 +132,49 @@ class Aligner:
         order[np.arange(len(others)) + after] = others
         return "".join(self.names[order].tolist()), np.cumsum(self.name_sizes[order])[last + last_other + 1]
 
-    def text(self, text: str | None) -> Tokens:
-        """The tokens of a space and ``text``; none if the text is empty or a word has none."""
-        if not text:
-            return NO_TOKENS
-        parts = WORD_END.split(text) if self.by_word else [text]
-        found = [*map(self.known.get, parts)]
-        if None in found:
-            new = {part: self.known_before.get(part) for part, tokens in zip(parts, found) if tokens is None}
-            unknown = [part for part, tokens in new.items() if tokens is None]
-            if unknown:
-                new |= self.words(unknown)
-            found = [tokens or new[part] for part, tokens in zip(parts, found)]
-            if None in found:
-                return NO_TOKENS
-            if len(self.known) >= KEPT_WORDS:  # words that come again move on, the others go
-                self.known, self.known_before = {}, self.known
-            self.known.update((part, tokens) for part, tokens in new.items() if len(part) <= LONGEST_KEPT)
-        first, second, groups, links = zip(*found)
-        return sum(first), sum(second), ";".join(groups), b"".join(links)
+    def texts(self, texts: list[str | None]) -> list[Tokens]:
+        """The tokens of a space and each text; none if the text is empty or a word has none."""
+        parts = [(WORD_END.split(text) if self.by_word else [text]) if text else [] for text in texts]
+        found = [[*map(self.known.get, words)] for words in parts]
+        new = {
+            word: self.known_before.get(word)
+            for words, known in zip(parts, found) if None in known
+            for word, tokens in zip(words, known) if tokens is None
+        }
+        unknown = [word for word, tokens in new.items() if tokens is None]
+        # White space ends a word only at the end of a text, so these words can't have others after them.
+        last = {words[-1] for words in parts if words and not words[-1][-1:].strip()}.intersection(unknown)
+        if others := [word for word in unknown if word not in last] if last else unknown:
+            new |= self.words(others)
+        for word in last:
+            new |= {word: self.words(["a", word]).get(word)}
+        every = [
+            [tokens or new[word] for word, tokens in zip(words, known)] if None in known else known
+            for words, known in zip(parts, found)
+        ]
+        if len(self.known) >= KEPT_WORDS:  # words that come again move on, the others go
+            self.known, self.known_before = {}, self.known
+        self.known.update((word, tokens) for word, tokens in new.items() if tokens and len(word) <= LONGEST_KEPT)
+        return [_joined(tokens) for tokens in every]
+
+    def each(self, column: pa.Array) -> Iterator[Tokens]:
+        """The tokens of each text in ``column``, which is worked on in blocks."""
+        block, size = [], 0
+        for text in column:
+            block.append(text.as_py())
+            size += len(block[-1] or "")
+            if size >= BLOCK_CHARACTERS:
+                yield from self.texts(block)
+                block, size = [], 0
+        yield from self.texts(block)
+
+
+def _joined(words: list[Tokens | None]) -> Tokens:
+    """The tokens of a text from those of its words."""
+    if not words or None in words:
+        return NO_TOKENS
+    first, second, groups, links = zip(*words)
+    return sum(first), sum(second), ";".join(groups), b"".join(links)
 
 
 @lru_cache(maxsize=1)
@@ -173,9 +202,9 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
         own = aligner(*files)
         for part in parts:
             found, begin, size = [], 0, 0
-            for row, text in enumerate(part.column("text"), 1):
-                found.append(own.text(text.as_py()))
-                size += len(found[-1][2]) + len(found[-1][3])
+            for row, tokens in enumerate(own.each(part.column("text")), 1):
+                found.append(tokens)
+                size += len(tokens[2]) + len(tokens[3])
                 if size > BATCH_BYTES or row == part.num_rows:  # groups are longer than their texts
                     first, second, groups, links = zip(*found)
                     edges = np.concatenate([[0], np.cumsum([len(x) // 8 for x in links])]).astype(np.int32)
@@ -191,6 +220,18 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
     )
 
 
+def link_sums(links: pa.Array, known: np.ndarray, values: list[np.ndarray]) -> np.ndarray:
+    """For each of ``values`` (a number for each of the sorted links ``known``), its sums over the
+    lists in ``links``. A few lists at a time: a batch of texts has millions of links."""
+    found = [np.empty((len(values), 0), np.int64)]
+    for begin in range(0, len(links), SCORED_TEXTS):
+        part = links.slice(begin, SCORED_TEXTS)
+        at = np.searchsorted(known, part.flatten().to_numpy(zero_copy_only=False))
+        edges = np.concatenate([[0], np.cumsum(part.value_lengths().to_numpy(zero_copy_only=False))])
+        found.append(np.array([np.diff(np.concatenate([[0], np.cumsum(x[at])])[edges]) for x in values], np.int64))
+    return np.concatenate(found, axis=1)
+
+
 def score_links(aligned: DataFrame) -> DataFrame:
     """Adds n_links, n_best and count_sum to ``aligned`` (a stored result with a column links).
 
@@ -210,19 +251,17 @@ def score_links(aligned: DataFrame) -> DataFrame:
     np.maximum.at(highest, place, counts)
     best = counts == highest[place]
 
-    @F.arrow_udf("struct<best: long, total: long>")
-    def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for links in parts:
-            at = np.searchsorted(known, links.flatten().to_numpy(zero_copy_only=False))
-            edges = np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy(zero_copy_only=False))])
-            sums = [np.concatenate([[0], np.cumsum(x[at])])[edges] for x in (best, counts)]
-            yield pa.StructArray.from_arrays([pa.array(np.diff(x).astype(np.int64)) for x in sums], names=["best", "total"])
-
     rest = [c for c in aligned.columns if c not in ("links", "n_links", "n_best", "count_sum")]
-    found = score("links")
-    return aligned.select(
-        *rest,
-        F.size("links").cast("long").alias("n_links"),
-        found["best"].alias("n_best"),
-        found["total"].alias("count_sum"),
-    )
+
+    def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # a worker that aligned texts before doesn't need its words here
+        for part in parts:
+            links = part.column("links")
+            sums = link_sums(links, known, [best, counts])
+            scored = [links.value_lengths().cast(pa.int64()), *map(pa.array, sums)]
+            yield pa.RecordBatch.from_arrays([*map(part.column, rest), *scored], [*rest, "n_links", "n_best", "count_sum"])
+
+    schema = StructType([aligned.schema[c] for c in rest])
+    for name in ("n_links", "n_best", "count_sum"):
+        schema = schema.add(name, "long")
+    return aligned.select(*rest, "links").mapInArrow(score, schema)

@@ -3,16 +3,19 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.llm.manifest import folded, prove, row_digest
 from shelfscope.llm.quality_rules import QualityRules, apply_quality_rules, fit_quality_rules, measure, train_quality_rules
-from shelfscope.llm.token_alignment import Aligner, align_tokens, score_links
+from shelfscope.llm.token_alignment import Aligner, align_tokens, link_sums, score_links
 
 # Made-up texts: split characters, byte fallback, names of special tokens, runs of white space.
 TEXTS = [
@@ -59,6 +62,27 @@ def test_alignment_equals_brute_force(spark, tokenizers):
         assert tuple(row)[1:] == (n, m, groups, len(links), best, sum(counts[link] for link in links))
 
 
+def test_known_words_before_white_space(tokenizers):
+    own = Aligner(*[open(name, "rb").read() for name in tokenizers])
+    texts = ["the cat", "the cat ", "cat\n", " ", "the "]
+    for _ in range(2):  # words are new, then known
+        for text, found in zip(texts, own.texts(texts)):
+            n, m, groups, _ = _aligned(own, text)
+            assert found[:3] == (n, m, groups) and n
+
+
+def test_links_are_summed_in_small_parts():
+    known, values = np.arange(50), [np.arange(50) % 2 == 1, np.arange(50)]
+    lists = pa.ListArray.from_arrays(np.arange(0, 1_000_001, 100, np.int32), np.arange(1_000_000) % 50)
+    tracemalloc.start()
+    sums = link_sums(lists, known, values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (sums.T == [50, 2450]).all() and sums.shape == (2, 10_000)
+    assert peak < 0.5 * lists.nbytes
+    assert link_sums(lists[:0], known, values).shape == (2, 0)
+
+
 def test_alignment_of_odd_rows(spark, odd_documents, tokenizers):
     found = score_links(align_tokens(odd_documents, *tokenizers).cache())
     assert found.count() == 8 and found.where("n_first = 0").count() == 2
