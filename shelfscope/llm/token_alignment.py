@@ -1,15 +1,12 @@
 """Which tokens of two tokenizers cover the same text.
 
-Both tokenizers say which characters each token spans. Characters where tokens of both end cut a
-text into groups. A character of several bytes can be split between tokens, and spans can't say
-where; the bytes of the tokens themselves place the cuts inside it.
-
-No token reaches from one word into the space before the next, so a text is aligned word by word,
-and a word that comes again needs no second look.
+The bytes of all tokens of a text are that text again, so their sizes say where each token ends. Bytes
+where tokens of both tokenizers end cut a text into groups.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,16 +15,17 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-#: A space after a character that isn't white space: a word may end before it.
-WORD_END = re.compile(r"(?<=\S) ")
-#: Each Python worker keeps up to twice so many words with their tokens, of up to so many characters.
-KEPT_WORDS, LONGEST_KEPT = 75_000, 64
-#: Texts of about so many characters are aligned together: new words cost less the more they are.
+#: How byte-level tokenizers cut a text before they merge bytes.
+BYTE_LEVEL_PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: tiktoken fails on much longer runs of white space.
+LONG_SPACE, LONGEST_SPACE = re.compile(r"\s{10000}"), 10_000
+#: Texts of about so many characters are aligned together.
 BLOCK_CHARACTERS = 1 << 18
 BATCH_BYTES = 1 << 22
 #: Links of so many texts are looked up together; an Arrow batch has those of many more.
@@ -49,23 +47,32 @@ def byte_level_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
 
 
-def _ends(spans: list[tuple[int, int]], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each token ends, in characters and in bytes. One of the two is -1: tokens that share
-    their last character with the next one end inside it, where only bytes tell."""
-    begins, ends = np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2).T
-    split = begins == ends
-    split[:-1] |= begins[1:] < ends[:-1]
-    return np.where(split, -1, ends), np.where(split, np.cumsum(sizes), -1)
-
+def quick_encoding(byte_level: bytes, tokenizer: Tokenizer, entries: dict[bytes, int]) -> tiktoken.Encoding | None:
+    """The tokenizer of the JSON file ``byte_level`` as tiktoken has it, which takes a fraction of the time.
 
-def common_ends(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the tokens that end together, from the ends that ``_ends`` gives."""
-    pairs = []
-    for ends, others in zip(first, second):
-        cuts, i, j = np.intersect1d(ends, others, return_indices=True)
-        pairs.append((i[cuts >= 0], j[cuts >= 0]))
-    one, other = np.concatenate(pairs, axis=1)
-    return np.sort(one), np.sort(other)
+    tiktoken merges neighbours whenever they are an entry together, the lowest id first. That is the same
+    if ids follow the order of the merges, and each entry's own bytes are merged into it. None if the
+    file is of another kind.
+    """
+    file = json.loads(byte_level)
+    model, parts = file["model"], file.get("pre_tokenizer") or {}
+    if file.get("normalizer") or parts.get("type") != "ByteLevel" or parts.get("add_prefix_space") or not parts.get("use_regex", True):
+        return None
+    changes = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    if model.get("type") != "BPE" or any(map(model.get, changes)):
+        return None
+    pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    merged = [model["vocab"][one + other] for one, other in pairs]
+    if merged != sorted({*merged}) or sum(len(entry) == 1 for entry in entries) != 256 or len(entries) != 256 + len(merged):
+        return None
+    if any(len(tokenizer.model.tokenize(entry)) != 1 for entry in model["vocab"]):
+        return None
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=entries, special_tokens={})
+
+
+def common_ends(ends: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the tokens that end together, from where all tokens end."""
+    return tuple(np.flatnonzero(np.isin(one, other, kind="table")) for one, other in ((ends, others), (others, ends)))
 
 
 class Aligner:
@@ -84,40 +91,40 @@ class Aligner:
             for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))
         ]
         self.first_sizes, self.second_sizes = (np.array([*map(len, x)]) for x in (self.first_bytes, self.second_bytes))
-        every = self.first_bytes + self.second_bytes
-        self.by_word = not any(WORD_END.search(token.decode("utf-8", "replace")) for token in every)
         names = [f"{i}{sign}" for sign in ",|;" for i in range(max(len(self.first_bytes), len(self.second_bytes)))]
         self.names, self.name_sizes = np.array(names, object), np.array([*map(len, names)])
-        self.known: dict[str, Tokens] = {}
-        self.known_before: dict[str, Tokens] = {}
-
-    def words(self, words: list[str]) -> dict[str, Tokens]:
-        """The tokens of each word with a space before it. A word is left out if the tokens of one
-        tokenizer aren't the same text. Only the last one may end with white space."""
-        text = " ".join(words)
-        one = self.first.encode(f" {text}", add_special_tokens=False)
-        two = self.second.encode(text, return_type="offset_mapping")
-        ids, others = one.ids, two["ids"]
-        data = f" {text}".encode()
-        if data != b"".join([self.first_bytes[i] for i in ids]) or data != b"".join([self.second_bytes[i] for i in others]):
-            half = len(words) // 2
-            return self.words(words[:half]) | self.words(words[half:]) if half else {}
-        spans = [(begin + 1, end + 1) for begin, end in two["offsets"]]
-        spans[0] = (0, spans[0][1])
-        ids, others = np.array(ids), np.array(others)
-        ends = _ends(one.offsets, self.first_sizes[ids])
-        last, last_other = common_ends(ends, _ends(spans, self.second_sizes[others]))
+        plain = self.first.get_vocab(with_added_tokens=False).values()
+        self.quick = quick_encoding(byte_level, self.first, {self.first_bytes[i]: i for i in plain})
+
+    def first_ids(self, text: str) -> list[int]:
+        """The tokens that the byte-level tokenizer cuts ``text`` into."""
+        if self.quick is None or len(text) > LONGEST_SPACE and LONG_SPACE.search(text):
+            return self.first.encode(text, add_special_tokens=False).ids
+        return self.quick.encode_ordinary(text)
+
+    def texts(self, texts: list[str | None]) -> list[Tokens]:
+        """The tokens of a space and each text; none if the text is empty or the tokens of one
+        tokenizer aren't the same text."""
+        found, kept = [NO_TOKENS] * len(texts), []
+        for row, (text, others) in enumerate(zip(texts, self.second.encode([text or "" for text in texts], num_threads=1))):
+            if text:
+                ids, data = self.first_ids(f" {text}"), f" {text}".encode()
+                if data == b"".join(map(self.first_bytes.__getitem__, ids)) == b"".join(map(self.second_bytes.__getitem__, others)):
+                    kept.append((row, len(data), ids, others))
+        if not kept:
+            return found
+        rows, sizes, *tokens = zip(*kept)
+        counts = [[*map(len, lists)] for lists in tokens]
+        ids, others = (np.fromiter(chain.from_iterable(lists), np.int64, sum(n)) for lists, n in zip(tokens, counts))
+        ends, other_ends = np.cumsum(self.first_sizes[ids]), np.cumsum(self.second_sizes[others])
+        last, last_other = common_ends(ends, other_ends)
         links = (ids[last] << 32 | others[last_other]).tobytes()
         groups, group_ends = self._groups(ids, others, last, last_other)
-        reached = np.maximum.accumulate(ends[0][last])  # within a character nothing new is reached
-        edges = np.searchsorted(reached, np.cumsum([len(word) + 1 for word in words])) + 1
-        counts = np.diff(last[edges - 1], prepend=-1).tolist(), np.diff(last_other[edges - 1], prepend=-1).tolist()
-        places = group_ends[edges - 1].tolist()
-        edges = edges.tolist()
-        return {
-            word: (n, m, groups[begin : end - 1], links[8 * i : 8 * j])
-            for word, n, m, begin, end, i, j in zip(words, *counts, [0, *places], places, [0, *edges], edges)
-        }
+        edges = np.searchsorted(ends[last], np.cumsum(sizes)) + 1  # both tokenizers end with each text
+        places, edges = group_ends[edges - 1].tolist(), edges.tolist()
+        for row, n, m, begin, end, i, j in zip(rows, *counts, [0, *places], places, [0, *edges], edges):
+            found[row] = n, m, groups[begin : end - 1], links[8 * i : 8 * j]
+        return found
 
     def _groups(self, ids: np.ndarray, others: np.ndarray, last: np.ndarray, last_other: np.ndarray) -> tuple[str, np.ndarray]:
         """The groups as text, and where each ends in it. ``last`` are their last tokens."""
@@ -132,31 +139,6 @@ class Aligner:
         order[np.arange(len(others)) + after] = others
         return "".join(self.names[order].tolist()), np.cumsum(self.name_sizes[order])[last + last_other + 1]
 
-    def texts(self, texts: list[str | None]) -> list[Tokens]:
-        """The tokens of a space and each text; none if the text is empty or a word has none."""
-        parts = [(WORD_END.split(text) if self.by_word else [text]) if text else [] for text in texts]
-        found = [[*map(self.known.get, words)] for words in parts]
-        new = {
-            word: self.known_before.get(word)
-            for words, known in zip(parts, found) if None in known
-            for word, tokens in zip(words, known) if tokens is None
-        }
-        unknown = [word for word, tokens in new.items() if tokens is None]
-        # White space ends a word only at the end of a text, so these words can't have others after them.
-        last = {words[-1] for words in parts if words and not words[-1][-1:].strip()}.intersection(unknown)
-        if others := [word for word in unknown if word not in last] if last else unknown:
-            new |= self.words(others)
-        for word in last:
-            new |= {word: self.words(["a", word]).get(word)}
-        every = [
-            [tokens or new[word] for word, tokens in zip(words, known)] if None in known else known
-            for words, known in zip(parts, found)
-        ]
-        if len(self.known) >= KEPT_WORDS:  # words that come again move on, the others go
-            self.known, self.known_before = {}, self.known
-        self.known.update((word, tokens) for word, tokens in new.items() if tokens and len(word) <= LONGEST_KEPT)
-        return [_joined(tokens) for tokens in every]
-
     def each(self, column: pa.Array) -> Iterator[Tokens]:
         """The tokens of each text in ``column``, which is worked on in blocks."""
         block, size = [], 0
@@ -169,17 +151,9 @@ class Aligner:
         yield from self.texts(block)
 
 
-def _joined(words: list[Tokens | None]) -> Tokens:
-    """The tokens of a text from those of its words."""
-    if not words or None in words:
-        return NO_TOKENS
-    first, second, groups, links = zip(*words)
-    return sum(first), sum(second), ";".join(groups), b"".join(links)
-
-
 @lru_cache(maxsize=1)
 def aligner(byte_level: bytes, pieces: bytes) -> Aligner:
-    """A Python worker keeps its aligner, and the words it knows, from task to task."""
+    """A Python worker keeps its aligner from task to task."""
     return Aligner(byte_level, pieces)
 
 
@@ -254,7 +228,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
     rest = [c for c in aligned.columns if c not in ("links", "n_links", "n_best", "count_sum")]
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner.cache_clear()  # a worker that aligned texts before doesn't need its words here
+        aligner.cache_clear()  # a worker that aligned texts before doesn't need its tokenizers here
         for part in parts:
             links = part.column("links")
             sums = link_sums(links, known, [best, counts])

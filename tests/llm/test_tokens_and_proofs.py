@@ -1,5 +1,6 @@
 """Token alignment, manifests and quality rules against plain Python over small made-up texts."""
 
+import json
 import os
 import random
 import re
@@ -71,6 +72,27 @@ def test_known_words_before_white_space(tokenizers):
             assert found[:3] == (n, m, groups) and n
 
 
+def test_quick_encoding_equals_the_tokenizer(tokenizers):
+    files = [open(name, "rb").read() for name in tokenizers]
+    own, draw = Aligner(*files), random.Random(8)
+    assert own.quick is not None
+    # Made-up texts of any characters, and a long run of white space.
+    anything = ["a", "'s", " ", "  ", "\n", "1", "!", "é", "漢", "the", "<|endoftext|>", *map(chr, range(1, 0x3000, 7))]
+    for text in ["".join(draw.choices(anything, k=400)) for _ in range(50)] + [" " * 1_200_000 + "a"]:
+        assert own.first_ids(text) == own.first.encode(text, add_special_tokens=False).ids
+
+
+def test_other_byte_level_files_keep_their_own_rules(tokenizers):
+    files = [open(name, "rb").read() for name in tokenizers]
+    changed = json.loads(files[0])
+    merges = changed["model"]["merges"]
+    merges[0], merges[1] = merges[1], merges[0]
+    own = Aligner(json.dumps(changed).encode(), files[1])
+    assert own.quick is None
+    n, m, groups, links = _aligned(own, "the cat")
+    assert own.texts(["the cat"])[0][:3] == (n, m, groups) and n
+
+
 def test_links_are_summed_in_small_parts():
     known, values = np.arange(50), [np.arange(50) % 2 == 1, np.arange(50)]
     lists = pa.ListArray.from_arrays(np.arange(0, 1_000_001, 100, np.int32), np.arange(1_000_000) % 50)
