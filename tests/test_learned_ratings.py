@@ -5,10 +5,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.sql import functions as F
 
 from shelfscope.plans.recommend import best_products, fit_ratings, predict_ratings, product_recommendations, rating_vectors, tried_model
-from shelfscope.plans.text_ratings import held_out_error, rate_texts
+from shelfscope.plans.text_ratings import FEATURES, held_out_error, rate_texts, with_features
 from shelfscope.sources.sinks import write_table
 from shelfscope.sources.tables import PRODUCTS_SCHEMA, REVIEWS_SCHEMA
 
@@ -137,3 +138,30 @@ def test_text_ratings_learn_from_their_part_alone(spark):
 def test_texts_without_ratings(spark):
     reviews = _texts(spark).withColumn("overall", F.lit(None).cast("double"))
     assert {(r["part"], r["prediction"]) for r in rate_texts(reviews).collect()} == {("unrated", None)}
+
+
+def test_texts_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    reviews = _texts(spark)
+    scored = rate_texts(reviews.withColumn("reviewText", counted.asNondeterministic()("reviewText")))
+    held_out_error(scored).collect()
+    assert len(scored.collect()) == 954
+    assert read.value == reviews.count()
+
+
+def test_features_are_hashed_words_and_pairs(spark, scratch, monkeypatch):
+    # Made-up texts: repeated words, no words, other scripts, long words, more than one batch.
+    texts = ["", " ", "?!", "one", "One two, one TWO one", "it's  5\u00bd", "Cr\u00e8me na\u00efve \u4f60\u597d \U00020000x", "\u039f\u03a3 \u0130", "ab" * 99 + " abc", "a\nb\tc "]
+    monkeypatch.setattr("shelfscope.plans.text_ratings.BATCH_BYTES", 50)
+    reviews = spark.createDataFrame([(n, t) for n, t in enumerate(texts * 3)], "id int, reviewText string").coalesce(1)
+    words = reviews.withColumn("words", F.regexp_extract_all(F.lower("reviewText"), F.lit(r"[\p{L}\p{N}']+"), F.lit(0)))
+    both = NGram(inputCol="words", outputCol="pairs").transform(words).withColumn("both", F.concat("words", "pairs"))
+    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="both", outputCol="hashed").transform(both)
+    want = {r["id"]: r["features"] for r in Normalizer(inputCol="hashed", outputCol="features").transform(hashed).collect()}
+    assert {r["id"]: r["features"] for r in with_features(reviews, f"{scratch}/table").collect()} == want
